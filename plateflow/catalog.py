@@ -5,8 +5,12 @@ Used by the command line (``python -m plateflow``) and by the tests.
 
 from __future__ import annotations
 
+from plateflow.jobs import delivery as delivery_jobs
 from plateflow.jobs import loyalty as loyalty_jobs
+from plateflow.plans import couriers as courier_plans
 from plateflow.plans import loyalty as loyalty_plans
+from plateflow.plans import orders as order_plans
+from plateflow.plans import quality as quality_plans
 
 JOBS = {
     "customer_spend": loyalty_jobs.customer_spend,
@@ -29,6 +33,43 @@ JOBS = {
     "repeat_visit_gaps": loyalty_jobs.repeat_visit_gaps,
     "points_balance_at_month_end": loyalty_jobs.points_balance_at_month_end,
     "product_daily_sales": loyalty_jobs.product_daily_sales,
+    "clean_order_lines": delivery_jobs.clean_order_lines,
+    "clean_courier_trips": delivery_jobs.clean_courier_trips,
+    "delivered_lines": delivery_jobs.delivered_lines,
+    "validate_order_lines": delivery_jobs.validate_order_lines,
+    "validate_courier_trips": delivery_jobs.validate_courier_trips,
+    "items_ordered": delivery_jobs.items_ordered,
+    "unique_orders": delivery_jobs.unique_orders,
+    "deliveries_per_courier": delivery_jobs.deliveries_per_courier,
+    "delivered_by_pizza": delivery_jobs.delivered_by_pizza,
+    "ordered_by_pizza": delivery_jobs.ordered_by_pizza,
+    "customer_pizza_mix": delivery_jobs.customer_pizza_mix,
+    "max_order_size": delivery_jobs.max_order_size,
+    "largest_delivered_order": delivery_jobs.largest_delivered_order,
+    "modification_counts": delivery_jobs.modification_counts,
+    "fully_modified_items": delivery_jobs.fully_modified_items,
+    "volume_by_hour": delivery_jobs.volume_by_hour,
+    "volume_by_weekday": delivery_jobs.volume_by_weekday,
+    "weekday_hour_heatmap": delivery_jobs.weekday_hour_heatmap,
+    "daily_delivery_summary": delivery_jobs.daily_delivery_summary,
+    "order_size_distribution": delivery_jobs.order_size_distribution,
+    "customer_order_cohorts": delivery_jobs.customer_order_cohorts,
+    "pizza_modification_rates": delivery_jobs.pizza_modification_rates,
+    "topping_usage": delivery_jobs.topping_usage,
+    "recipe_ingredients": delivery_jobs.recipe_ingredients,
+    "customer_delivery_profile": delivery_jobs.customer_delivery_profile,
+    "weekly_signups": delivery_jobs.weekly_signups,
+    "signups_by_calendar_week": delivery_jobs.signups_by_calendar_week,
+    "avg_pickup_minutes": delivery_jobs.avg_pickup_minutes,
+    "prep_time_by_order_size": delivery_jobs.prep_time_by_order_size,
+    "prep_time_size_correlation": delivery_jobs.prep_time_size_correlation,
+    "avg_distance_per_customer": delivery_jobs.avg_distance_per_customer,
+    "delivery_duration_range": delivery_jobs.delivery_duration_range,
+    "delivery_speed": delivery_jobs.delivery_speed,
+    "delivery_success_rate": delivery_jobs.delivery_success_rate,
+    "courier_scorecard": delivery_jobs.courier_scorecard,
+    "cancellation_breakdown": delivery_jobs.cancellation_breakdown,
+    "courier_activation": delivery_jobs.courier_activation,
 }
 
 REFERENCE_SQL = {
@@ -52,4 +93,41 @@ REFERENCE_SQL = {
     "repeat_visit_gaps": loyalty_plans.REPEAT_VISIT_GAPS_SQL,
     "points_balance_at_month_end": loyalty_plans.POINTS_BALANCE_AT_MONTH_END_SQL,
     "product_daily_sales": loyalty_plans.PRODUCT_DAILY_SALES_SQL,
+    "clean_order_lines": quality_plans.CLEAN_ORDER_LINES_SQL,
+    "clean_courier_trips": quality_plans.CLEAN_COURIER_TRIPS_SQL,
+    "delivered_lines": quality_plans.DELIVERED_LINES_SQL,
+    "validate_order_lines": quality_plans.VALIDATE_ORDER_LINES_SQL,
+    "validate_courier_trips": quality_plans.VALIDATE_COURIER_TRIPS_SQL,
+    "items_ordered": order_plans.ITEMS_ORDERED_SQL,
+    "unique_orders": order_plans.UNIQUE_ORDERS_SQL,
+    "deliveries_per_courier": order_plans.DELIVERIES_PER_COURIER_SQL,
+    "delivered_by_pizza": order_plans.DELIVERED_BY_PIZZA_SQL,
+    "ordered_by_pizza": order_plans.ORDERED_BY_PIZZA_SQL,
+    "customer_pizza_mix": order_plans.CUSTOMER_PIZZA_MIX_SQL,
+    "max_order_size": order_plans.MAX_ORDER_SIZE_SQL,
+    "largest_delivered_order": order_plans.LARGEST_DELIVERED_ORDER_SQL,
+    "modification_counts": order_plans.MODIFICATION_COUNTS_SQL,
+    "fully_modified_items": order_plans.FULLY_MODIFIED_ITEMS_SQL,
+    "volume_by_hour": order_plans.VOLUME_BY_HOUR_SQL,
+    "volume_by_weekday": order_plans.VOLUME_BY_WEEKDAY_SQL,
+    "weekday_hour_heatmap": order_plans.WEEKDAY_HOUR_HEATMAP_SQL,
+    "daily_delivery_summary": order_plans.DAILY_DELIVERY_SUMMARY_SQL,
+    "order_size_distribution": order_plans.ORDER_SIZE_DISTRIBUTION_SQL,
+    "customer_order_cohorts": order_plans.CUSTOMER_ORDER_COHORTS_SQL,
+    "pizza_modification_rates": order_plans.PIZZA_MODIFICATION_RATES_SQL,
+    "topping_usage": order_plans.TOPPING_USAGE_SQL,
+    "recipe_ingredients": order_plans.RECIPE_INGREDIENTS_SQL,
+    "customer_delivery_profile": order_plans.CUSTOMER_DELIVERY_PROFILE_SQL,
+    "weekly_signups": courier_plans.WEEKLY_SIGNUPS_SQL,
+    "signups_by_calendar_week": courier_plans.SIGNUPS_BY_CALENDAR_WEEK_SQL,
+    "avg_pickup_minutes": courier_plans.AVG_PICKUP_MINUTES_SQL,
+    "prep_time_by_order_size": courier_plans.PREP_TIME_BY_ORDER_SIZE_SQL,
+    "prep_time_size_correlation": courier_plans.PREP_TIME_SIZE_CORRELATION_SQL,
+    "avg_distance_per_customer": courier_plans.AVG_DISTANCE_PER_CUSTOMER_SQL,
+    "delivery_duration_range": courier_plans.DELIVERY_DURATION_RANGE_SQL,
+    "delivery_speed": courier_plans.DELIVERY_SPEED_SQL,
+    "delivery_success_rate": courier_plans.DELIVERY_SUCCESS_RATE_SQL,
+    "courier_scorecard": courier_plans.COURIER_SCORECARD_SQL,
+    "cancellation_breakdown": courier_plans.CANCELLATION_BREAKDOWN_SQL,
+    "courier_activation": courier_plans.COURIER_ACTIVATION_SQL,
 }

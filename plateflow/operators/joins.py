@@ -1,0 +1,23 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count of a derived lookup table that is broadcast to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast of ``df`` when it holds at most ``max_rows`` rows.
+
+    Use for lookup tables derived from large inputs (a set of bad keys, a set
+    of distinct texts), whose size the planner cannot know before running.
+    The count is one extra pass over the lookup's inputs; in exchange the
+    large side of the join is never shuffled.  Beyond the bound the planner
+    keeps a shuffled join, with adaptive execution splitting skewed keys.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
