@@ -7,12 +7,29 @@ from __future__ import annotations
 
 from plateflow.jobs import delivery as delivery_jobs
 from plateflow.jobs import loyalty as loyalty_jobs
+from plateflow.jobs import maintenance as maintenance_jobs
 from plateflow.plans import couriers as courier_plans
 from plateflow.plans import loyalty as loyalty_plans
 from plateflow.plans import orders as order_plans
 from plateflow.plans import quality as quality_plans
+from plateflow.streaming import jobs as stream_jobs
 
 JOBS = {
+    "stream_clean_order_lines": stream_jobs.stream_clean_order_lines,
+    "stream_clean_courier_trips": stream_jobs.stream_clean_courier_trips,
+    "stream_hourly_item_volume": stream_jobs.stream_hourly_item_volume,
+    "stream_courier_live_counts": stream_jobs.stream_courier_live_counts,
+    "stream_daily_customer_points": stream_jobs.stream_daily_customer_points,
+    "stream_order_sessions": stream_jobs.stream_order_sessions,
+    "load_loyalty_tables": maintenance_jobs.load_loyalty_tables,
+    "load_delivery_tables": maintenance_jobs.load_delivery_tables,
+    "monthly_sales_report": maintenance_jobs.monthly_sales_report,
+    "product_pair_counts": loyalty_jobs.product_pair_counts,
+    "approx_best_sellers": loyalty_jobs.approx_best_sellers,
+    "speed_trend_by_courier": delivery_jobs.speed_trend_by_courier,
+    "delivery_duration_fit": delivery_jobs.delivery_duration_fit,
+    "approx_pickup_minutes_quantiles": delivery_jobs.approx_pickup_minutes_quantiles,
+    "approx_daily_distinct_customers": delivery_jobs.approx_daily_distinct_customers,
     "customer_spend": loyalty_jobs.customer_spend,
     "customer_visit_days": loyalty_jobs.customer_visit_days,
     "first_purchase": loyalty_jobs.first_purchase,
@@ -73,6 +90,16 @@ JOBS = {
 }
 
 REFERENCE_SQL = {
+    "stream_clean_order_lines": stream_jobs.STREAM_CLEAN_ORDER_LINES_SQL,
+    "stream_clean_courier_trips": stream_jobs.STREAM_CLEAN_COURIER_TRIPS_SQL,
+    "stream_hourly_item_volume": stream_jobs.STREAM_HOURLY_ITEM_VOLUME_SQL,
+    "stream_courier_live_counts": stream_jobs.STREAM_COURIER_LIVE_COUNTS_SQL,
+    "stream_daily_customer_points": stream_jobs.STREAM_DAILY_CUSTOMER_POINTS_SQL,
+    "stream_order_sessions": stream_jobs.STREAM_ORDER_SESSIONS_SQL,
+    "monthly_sales_report": loyalty_plans.MONTHLY_SALES_REPORT_SQL,
+    "product_pair_counts": loyalty_plans.PRODUCT_PAIR_COUNTS_SQL,
+    "speed_trend_by_courier": courier_plans.SPEED_TREND_BY_COURIER_SQL,
+    "delivery_duration_fit": courier_plans.DELIVERY_DURATION_FIT_SQL,
     "customer_spend": loyalty_plans.CUSTOMER_SPEND_SQL,
     "customer_visit_days": loyalty_plans.CUSTOMER_VISIT_DAYS_SQL,
     "first_purchase": loyalty_plans.FIRST_PURCHASE_SQL,

@@ -238,3 +238,25 @@ def courier_activation(spark: SparkSession, source_dir: str) -> DataFrame:
     """First pickup relative to registration per courier."""
     s = Sources(spark, source_dir)
     return courier_plan.courier_activation(s.couriers(), s.courier_trips())
+
+
+def speed_trend_by_courier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trend of trip speed over each courier's deliveries."""
+    return courier_plan.speed_trend_by_courier(
+        clean_trips(Sources(spark, source_dir).courier_trips()))
+
+
+def delivery_duration_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per courier linear model of minutes from distance."""
+    return courier_plan.delivery_duration_fit(Sources(spark, source_dir).courier_trips())
+
+
+def approx_pickup_minutes_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of pickup minutes per courier."""
+    s = Sources(spark, source_dir)
+    return courier_plan.approx_pickup_minutes_quantiles(s.courier_trips(), s.order_lines())
+
+
+def approx_daily_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct delivery customers per day."""
+    return order_plan.approx_daily_distinct_customers(Sources(spark, source_dir).order_lines())

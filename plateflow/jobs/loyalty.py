@@ -126,3 +126,15 @@ def product_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Plates and revenue per dish and day."""
     s = Sources(spark, source_dir)
     return plan.product_daily_sales(s.purchases(), s.menu())
+
+
+def product_pair_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Baskets holding both of two different dishes."""
+    s = Sources(spark, source_dir)
+    return plan.product_pair_counts(s.purchases(), s.menu())
+
+
+def approx_best_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten best-selling dish names for a dashboard."""
+    s = Sources(spark, source_dir)
+    return plan.approx_best_sellers(s.purchases(), s.menu(), k=10)

@@ -58,12 +58,16 @@ def trip_parse_failures(courier_trips: DataFrame) -> DataFrame:
 
     Returns the raw columns and ``failed``, the names of the fields that failed.
     """
-    failed = F.array_compact(F.array(
+    return (distinct_trips(courier_trips).withColumn("failed", parse_failures())
+            .where(F.size("failed") > 0))
+
+
+def parse_failures() -> Column:
+    """Names of the raw trip fields present but unparseable ([] when all parse)."""
+    return F.array_compact(F.array(
         F.when(bad_value("pickup_time", parse_pickup("pickup_time")), F.lit("pickup_time")),
         F.when(bad_value("distance", parse_distance_km("distance")), F.lit("distance")),
         F.when(bad_value("duration", parse_duration_min("duration")), F.lit("duration"))))
-    return (distinct_trips(courier_trips).withColumn("failed", failed)
-            .where(F.size("failed") > 0))
 
 
 def trips_with_exact_distance(courier_trips: DataFrame) -> DataFrame:

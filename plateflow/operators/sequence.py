@@ -1,0 +1,31 @@
+"""Per-key sequence numbers that do not put a hot key into one task."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def number_within_key(df: DataFrame, key: str, bucket: Column, order: list[Column],
+                      name: str = "seq") -> DataFrame:
+    """Add ``name``: 1, 2, ... for each ``key`` following ``order``.
+
+    ``bucket`` is a coarse column monotone in ``order`` (for example the day of
+    a timestamp that ``order`` starts with).  Rows are numbered within
+    (key, bucket), and each bucket is offset by the row count of the key's
+    earlier buckets, computed from one count per (key, bucket).  The result
+    equals ``row_number()`` over the whole key, but no window partition holds
+    more than one key's bucket, so a key with a third of all rows is spread
+    over all of its buckets.
+    """
+    with_bucket = df.withColumn("_bucket", bucket)
+    sizes = with_bucket.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = sizes.select(key, "_bucket",
+                           F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    local = Window.partitionBy(key, "_bucket").orderBy(*order)
+    numbered = with_bucket.withColumn("_local", F.row_number().over(local))
+    return (numbered.join(offsets, [key, "_bucket"])
+            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
+            .drop("_bucket", "_offset", "_local"))

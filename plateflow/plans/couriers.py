@@ -302,3 +302,91 @@ SELECT c.courier_id, c.registration_date, MIN(t.pickup_time) AS first_pickup,
 FROM couriers c LEFT JOIN t ON c.courier_id = t.courier_id
 GROUP BY c.courier_id, c.registration_date
 """
+
+
+def speed_trend_by_courier(trips: DataFrame) -> DataFrame:
+    """Least-squares trend of trip speed (km/h) against each courier's delivery number.
+
+    Deliveries are numbered by pickup time, then order id, per courier with a
+    day-bucketed numbering, so a fleet account with a large share of trips is
+    not sorted in one task.  Remaining ties are broken by distance and
+    duration, which keeps the numbering repeatable.
+    """
+    from plateflow.operators.sequence import number_within_key
+
+    rows = trips.where(F.col("pickup_time").isNotNull() & F.col("distance").isNotNull()
+                       & (F.col("duration") > 0))
+    rows = rows.withColumn("_speed", F.col("distance").cast("double") / (F.col("duration") / 60.0))
+    numbered = number_within_key(
+        rows, "courier_id", F.to_date("pickup_time"),
+        [F.col("pickup_time"), F.col("order_id"), F.col("distance"), F.col("duration")])
+    out = numbered.groupBy("courier_id").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.avg("_speed").alias("mean_speed"),
+        F.regr_slope("_speed", F.col("seq").cast("double")).alias("_slope"))
+    return out.select("courier_id", "deliveries", "mean_speed",
+                      F.when(F.col("deliveries") >= 2, F.col("_slope")).alias("slope"))
+
+
+SPEED_TREND_BY_COURIER_SQL = f"""
+WITH r AS (SELECT courier_id, CAST(distance AS DOUBLE) / (duration / 60.0) AS speed,
+                  ROW_NUMBER() OVER (PARTITION BY courier_id
+                                     ORDER BY pickup_time, order_id, distance, duration) AS seq
+           FROM ({q.CLEAN_TRIPS})
+           WHERE pickup_time IS NOT NULL AND distance IS NOT NULL AND duration > 0)
+SELECT courier_id, COUNT(*) AS deliveries, AVG(speed) AS mean_speed,
+       CASE WHEN COUNT(*) >= 2 THEN regr_slope(speed, seq) END AS slope
+FROM r GROUP BY courier_id
+"""
+
+
+def delivery_duration_fit(courier_trips: DataFrame) -> DataFrame:
+    """Per courier least-squares fit duration = base_minutes + minutes_per_km * distance.
+
+    Distances keep their fraction.  All statistics are mergeable aggregates
+    (count, means, co-moments), so each courier's fit is a partial aggregate
+    whatever its number of trips.
+    """
+    rows = trips_with_exact_distance(courier_trips).where(
+        F.col("duration").isNotNull() & F.col("distance_km").isNotNull())
+    y, x = F.col("duration").cast("double"), F.col("distance_km")
+    out = rows.groupBy("courier_id").agg(
+        F.count(F.lit(1)).alias("trips"), F.var_pop(x).alias("_vx"), F.var_pop(y).alias("_vy"),
+        F.regr_slope(y, x).alias("_slope"), F.regr_intercept(y, x).alias("_intercept"),
+        F.corr(y, x).alias("_corr"))
+    has_x = F.col("_vx") > 0
+    return out.select(
+        "courier_id", "trips",
+        F.when(has_x, F.col("_slope")).alias("minutes_per_km"),
+        F.when(has_x, F.col("_intercept")).alias("base_minutes"),
+        F.when(has_x & (F.col("_vy") > 0), F.col("_corr") * F.col("_corr")).alias("r_squared"))
+
+
+DELIVERY_DURATION_FIT_SQL = f"""
+WITH r AS (SELECT courier_id, CAST(duration AS DOUBLE) AS y, distance_km AS x
+           FROM ({q.CLEAN_TRIPS_EXACT}) WHERE duration IS NOT NULL AND distance_km IS NOT NULL)
+SELECT courier_id, COUNT(*) AS trips,
+       CASE WHEN var_pop(x) > 0 THEN regr_slope(y, x) END AS minutes_per_km,
+       CASE WHEN var_pop(x) > 0 THEN regr_intercept(y, x) END AS base_minutes,
+       CASE WHEN var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(y, x) * corr(y, x) END AS r_squared
+FROM r GROUP BY courier_id
+"""
+
+
+def approx_pickup_minutes_quantiles(courier_trips: DataFrame, order_lines: DataFrame,
+                                    accuracy: int = 10000) -> DataFrame:
+    """Per courier: exact trip count and approximate median and 90th percentile of
+    whole minutes from the order's first line to pickup.
+
+    ``percentile_approx`` keeps a mergeable quantile summary per courier with
+    rank error at most 1/``accuracy`` of the courier's trips, and returns
+    values that occur in the data.
+    """
+    firsts = order_lines.groupBy("order_id").agg(F.min("order_time").alias("_first"))
+    rows = (clean_trips(courier_trips).where(F.col("pickup_time").isNotNull())
+            .join(firsts, "order_id")
+            .withColumn("_minutes", whole_minutes("_first", "pickup_time")))
+    out = rows.groupBy("courier_id").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.percentile_approx("_minutes", [0.5, 0.9], accuracy).alias("_q"))
+    return out.select("courier_id", "trips", F.col("_q")[0].cast("bigint").alias("p50_minutes"),
+                      F.col("_q")[1].cast("bigint").alias("p90_minutes"))

@@ -488,3 +488,66 @@ SELECT order_date, product_id, product_name, COUNT(*) AS units,
        CAST(SUM(price) AS BIGINT) AS revenue
 FROM priced GROUP BY order_date, product_id, product_name
 """
+
+
+def product_pair_counts(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """Baskets (one customer on one day) holding both of two different dishes."""
+    from plateflow.operators.cooccurrence import basket_pair_counts
+
+    rows = priced_purchases(purchases, menu, dated=True)
+    pairs = basket_pair_counts(rows, ["customer_id", "order_date"], "product_id")
+    names = menu.select("product_id", "product_name")
+    return (pairs.join(names.withColumnRenamed("product_id", "item_a")
+                       .withColumnRenamed("product_name", "name_a"), "item_a")
+            .join(names.withColumnRenamed("product_id", "item_b")
+                  .withColumnRenamed("product_name", "name_b"), "item_b")
+            .select(F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"),
+                    "name_a", "name_b", "baskets"))
+
+
+PRODUCT_PAIR_COUNTS_SQL = f"""
+WITH b AS (SELECT DISTINCT customer_id, order_date, product_id, product_name
+           FROM ({PRICED_SQL} WHERE p.order_date IS NOT NULL))
+SELECT x.product_id AS product_a, y.product_id AS product_b, x.product_name AS name_a,
+       y.product_name AS name_b, COUNT(*) AS baskets
+FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.order_date = y.order_date
+                 AND x.product_id < y.product_id
+GROUP BY ALL
+"""
+
+
+def approx_best_sellers(purchases: DataFrame, menu: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best-selling dish names for a dashboard, with their purchase counts.
+
+    Names come from the menu, so there are few of them: each task reduces its
+    rows to one running count per name before the shuffle, which is cheaper
+    than a frequency sketch and exact, well within the error a dashboard
+    tolerates.
+    """
+    counts = (priced_purchases(purchases, menu).groupBy("product_name")
+              .agg(F.count(F.lit(1)).cast("double").alias("times_sold_estimate")))
+    return counts.orderBy(F.desc("times_sold_estimate"), F.asc("product_name")).limit(k)
+
+
+def monthly_sales(purchases: DataFrame, menu: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Per month: plates, revenue, distinct buyer codes, member plates and member share."""
+    rows = _flagged(purchases, menu, memberships)
+    per_buyer = rows.groupBy(month_start("order_date").alias("month_start"), "customer_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("price").alias("_revenue"),
+        F.count_if(F.col("member") == "Y").alias("_member"))
+    out = per_buyer.groupBy("month_start").agg(
+        F.sum("_n").cast("bigint").alias("purchases"),
+        F.sum("_revenue").cast("bigint").alias("revenue"),
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("_member").cast("bigint").alias("member_purchases"))
+    return out.withColumn("member_share",
+                          F.col("member_purchases").cast("double") / F.col("purchases"))
+
+
+MONTHLY_SALES_REPORT_SQL = f"""
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start, COUNT(*) AS purchases,
+       CAST(SUM(price) AS BIGINT) AS revenue, COUNT(DISTINCT buyer) AS customers,
+       COUNT(*) FILTER (WHERE member = 'Y') AS member_purchases,
+       CAST(COUNT(*) FILTER (WHERE member = 'Y') AS DOUBLE) / COUNT(*) AS member_share
+FROM ({FLAGGED_SQL}) GROUP BY month_start
+"""

@@ -416,3 +416,14 @@ SELECT po.customer_id, COUNT(*) AS orders, CAST(SUM(po.pizzas) AS BIGINT) AS piz
        MIN(po.f) AS first_order, MAX(po.l) AS last_order
 FROM po LEFT JOIN pt ON po.order_id = pt.order_id GROUP BY po.customer_id
 """
+
+
+def approx_daily_distinct_customers(order_lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct customers per order day (HyperLogLog++, relative error ``rsd``).
+
+    The sketch merges map-side, so a day's estimate never needs that day's
+    customer ids in one place.
+    """
+    return (order_lines.groupBy(F.to_date("order_time").alias("order_day"))
+            .agg(F.approx_count_distinct("customer_id", rsd).cast("double")
+                 .alias("customers_estimate")))
