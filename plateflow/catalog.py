@@ -8,6 +8,7 @@ from __future__ import annotations
 from plateflow.jobs import delivery as delivery_jobs
 from plateflow.jobs import loyalty as loyalty_jobs
 from plateflow.jobs import maintenance as maintenance_jobs
+from plateflow.jobs import models as model_jobs
 from plateflow.plans import couriers as courier_plans
 from plateflow.plans import loyalty as loyalty_plans
 from plateflow.plans import orders as order_plans
@@ -15,6 +16,10 @@ from plateflow.plans import quality as quality_plans
 from plateflow.streaming import jobs as stream_jobs
 
 JOBS = {
+    "cancellation_risk_model": model_jobs.cancellation_risk_model,
+    "demand_forecast_hourly": model_jobs.demand_forecast_hourly,
+    "customer_segments": model_jobs.customer_segments,
+    "upsert_trip_state": maintenance_jobs.upsert_trip_state,
     "stream_clean_order_lines": stream_jobs.stream_clean_order_lines,
     "stream_clean_courier_trips": stream_jobs.stream_clean_courier_trips,
     "stream_hourly_item_volume": stream_jobs.stream_hourly_item_volume,

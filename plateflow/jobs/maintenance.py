@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plateflow.operators.delivery import TRIP_COLUMNS, clean_trips
+from plateflow.operators.merge import merge_latest
 from plateflow.plans import loyalty as loyalty_plan
 from plateflow.session import source_tag, work_path
 from plateflow.sources import Sources
+from plateflow.sources.catalog import publish, read_published
 from plateflow.sources.loading import load_tables
 from plateflow.sources.schemas import DELIVERY, LOYALTY
 
@@ -37,3 +40,28 @@ def monthly_sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
     path = work_path(spark, "reports", "monthly_sales", source_tag(source_dir))
     write_monthly_sales_report(report, path)
     return spark.read.parquet(path).select(*REPORT_COLUMNS)
+
+
+def upsert_trips(spark: SparkSession, batch: DataFrame, namespace: str = "trip_state",
+                 name: str = "trips") -> DataFrame:
+    """Merge a batch of cleaned trips into the state table ``namespace.name`` by order id.
+
+    The batch's row replaces the current row of its order; within a batch, a
+    row with a pickup beats one without, then the later pickup wins.  The new
+    state is published as a complete version, so the state read by the merge
+    is never overwritten while it is read, and a failed merge leaves the
+    previous state current.
+    """
+    try:
+        current = read_published(spark, namespace, name)
+    except FileNotFoundError:
+        current = None
+    merged = merge_latest(current, batch.select(*TRIP_COLUMNS), "order_id",
+                          preference=["pickup_time", "cancellation", "courier_id"])
+    return publish(spark, merged, namespace, name)
+
+
+def upsert_trip_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the cleaned courier feed of ``source_dir`` into its trips state table."""
+    batch = clean_trips(Sources(spark, source_dir).courier_trips())
+    return upsert_trips(spark, batch, "trip_state", f"trips_{source_tag(source_dir)}")
