@@ -43,3 +43,19 @@ def months_between_starts(later, earlier) -> Column:
     """Whole calendar months from one month start to another."""
     later, earlier = _col(later), _col(earlier)
     return ((F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)).cast("int")
+
+
+def hour_start(ts) -> Column:
+    """The wall-clock hour a ``timestamp_ntz`` falls in, as ``timestamp_ntz``.
+
+    Built from the timestamp's own fields, so no session time zone (and no
+    daylight-saving gap) is involved.
+    """
+    ts = _col(ts)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                F.lit(0), F.lit(0))
+
+
+def ntz_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal from a naive datetime, independent of any time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -15,6 +15,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plateflow.functions.calendar import hour_start
 from plateflow.operators.delivery import (LINE_COLUMNS, TRIP_COLUMNS, clean_lines,
                                           clean_trip_columns, parse_failures)
 from plateflow.operators.loyalty import base_points
@@ -119,9 +120,9 @@ def stream_hourly_item_volume(spark: SparkSession, source_dir: str,
     exact however late a line arrives.  There is no watermark: late data is
     always counted, and the state holds one entry per order.
     """
-    base = _base(spark, "hourly", source_dir)
+    base = _base(spark, "hourly_volume", source_dir)
     lines = stream_source(spark, source_dir, "order_lines").withColumn(
-        "window_start", F.date_trunc("hour", "order_time"))
+        "window_start", hour_start("order_time"))
     first_seen = lines.dropDuplicates(["window_start", "order_id"]).select(
         "window_start", F.lit(1).alias("_order"), F.lit(0).alias("_pizza"))
     pizzas = lines.select("window_start", F.lit(0).alias("_order"),

@@ -38,3 +38,12 @@ def test_cleaning_lines_needs_no_shuffle(spark, sf001):
 def test_projection_is_pruned_at_the_scan(spark, sf001):
     text = plan_text(JOBS["weekly_signups"](spark, sf001))
     assert "ReadSchema: struct<registration_date:date>" in text
+
+
+@pytest.mark.parametrize("name", ["stream_hourly_item_volume", "demand_forecast_hourly",
+                                  "customer_delivery_profile", "courier_activation",
+                                  "stream_order_sessions", "clean_courier_trips"])
+def test_times_stay_wall_clock(spark, sf001, name):
+    from pyspark.sql.types import TimestampType
+    fields = JOBS[name](spark, sf001).schema.fields
+    assert not [f.name for f in fields if isinstance(f.dataType, TimestampType)]

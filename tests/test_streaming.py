@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plateflow.catalog import JOBS
+from plateflow.functions.calendar import hour_start
 from plateflow.operators.delivery import clean_lines, clean_trips
 from plateflow.operators import loyalty as loyalty_plan
 from plateflow.sources import Sources
@@ -45,7 +46,7 @@ def test_lines_and_hourly_volume_over_late_batches(spark, sf001, fresh):
     got_lines = streams.stream_clean_order_lines(spark, fresh)
     ok, why = same_rows(_rows(got_lines), _rows(clean_lines(lines)))
     assert ok, why
-    expected = lines.groupBy(F.date_trunc("hour", "order_time").alias("w")).agg(
+    expected = lines.groupBy(hour_start("order_time").alias("w")).agg(
         F.count_distinct("order_id"), F.count("pizza_id"))
     ok, why = same_rows(_rows(streams.stream_hourly_item_volume(spark, fresh)), _rows(expected))
     assert ok, why
