@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # Pickup stamps as the courier app writes them.
 PICKUP_FORMAT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-# Unit suffixes stripped from distances and durations, longest first.
-DISTANCE_UNIT = r"(?i)km$"
-DURATION_UNIT = r"(?i)(minutes|minute|mins|min)$"
+# Unit suffixes stripped (in any letter case) from distances and durations, longest first.
+DISTANCE_UNITS = ["km"]
+DURATION_UNITS = ["minutes", "minute", "mins", "min"]
 # A comma-separated list of topping ids; spaces may surround each id.
 ID_LIST = r"^ *[0-9]+ *(, *[0-9]+ *)*$"
 
@@ -39,9 +39,19 @@ def blank_if_missing(c) -> Column:
     return F.when(is_missing(c), F.lit("")).otherwise(c)
 
 
-def _strip_unit(c: Column, unit_pattern: str) -> Column:
-    without_spaces = F.regexp_replace(c, r"\s", "")
-    return F.regexp_replace(without_spaces, unit_pattern, "")
+def _strip_unit(c: Column, units: list[str]) -> Column:
+    """Remove spaces, then one trailing unit from ``units`` (longest first), any case.
+
+    Plain string functions, no regular expression: this runs on every trip row.
+    """
+    text = F.replace(c, F.lit(" "), F.lit(""))
+    lower = F.lower(text)
+    stripped = None
+    for unit in units:
+        cut = F.substring(text, F.lit(1), F.length(text) - len(unit))
+        stripped = (F.when(lower.endswith(unit), cut) if stripped is None
+                    else stripped.when(lower.endswith(unit), cut))
+    return stripped.otherwise(text)
 
 
 def _whole_number(text: Column) -> Column:
@@ -53,13 +63,13 @@ def _whole_number(text: Column) -> Column:
 def distance_text(c) -> Column:
     """Distance text with spaces and a trailing 'km' (any case) removed; NULL when missing."""
     c = _col(c)
-    return F.when(~is_missing(c), _strip_unit(c, DISTANCE_UNIT))
+    return F.when(~is_missing(c), _strip_unit(c, DISTANCE_UNITS))
 
 
 def duration_text(c) -> Column:
     """Duration text with spaces and a trailing minute unit removed; NULL when missing."""
     c = _col(c)
-    return F.when(~is_missing(c), _strip_unit(c, DURATION_UNIT))
+    return F.when(~is_missing(c), _strip_unit(c, DURATION_UNITS))
 
 
 def parse_distance_km(c) -> Column:

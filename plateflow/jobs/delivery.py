@@ -6,7 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateflow.operators.delivery import clean_lines, clean_trips, delivered, trip_parse_failures
+from pyspark import StorageLevel
+
+from plateflow.operators.delivery import (TRIP_COLUMNS, after_dedup, clean_lines,
+                                          clean_trip_columns, clean_trips, delivered,
+                                          grouped_trips, parse_failures)
 from plateflow.plans import couriers as courier_plan
 from plateflow.plans import orders as order_plan
 from plateflow.plans import quality
@@ -30,10 +34,24 @@ def clean_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clean_courier_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild table ``delivery.trips`` from the raw courier feed, quarantining raw rows
-    with unparseable values in ``delivery.trips_quarantine``; return the trips table."""
+    with unparseable values in ``delivery.trips_quarantine``; return the trips table.
+
+    Each distinct raw trip is parsed once into a log row holding the cleaned
+    values, the raw text and the failed fields; the log is kept (memory, then
+    disk) while both tables are written from it.
+    """
     raw = Sources(spark, source_dir).courier_trips()
-    publish(spark, trip_parse_failures(raw), NAMESPACE, "trips_quarantine")
-    return publish(spark, quality.cleaned_courier_trips(raw), NAMESPACE, "trips")
+    log = (grouped_trips(raw)
+           .select(*clean_trip_columns(after_dedup()),
+                   F.struct(*[F.col(c) for c in TRIP_COLUMNS]).alias("raw"),
+                   F.when(after_dedup(), parse_failures()).alias("failed"))
+           .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        publish(spark, log.where(F.size("failed") > 0).select("raw.*", "failed"), NAMESPACE,
+                "trips_quarantine")
+        return publish(spark, log.select(*TRIP_COLUMNS), NAMESPACE, "trips")
+    finally:
+        log.unpersist()
 
 
 def delivered_lines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -28,13 +28,33 @@ def clean_lines(order_lines: DataFrame) -> DataFrame:
                               "order_time")
 
 
-def clean_trip_columns() -> list[Column]:
-    """The cleaned, typed trip columns computed from raw trip text."""
+def clean_trip_columns(guard: Column | None = None) -> list[Column]:
+    """The cleaned, typed trip columns computed from raw trip text.
+
+    ``guard`` (a condition that always holds) ties the parsed values to a
+    column of its own choosing; see ``grouped_trips``.
+    """
+    def tied(c: Column) -> Column:
+        return c if guard is None else F.when(guard, c)
     return [F.col("order_id"), F.col("courier_id"),
-            parse_pickup("pickup_time").alias("pickup_time"),
-            parse_distance_km("distance").alias("distance"),
-            parse_duration_min("duration").alias("duration"),
-            blank_if_missing("cancellation").alias("cancellation")]
+            tied(parse_pickup("pickup_time")).alias("pickup_time"),
+            tied(parse_distance_km("distance")).alias("distance"),
+            tied(parse_duration_min("duration")).alias("duration"),
+            tied(blank_if_missing("cancellation")).alias("cancellation")]
+
+
+def grouped_trips(courier_trips: DataFrame) -> DataFrame:
+    """Distinct raw trips with ``copies``, the number of identical rows received."""
+    return courier_trips.groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+
+# Parsed values read the grouped row through its copy count.  Catalyst then
+# keeps filters on parsed values (picked up, has a distance) above the
+# deduplication, so each distinct trip is parsed once, after the shuffle,
+# rather than once per raw row before it and again after it.
+def after_dedup() -> Column:
+    """Condition tying parsed trip values to the grouped row (always true)."""
+    return F.col("copies") > 0
 
 
 def distinct_trips(courier_trips: DataFrame) -> DataFrame:
@@ -50,7 +70,7 @@ def clean_trips(courier_trips: DataFrame) -> DataFrame:
     from zero; a missing cancellation becomes ''.  Values that do not parse
     become NULL and the row stays (see ``trip_parse_failures``).
     """
-    return distinct_trips(courier_trips).select(*clean_trip_columns())
+    return grouped_trips(courier_trips).select(*clean_trip_columns(after_dedup()))
 
 
 def trip_parse_failures(courier_trips: DataFrame) -> DataFrame:
@@ -72,9 +92,9 @@ def parse_failures() -> Column:
 
 def trips_with_exact_distance(courier_trips: DataFrame) -> DataFrame:
     """Cleaned trips plus ``distance_km``: the distance with its fraction kept, as a double."""
-    raw = distinct_trips(courier_trips)
-    return raw.select(*clean_trip_columns(),
-                      parse_distance_exact("distance").alias("distance_km"))
+    return grouped_trips(courier_trips).select(
+        *clean_trip_columns(after_dedup()),
+        F.when(after_dedup(), parse_distance_exact("distance")).alias("distance_km"))
 
 
 def delivered(lines: DataFrame, trips: DataFrame) -> DataFrame:

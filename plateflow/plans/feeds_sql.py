@@ -15,7 +15,7 @@ def missing(c: str) -> str:
 
 def _stripped(c: str, unit: str) -> str:
     return (f"CASE WHEN NOT {missing(c)} THEN "
-            f"regexp_replace(regexp_replace({c}, '\\s', '', 'g'), '{unit}', '') END")
+            f"regexp_replace(replace({c}, ' ', ''), '{unit}', '') END")
 
 
 def _whole(text: str) -> str:
