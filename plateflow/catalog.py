@@ -80,6 +80,8 @@ JOBS = {
     "topping_usage": delivery_jobs.topping_usage,
     "recipe_ingredients": delivery_jobs.recipe_ingredients,
     "customer_delivery_profile": delivery_jobs.customer_delivery_profile,
+    "topping_modification_counts": delivery_jobs.topping_modification_counts,
+    "order_item_labels": delivery_jobs.order_item_labels,
     "weekly_signups": delivery_jobs.weekly_signups,
     "signups_by_calendar_week": delivery_jobs.signups_by_calendar_week,
     "avg_pickup_minutes": delivery_jobs.avg_pickup_minutes,
@@ -150,6 +152,8 @@ REFERENCE_SQL = {
     "topping_usage": order_plans.TOPPING_USAGE_SQL,
     "recipe_ingredients": order_plans.RECIPE_INGREDIENTS_SQL,
     "customer_delivery_profile": order_plans.CUSTOMER_DELIVERY_PROFILE_SQL,
+    "topping_modification_counts": order_plans.TOPPING_MODIFICATION_COUNTS_SQL,
+    "order_item_labels": order_plans.ORDER_ITEM_LABELS_SQL,
     "weekly_signups": courier_plans.WEEKLY_SIGNUPS_SQL,
     "signups_by_calendar_week": courier_plans.SIGNUPS_BY_CALENDAR_WEEK_SQL,
     "avg_pickup_minutes": courier_plans.AVG_PICKUP_MINUTES_SQL,

@@ -278,3 +278,15 @@ def approx_pickup_minutes_quantiles(spark: SparkSession, source_dir: str) -> Dat
 def approx_daily_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct delivery customers per day."""
     return order_plan.approx_daily_distinct_customers(Sources(spark, source_dir).order_lines())
+
+
+def topping_modification_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each topping is left off or added as an extra."""
+    s = Sources(spark, source_dir)
+    return order_plan.topping_modification_counts(s.order_lines(), s.toppings())
+
+
+def order_item_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A kitchen-ticket label for every ordered pizza."""
+    s = Sources(spark, source_dir)
+    return order_plan.order_item_labels(s.order_lines(), s.pizza_types(), s.toppings())

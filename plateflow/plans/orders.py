@@ -427,3 +427,92 @@ def approx_daily_distinct_customers(order_lines: DataFrame, rsd: float = 0.01) -
     return (order_lines.groupBy(F.to_date("order_time").alias("order_day"))
             .agg(F.approx_count_distinct("customer_id", rsd).cast("double")
                  .alias("customers_estimate")))
+
+
+def topping_modification_counts(order_lines: DataFrame, toppings: DataFrame) -> DataFrame:
+    """Per topping: ordered pizzas asking to leave it off, and asking for it as an extra.
+
+    Every order line counts, delivered or not; an id listed twice on one
+    line counts once.  Lines are first counted per distinct list text, so the
+    list parsing runs once per spelling, not once per pizza.
+    """
+    def per_topping(col: str, name: str) -> DataFrame:
+        texts = clean_lines(order_lines).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+        ids = texts.select("_n", F.explode(id_array(col)).alias("topping_id"))
+        return ids.groupBy("topping_id").agg(F.sum("_n").alias(name))
+
+    return (toppings.join(per_topping("exclusions", "_excluded"), "topping_id", "left")
+            .join(per_topping("extras", "_added"), "topping_id", "left")
+            .select("topping_id", "topping_name",
+                    F.coalesce("_excluded", F.lit(0)).cast("bigint").alias("times_excluded"),
+                    F.coalesce("_added", F.lit(0)).cast("bigint").alias("times_added")))
+
+
+TOPPING_MODIFICATION_COUNTS_SQL = f"""
+WITH l AS ({q.CLEAN_LINES}),
+x AS (SELECT unnest({_sql_ids('exclusions')}) AS topping_id FROM l),
+a AS (SELECT unnest({_sql_ids('extras')}) AS topping_id FROM l)
+SELECT t.topping_id, t.topping_name,
+       (SELECT COUNT(*) FROM x WHERE x.topping_id = t.topping_id) AS times_excluded,
+       (SELECT COUNT(*) FROM a WHERE a.topping_id = t.topping_id) AS times_added
+FROM toppings t
+"""
+
+
+def _names_of(ids_col: str, toppings: DataFrame, combos: DataFrame, key: list[str]) -> DataFrame:
+    """Known topping names of an id list, sorted and joined with ', ' ('' if none)."""
+    ids = combos.select(*key, F.explode_outer(id_array(ids_col)).alias("topping_id"))
+    named = ids.join(toppings, "topping_id", "left")
+    return named.groupBy(*key).agg(
+        F.array_join(F.sort_array(F.collect_list("topping_name")), ", ").alias(f"_{ids_col}"))
+
+
+def order_item_labels(order_lines: DataFrame, pizza_types: DataFrame,
+                      toppings: DataFrame) -> DataFrame:
+    """One kitchen-ticket label per ordered pizza, such as
+    'Meatlovers - Exclude Beef, Cheese - Extra Bacon'.
+
+    Names within a part are sorted; ids absent from ``toppings`` are left out
+    and a part with no known topping is omitted.  The label is NULL when the
+    pizza id is NULL or unknown.  Labels are built once per distinct
+    (pizza, exclusions, extras) combination and joined back to the lines; the
+    combination table is broadcast only when its size allows, so the very
+    common unmodified combination is never a hot shuffle key.
+    """
+    from plateflow.operators.joins import broadcast_if_small
+
+    key = ["pizza_id", "exclusions", "extras"]
+    lines = clean_lines(order_lines)
+    combos = lines.select(*key).distinct()
+    labels = (combos.join(pizza_types, "pizza_id", "left")
+              .join(_names_of("exclusions", toppings, combos, key), key)
+              .join(_names_of("extras", toppings, combos, key), key))
+    label = F.concat(
+        F.col("pizza_name"),
+        F.when(F.col("_exclusions") != "", F.concat(F.lit(" - Exclude "), F.col("_exclusions")))
+        .otherwise(F.lit("")),
+        F.when(F.col("_extras") != "", F.concat(F.lit(" - Extra "), F.col("_extras")))
+        .otherwise(F.lit("")))
+    labels = broadcast_if_small(labels.select(*key, label.alias("label"))).alias("b")
+    return (lines.alias("l")
+            .join(labels, [F.col(f"l.{c}").eqNullSafe(F.col(f"b.{c}")) for c in key], "left")
+            .select("l.order_id", "l.customer_id", "l.pizza_id", "l.order_time", "b.label"))
+
+
+ORDER_ITEM_LABELS_SQL = f"""
+WITH l AS ({q.CLEAN_LINES}),
+c AS (SELECT DISTINCT pizza_id, exclusions, extras FROM l),
+n AS (SELECT c.pizza_id, c.exclusions, c.extras, p.pizza_name,
+        coalesce((SELECT string_agg(t.topping_name, ', ' ORDER BY t.topping_name)
+                  FROM toppings t WHERE list_contains({_sql_ids('c.exclusions')}, t.topping_id)),
+                 '') AS ex,
+        coalesce((SELECT string_agg(t.topping_name, ', ' ORDER BY t.topping_name)
+                  FROM toppings t WHERE list_contains({_sql_ids('c.extras')}, t.topping_id)),
+                 '') AS ad
+      FROM c LEFT JOIN pizza_types p ON c.pizza_id = p.pizza_id)
+SELECT l.order_id, l.customer_id, l.pizza_id, l.order_time,
+       n.pizza_name || CASE WHEN n.ex <> '' THEN ' - Exclude ' || n.ex ELSE '' END
+                    || CASE WHEN n.ad <> '' THEN ' - Extra ' || n.ad ELSE '' END AS label
+FROM l JOIN n ON l.pizza_id IS NOT DISTINCT FROM n.pizza_id AND l.exclusions = n.exclusions
+             AND l.extras = n.extras
+"""

@@ -140,3 +140,15 @@ def test_catalogue_jobs(spark, seed_dir):
     assert usage["Cheese"] == 9 - 2 + 3 - 1 + 1
     assert usage["Bacon"] == 9 + 3
     assert usage["Onions"] == 3
+
+
+def test_labels_and_topping_modifications(spark, seed_dir):
+    labels = {(r.order_id, r.label) for r in JOBS["order_item_labels"](spark, seed_dir).collect()}
+    assert (10, "Meatlovers - Exclude BBQ Sauce, Mushrooms - Extra Bacon, Cheese") in labels
+    assert (9, "Meatlovers - Exclude Cheese - Extra Bacon, Chicken") in labels
+    assert (1, "Meatlovers") in labels
+    mods = {r.topping_name: (r.times_excluded, r.times_added)
+            for r in JOBS["topping_modification_counts"](spark, seed_dir).collect()}
+    assert mods["Cheese"] == (4, 1)
+    assert mods["Bacon"] == (0, 4)
+    assert mods["Onions"] == (0, 0)
