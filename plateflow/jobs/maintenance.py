@@ -15,6 +15,8 @@ from plateflow.sources.schemas import DELIVERY, LOYALTY
 
 REPORT_COLUMNS = ["month_start", "purchases", "revenue", "customers", "member_purchases",
                   "member_share"]
+REPORT_SCHEMA = ("purchases bigint, revenue bigint, customers bigint, member_purchases bigint, "
+                 "member_share double, month_start date")
 
 
 def load_loyalty_tables(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -39,7 +41,7 @@ def monthly_sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
     report = loyalty_plan.monthly_sales(s.purchases(), s.menu(), s.memberships())
     path = work_path(spark, "reports", "monthly_sales", source_tag(source_dir))
     write_monthly_sales_report(report, path)
-    return spark.read.parquet(path).select(*REPORT_COLUMNS)
+    return spark.read.schema(REPORT_SCHEMA).parquet(path).select(*REPORT_COLUMNS)
 
 
 def upsert_trips(spark: SparkSession, batch: DataFrame, namespace: str = "trip_state",
