@@ -7,7 +7,7 @@ per-courier results are partial aggregates, never per-courier sorts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plateflow.functions.calendar import (month_start, sunday_week_of_year, weeks_from,
@@ -307,24 +307,41 @@ GROUP BY c.courier_id, c.registration_date
 def speed_trend_by_courier(trips: DataFrame) -> DataFrame:
     """Least-squares trend of trip speed (km/h) against each courier's delivery number.
 
-    Deliveries are numbered by pickup time, then order id, per courier with a
-    day-bucketed numbering, so a fleet account with a large share of trips is
-    not sorted in one task.  Remaining ties are broken by distance and
-    duration, which keeps the numbering repeatable.
+    Deliveries are numbered 1, 2, ... per courier by pickup time, then order
+    id, then distance and duration (which keeps the numbering repeatable).
+    The slope needs only sums over the numbers, and those split by day: with
+    ``o`` deliveries on the courier's earlier days and local numbers ``r`` on
+    a day, a delivery's number is ``o + r``.  So each (courier, day) is
+    numbered and summed on its own, one small window over the courier's days
+    supplies ``o``, and no delivery is sorted with all of its courier's
+    others or joined back.  A fleet account with a large share of all trips
+    is spread over its days.
     """
-    from plateflow.operators.sequence import number_within_key
-
     rows = trips.where(F.col("pickup_time").isNotNull() & F.col("distance").isNotNull()
                        & (F.col("duration") > 0))
-    rows = rows.withColumn("_speed", F.col("distance").cast("double") / (F.col("duration") / 60.0))
-    numbered = number_within_key(
-        rows, "courier_id", F.to_date("pickup_time"),
-        [F.col("pickup_time"), F.col("order_id"), F.col("distance"), F.col("duration")])
-    out = numbered.groupBy("courier_id").agg(
-        F.count(F.lit(1)).alias("deliveries"), F.avg("_speed").alias("mean_speed"),
-        F.regr_slope("_speed", F.col("seq").cast("double")).alias("_slope"))
-    return out.select("courier_id", "deliveries", "mean_speed",
-                      F.when(F.col("deliveries") >= 2, F.col("_slope")).alias("slope"))
+    rows = rows.select("courier_id", F.to_date("pickup_time").alias("_day"),
+                       (F.col("distance").cast("double") / (F.col("duration") / 60.0))
+                       .alias("_speed"),
+                       "pickup_time", "order_id", "distance", "duration")
+    in_day = Window.partitionBy("courier_id", "_day").orderBy(
+        "pickup_time", "order_id", "distance", "duration")
+    ranked = rows.withColumn("_r", F.row_number().over(in_day).cast("double"))
+    days = ranked.groupBy("courier_id", "_day").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_speed").alias("_s"),
+        F.sum(F.col("_r") * F.col("_speed")).alias("_rs"))
+    before = Window.partitionBy("courier_id").orderBy("_day").rowsBetween(
+        Window.unboundedPreceding, -1)
+    days = days.withColumn("_o", F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("double"))
+    out = days.groupBy("courier_id").agg(
+        F.sum("_n").alias("deliveries"), F.sum("_s").alias("_sy"),
+        F.sum(F.col("_o") * F.col("_s") + F.col("_rs")).alias("_sxy"))
+    n = F.col("deliveries").cast("double")
+    mean_x = (n + 1) / 2
+    # Sequence numbers are 1..n, so their spread is known exactly: n(n^2 - 1) / 12.
+    sxx = n * (n * n - 1) / 12
+    slope = (F.col("_sxy") - mean_x * F.col("_sy")) / sxx
+    return out.select("courier_id", "deliveries", (F.col("_sy") / n).alias("mean_speed"),
+                      F.when(F.col("deliveries") >= 2, slope).alias("slope"))
 
 
 SPEED_TREND_BY_COURIER_SQL = f"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import Window
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plateflow.catalog import JOBS
 from plateflow.operators.loyalty import rank_by_date
-from plateflow.operators.sequence import number_within_key
+from plateflow.plans import couriers
 from plateflow.plans import loyalty
 from plateflow.sources import Sources
 from plateflow.sources.schemas import DECLARED
@@ -66,14 +67,25 @@ def test_rank_by_date_matches_rank_window_on_a_hot_customer(spark):
     assert ok, why
 
 
-def test_sequence_numbers_match_row_number(spark):
-    # Made-up trips: a busy key spread over several days, with equal times.
+def test_speed_trend_matches_numbered_regression(spark):
+    # Made-up cleaned trips: a busy courier spread over many days, equal pickup times,
+    # and couriers with one or two trips.
     base = dt.datetime(2021, 1, 1, 8)
-    rows = [(1, base + dt.timedelta(hours=7 * i), i) for i in range(300)]
-    rows += [(1, base, 1000), (2, base, 1), (3, base + dt.timedelta(days=40), 5)]
-    df = spark.createDataFrame(rows, "k long, t timestamp_ntz, o long")
-    got = number_within_key(df, "k", F.to_date("t"), [F.col("t"), F.col("o")])
-    expected = df.withColumn("seq", F.row_number().over(
-        Window.partitionBy("k").orderBy("t", "o")).cast("bigint"))
-    ok, why = same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
+    rows = [(i, 42, base + dt.timedelta(hours=5 * i), Decimal(1 + i % 9), 10 + i % 7, "")
+            for i in range(500)]
+    rows += [(9000, 42, base, Decimal(3), 12, ""), (9001, 7, base, Decimal(5), 20, ""),
+             (9002, 8, base, Decimal(5), 20, ""),
+             (9003, 8, base + dt.timedelta(days=3), Decimal(6), 15, "")]
+    trips = spark.createDataFrame(rows, "order_id long, courier_id long, pickup_time "
+                                  "timestamp_ntz, distance decimal(10,0), duration int, "
+                                  "cancellation string")
+    got = couriers.speed_trend_by_courier(trips)
+    speed = F.col("distance").cast("double") / (F.col("duration") / 60.0)
+    numbered = trips.withColumn("seq", F.row_number().over(Window.partitionBy("courier_id")
+                                .orderBy("pickup_time", "order_id", "distance", "duration")))
+    expected = numbered.groupBy("courier_id").agg(
+        F.count(F.lit(1)), F.avg(speed),
+        F.when(F.count(F.lit(1)) >= 2, F.regr_slope(speed, F.col("seq").cast("double"))))
+    ok, why = same_rows([tuple(r) for r in got.collect()],
+                        [tuple(r) for r in expected.collect()], rel_tol=1e-7, abs_tol=1e-9)
     assert ok, why
