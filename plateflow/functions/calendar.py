@@ -29,9 +29,13 @@ def weeks_from(d, anchor: str) -> Column:
     return (F.floor(F.datediff(_col(d), F.lit(anchor).cast("date")) / 7) + 1).cast("int")
 
 
-def day_name(ts) -> Column:
-    """Full English weekday name ('Sunday' ... 'Saturday')."""
-    return F.date_format(_col(ts), "EEEE")
+# English weekday names, Sunday first, as numbered by ``dayofweek`` (1-7).
+WEEKDAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
+
+
+def weekday_name(day_of_week) -> Column:
+    """English name of a weekday number (Sunday = 1), e.g. after grouping by it."""
+    return F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), _col(day_of_week))
 
 
 def month_start(d) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plateflow.functions.calendar import day_name, month_start, months_between_starts
+from plateflow.functions.calendar import month_start, months_between_starts, weekday_name
 from plateflow.functions.numbers import mean_of, ratio
 from plateflow.functions.text import id_array
 from plateflow.operators.delivery import (clean_lines, clean_trips, delivered, is_modified,
@@ -171,10 +171,14 @@ FROM order_lines GROUP BY hour_of_day ORDER BY hour_of_day
 
 
 def volume_by_weekday(lines: DataFrame) -> DataFrame:
-    """Pizzas ordered per weekday (Sunday = 1), with the day's name, sorted by day."""
-    return (lines.groupBy(F.dayofweek("order_time").alias("day_of_week"),
-                          day_name("order_time").alias("day_name"))
-            .agg(F.count("pizza_id").alias("item_count")).orderBy("day_of_week"))
+    """Pizzas ordered per weekday (Sunday = 1), with the day's name, sorted by day.
+
+    The name is attached to the (at most seven) result rows, not to every line.
+    """
+    counts = (lines.groupBy(F.dayofweek("order_time").alias("day_of_week"))
+              .agg(F.count("pizza_id").alias("item_count")))
+    return (counts.select("day_of_week", weekday_name("day_of_week").alias("day_name"),
+                          "item_count").orderBy("day_of_week"))
 
 
 VOLUME_BY_WEEKDAY_SQL = """

@@ -61,3 +61,11 @@ def test_rounded_percent_ties(spark):
     got = [r[0] for r in df.select(rounded_percent("n", "d")).collect()]
     # 62.5 rounds up to 63; 7.125 to 7; 33.3 to 33; a zero denominator gives NULL.
     assert got == [63, 7, 33, 0, None]
+
+
+def test_weekday_names_follow_dayofweek(spark):
+    from plateflow.functions.calendar import weekday_name
+    df = spark.range(14).select(F.date_add(F.lit("2021-01-03").cast("date"), F.col("id").cast("int"))
+                                .alias("d"))
+    rows = df.select(weekday_name(F.dayofweek("d")), F.date_format("d", "EEEE")).collect()
+    assert all(a == b for a, b in rows)
