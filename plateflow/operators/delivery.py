@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plateflow.functions.text import (bad_value, blank_if_missing, is_missing,
-                                      parse_distance_exact, parse_distance_km,
-                                      parse_duration_min, parse_pickup)
+from plateflow.functions.text import (bad_value, blank_if_missing, parse_distance_exact,
+                                      parse_distance_km, parse_duration_min, parse_pickup)
 
 TRIP_COLUMNS = ["order_id", "courier_id", "pickup_time", "distance", "duration", "cancellation"]
 LINE_COLUMNS = ["order_id", "customer_id", "pizza_id", "exclusions", "extras", "order_time"]
@@ -68,20 +67,11 @@ def clean_trips(courier_trips: DataFrame) -> DataFrame:
     pickup_time becomes timestamp_ntz, distance whole kilometres as
     decimal(10,0) and duration whole minutes as int, each rounded half away
     from zero; a missing cancellation becomes ''.  Values that do not parse
-    become NULL and the row stays (see ``trip_parse_failures``).
+    become NULL and the row stays; ``parse_failures`` names the fields that failed.
     """
     return grouped_trips(courier_trips).select(*clean_trip_columns(after_dedup()))
 
 
-def trip_parse_failures(courier_trips: DataFrame) -> DataFrame:
-    """Distinct raw trips whose pickup_time, distance or duration is present but unparseable.
-
-    Returns the raw columns and ``failed``, the names of the fields that failed.
-    """
-    return (distinct_trips(courier_trips).withColumn("failed", parse_failures())
-            .where(F.size("failed") > 0))
-
-
 def parse_failures() -> Column:
     """Names of the raw trip fields present but unparseable ([] when all parse)."""
     return F.array_compact(F.array(
@@ -138,7 +128,3 @@ def is_modified(c) -> Column:
     """A cleaned modification list that is not empty."""
     return (F.col(c) if isinstance(c, str) else c) != ""
 
-
-__all__ = ["clean_lines", "clean_trips", "trip_parse_failures", "delivered", "picked_up_raw",
-           "order_facts", "trip_facts", "distinct_trips", "trips_with_exact_distance",
-           "is_missing", "is_modified", "TRIP_COLUMNS", "LINE_COLUMNS"]
