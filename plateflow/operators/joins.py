@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +15,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
     Use for lookup tables derived from large inputs (a set of bad keys, a set
     of distinct texts), whose size the planner cannot know before running.
-    The count is one extra pass over the lookup's inputs; in exchange the
-    large side of the join is never shuffled.  Beyond the bound the planner
-    keeps a shuffled join, with adaptive execution splitting skewed keys.
+    The lookup is computed once and kept while its rows are counted, so the
+    check costs no second computation; in exchange the large side of the
+    join is never shuffled.  Beyond the bound the lookup is released and the
+    planner keeps a shuffled join, with adaptive execution splitting skewed
+    keys.  A broadcast lookup stays cached (at most ``max_rows`` rows) until
+    the session ends or its cache is cleared.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(kept)
+    kept.unpersist()
     return df
