@@ -78,9 +78,13 @@ def parse_distance_km(c) -> Column:
 
 
 def parse_distance_exact(c) -> Column:
-    """Kilometres with the fraction kept, as a double; NULL if missing or bad."""
+    """Kilometres with the fraction kept, as ``decimal(38,18)``; NULL if missing or bad.
+
+    Decimal sums are exact, so means over many trips do not depend on the
+    order in which partitions are added up.
+    """
     text = distance_text(c)
-    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("decimal(38,18)")).cast("double")
+    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("decimal(38,18)"))
 
 
 def parse_duration_min(c) -> Column:

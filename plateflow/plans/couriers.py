@@ -201,7 +201,7 @@ def courier_scorecard(couriers: DataFrame, courier_trips: DataFrame,
         "courier_id", "pickup_time", "distance", "cancellation",
         F.when(picked, whole_minutes("_first", "pickup_time")).alias("_minutes"),
         F.when(picked & (F.col("duration") > 0),
-               F.col("distance_km") / (F.col("duration") / 60.0)).alias("_speed"))
+               F.col("distance_km").cast("double") / (F.col("duration") / 60.0)).alias("_speed"))
     per_courier = rows.groupBy("courier_id").agg(
         F.count(F.lit(1)).alias("_trips"), F.count("pickup_time").alias("_delivered"),
         F.count_if(F.col("cancellation") != "").alias("_cancelled"),
@@ -224,7 +224,7 @@ r AS (SELECT t.courier_id, t.pickup_time, t.distance, t.cancellation,
              CASE WHEN t.pickup_time IS NOT NULL
                   THEN {q.MINUTES.format(start='f.first_time', end='t.pickup_time')} END AS minutes,
              CASE WHEN t.pickup_time IS NOT NULL AND t.duration > 0
-                  THEN t.distance_km / (t.duration / 60.0) END AS speed
+                  THEN CAST(t.distance_km AS DOUBLE) / (t.duration / 60.0) END AS speed
       FROM t LEFT JOIN f ON t.order_id = f.order_id),
 pc AS (SELECT courier_id, COUNT(*) AS trips, COUNT(pickup_time) AS delivered,
               COUNT(*) FILTER (WHERE cancellation <> '') AS cancelled,
@@ -365,7 +365,7 @@ def delivery_duration_fit(courier_trips: DataFrame) -> DataFrame:
     """
     rows = trips_with_exact_distance(courier_trips).where(
         F.col("duration").isNotNull() & F.col("distance_km").isNotNull())
-    y, x = F.col("duration").cast("double"), F.col("distance_km")
+    y, x = F.col("duration").cast("double"), F.col("distance_km").cast("double")
     out = rows.groupBy("courier_id").agg(
         F.count(F.lit(1)).alias("trips"), F.var_pop(x).alias("_vx"), F.var_pop(y).alias("_vy"),
         F.regr_slope(y, x).alias("_slope"), F.regr_intercept(y, x).alias("_intercept"),
@@ -379,7 +379,7 @@ def delivery_duration_fit(courier_trips: DataFrame) -> DataFrame:
 
 
 DELIVERY_DURATION_FIT_SQL = f"""
-WITH r AS (SELECT courier_id, CAST(duration AS DOUBLE) AS y, distance_km AS x
+WITH r AS (SELECT courier_id, CAST(duration AS DOUBLE) AS y, CAST(distance_km AS DOUBLE) AS x
            FROM ({q.CLEAN_TRIPS_EXACT}) WHERE duration IS NOT NULL AND distance_km IS NOT NULL)
 SELECT courier_id, COUNT(*) AS trips,
        CASE WHEN var_pop(x) > 0 THEN regr_slope(y, x) END AS minutes_per_km,

@@ -29,8 +29,8 @@ PICKUP = (f"CASE WHEN NOT {missing('pickup_time')} AND "
           f"regexp_matches(trim(pickup_time), '{PICKUP_FORMAT}') "
           f"THEN TRY_CAST(trim(pickup_time) AS TIMESTAMP) END")
 DISTANCE = f"TRY_CAST({_whole(DISTANCE_TEXT)} AS DECIMAL(10,0))"
-DISTANCE_EXACT = (f"CAST(CASE WHEN regexp_matches({DISTANCE_TEXT}, '{DECIMAL_NUMBER}') "
-                  f"THEN CAST({DISTANCE_TEXT} AS DECIMAL(38,18)) END AS DOUBLE)")
+DISTANCE_EXACT = (f"CASE WHEN regexp_matches({DISTANCE_TEXT}, '{DECIMAL_NUMBER}') "
+                  f"THEN CAST({DISTANCE_TEXT} AS DECIMAL(38,18)) END")
 DURATION = f"TRY_CAST({_whole(DURATION_TEXT)} AS INTEGER)"
 CANCELLATION = f"CASE WHEN {missing('cancellation')} THEN '' ELSE cancellation END"
 

@@ -416,7 +416,7 @@ pt AS (SELECT order_id, BOOL_OR(pickup_time IS NOT NULL) AS delivered,
 SELECT po.customer_id, COUNT(*) AS orders, CAST(SUM(po.pizzas) AS BIGINT) AS pizzas,
        COUNT(*) FILTER (WHERE pt.delivered) AS delivered_orders,
        COUNT(*) FILTER (WHERE pt.cancelled) AS cancelled_orders,
-       SUM(pt.dist_total) / NULLIF(SUM(pt.dist_count), 0) AS avg_distance_km,
+       CAST(SUM(pt.dist_total) AS DOUBLE) / NULLIF(SUM(pt.dist_count), 0) AS avg_distance_km,
        MIN(po.f) AS first_order, MAX(po.l) AS last_order
 FROM po LEFT JOIN pt ON po.order_id = pt.order_id GROUP BY po.customer_id
 """

@@ -30,7 +30,7 @@ def test_distance_spellings(spark):
         Decimal(20), Decimal(13), Decimal(23), Decimal(23), Decimal(5), Decimal(7), Decimal(3),
         Decimal(-3), None, None, None, None, None, None, Decimal(1)]
     assert one_column(spark, ["13.4km", "23.4 km", "n/a"], parse_distance_exact) == \
-        [13.4, 23.4, None]
+        [Decimal("13.4"), Decimal("23.4"), None]
 
 
 def test_duration_spellings(spark):
