@@ -23,9 +23,11 @@ from plateflow.operators.sessions import sessionize
 from plateflow.session import source_tag, work_path
 from plateflow.plans import feeds_sql as q
 from plateflow.sources import Sources, stream_source
+from plateflow.sources.catalog import register
 from plateflow.streaming.changelog import latest, write_batch_once
 
 AVAILABLE_NOW = {"availableNow": True}
+STREAM_NAMESPACE = "delivery_stream"
 
 
 def _base(spark: SparkSession, job: str, source_dir: str) -> str:
@@ -45,6 +47,18 @@ def _file_sink(df: DataFrame, base: str, name: str, trigger, wait) -> str:
     return path
 
 
+def _register_sink(spark: SparkSession, name: str, path: str) -> None:
+    """Expose a file sink as table ``delivery_stream.<name>`` once it holds data.
+
+    Reads of the table go through the sink's log, so they see committed
+    micro-batches only.
+    """
+    jvm = spark.sparkContext._jvm
+    log = jvm.org.apache.hadoop.fs.Path(posixpath.join(path, "_spark_metadata"))
+    if log.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(log):
+        register(spark, STREAM_NAMESPACE, name, path)
+
+
 def _read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.parquet(path)
@@ -77,6 +91,7 @@ def stream_clean_order_lines(spark: SparkSession, source_dir: str, trigger: dict
     base = _base(spark, "lines", source_dir)
     lines = clean_lines(stream_source(spark, source_dir, "order_lines"))
     path = _file_sink(lines, base, "lines", trigger, wait)
+    _register_sink(spark, "lines", path)
     return _read_sink(spark, path, LINES_SCHEMA).select(*LINE_COLUMNS)
 
 
@@ -88,6 +103,7 @@ def _trip_log(spark: SparkSession, source_dir: str, trigger, wait) -> DataFrame:
                       F.struct(*[F.col(c) for c in TRIP_COLUMNS]).alias("raw"),
                       parse_failures().alias("failed"))
     path = _file_sink(rows, base, "log", trigger, wait)
+    _register_sink(spark, "trip_log", path)
     return _read_sink(spark, path, f"{TRIPS_SCHEMA}, raw struct<order_id: bigint, "
                       "courier_id: bigint, pickup_time: string, distance: string, "
                       "duration: string, cancellation: string>, failed array<string>")
