@@ -64,3 +64,36 @@ def test_upsert_batches_keep_latest_row_per_order(spark, sf001):
     again = upsert_trips(spark, third, "trip_state", name)
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, state.collect()),
                                                                    key=repr)
+
+
+def test_report_rerun_keeps_months_it_does_not_recompute(spark, sf001):
+    from plateflow.jobs.maintenance import REPORT_SCHEMA, write_monthly_sales_report
+    from plateflow.plans import loyalty as plan
+
+    s = Sources(spark, sf001)
+    path = os.path.join(tempfile.mkdtemp(prefix="report-"), "monthly")
+    full = plan.monthly_sales(s.purchases(), s.menu(), s.memberships())
+    write_monthly_sales_report(full, path)
+    january = s.purchases().where(F.col("order_date").between("2021-01-01", "2021-01-31"))
+    # Rerun for January on only its first week: January is replaced, the rest stays.
+    first_week = january.where(F.col("order_date") <= "2021-01-07")
+    write_monthly_sales_report(plan.monthly_sales(first_week, s.menu(), s.memberships()), path)
+    stored = {str(r.month_start): r.purchases
+              for r in spark.read.schema(REPORT_SCHEMA).parquet(path).collect()}
+    expected = {str(r.month_start): r.purchases for r in full.collect()}
+    assert stored["2021-01-01"] == first_week.join(s.menu(), "product_id").count()
+    assert {k: v for k, v in stored.items() if k != "2021-01-01"} == \
+        {k: v for k, v in expected.items() if k != "2021-01-01"}
+
+
+def test_published_table_is_found_again_after_the_catalog_forgets_it(spark, sf001):
+    from plateflow.sources.catalog import publish, read_published
+
+    df = Sources(spark, sf001).menu()
+    publish(spark, df, "restart_check", "menu")
+    newest = df.where(F.col("price") > 10)
+    publish(spark, newest, "restart_check", "menu")
+    spark.sql("DROP TABLE restart_check.menu")
+    again = read_published(spark, "restart_check", "menu")
+    assert sorted(map(tuple, again.collect()), key=repr) == \
+        sorted(map(tuple, newest.collect()), key=repr)
