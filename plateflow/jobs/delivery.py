@@ -26,10 +26,19 @@ def _cleaned(s: Sources) -> tuple[DataFrame, DataFrame]:
 
 # Preparation and validation ---------------------------------------------------------------
 
+def _order_buckets(spark: SparkSession) -> tuple[str, int]:
+    """Bucketing shared by the cleaned tables: order_id, one bucket per shuffle partition."""
+    return "order_id", int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def clean_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild table ``delivery.lines`` from the raw order feed and return it."""
+    """Rebuild table ``delivery.lines`` from the raw order feed and return it.
+
+    The table is bucketed by order_id like ``delivery.trips``, so metrics
+    joining the two published tables read co-located buckets.
+    """
     lines = quality.cleaned_order_lines(Sources(spark, source_dir).order_lines())
-    return publish(spark, lines, NAMESPACE, "lines")
+    return publish(spark, lines, NAMESPACE, "lines", bucket_by=_order_buckets(spark))
 
 
 def clean_courier_trips(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -49,7 +58,8 @@ def clean_courier_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     try:
         publish(spark, log.where(F.size("failed") > 0).select("raw.*", "failed"), NAMESPACE,
                 "trips_quarantine")
-        return publish(spark, log.select(*TRIP_COLUMNS), NAMESPACE, "trips")
+        return publish(spark, log.select(*TRIP_COLUMNS), NAMESPACE, "trips",
+                       bucket_by=_order_buckets(spark))
     finally:
         log.unpersist()
 
