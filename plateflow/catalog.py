@@ -44,6 +44,7 @@ JOBS = {
     "last_purchase_before_joining": loyalty_jobs.last_purchase_before_joining,
     "pre_membership_totals": loyalty_jobs.pre_membership_totals,
     "loyalty_points": loyalty_jobs.loyalty_points,
+    "loyalty_points_inline": loyalty_jobs.loyalty_points_inline,
     "promo_points": loyalty_jobs.promo_points,
     "membership_flag": loyalty_jobs.membership_flag,
     "member_purchase_rank": loyalty_jobs.member_purchase_rank,
@@ -69,6 +70,7 @@ JOBS = {
     "max_order_size": delivery_jobs.max_order_size,
     "largest_delivered_order": delivery_jobs.largest_delivered_order,
     "modification_counts": delivery_jobs.modification_counts,
+    "modification_counts_view": delivery_jobs.modification_counts_view,
     "fully_modified_items": delivery_jobs.fully_modified_items,
     "volume_by_hour": delivery_jobs.volume_by_hour,
     "volume_by_weekday": delivery_jobs.volume_by_weekday,
@@ -116,6 +118,7 @@ REFERENCE_SQL = {
     "last_purchase_before_joining": loyalty_plans.LAST_PURCHASE_BEFORE_JOINING_SQL,
     "pre_membership_totals": loyalty_plans.PRE_MEMBERSHIP_TOTALS_SQL,
     "loyalty_points": loyalty_plans.LOYALTY_POINTS_SQL,
+    "loyalty_points_inline": loyalty_plans.LOYALTY_POINTS_INLINE_SQL,
     "promo_points": loyalty_plans.PROMO_POINTS_SQL,
     "membership_flag": loyalty_plans.MEMBERSHIP_FLAG_SQL,
     "member_purchase_rank": loyalty_plans.MEMBER_PURCHASE_RANK_SQL,
@@ -141,6 +144,7 @@ REFERENCE_SQL = {
     "max_order_size": order_plans.MAX_ORDER_SIZE_SQL,
     "largest_delivered_order": order_plans.LARGEST_DELIVERED_ORDER_SQL,
     "modification_counts": order_plans.MODIFICATION_COUNTS_SQL,
+    "modification_counts_view": order_plans.MODIFICATION_COUNTS_SQL,
     "fully_modified_items": order_plans.FULLY_MODIFIED_ITEMS_SQL,
     "volume_by_hour": order_plans.VOLUME_BY_HOUR_SQL,
     "volume_by_weekday": order_plans.VOLUME_BY_WEEKDAY_SQL,

@@ -139,6 +139,16 @@ def modification_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return order_plan.modification_counts(*_cleaned(Sources(spark, source_dir)))
 
 
+def modification_counts_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Modification counts read through the published delivered-lines table.
+
+    Publishes ``delivery.delivered_lines`` (and its session view) first, then
+    aggregates what the view holds: the same values as modification_counts.
+    """
+    delivered_lines(spark, source_dir)
+    return order_plan.modification_counts_of(spark.table("delivered_lines"))
+
+
 def fully_modified_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered pizzas with both an exclusion and an extra."""
     return order_plan.fully_modified_items(*_cleaned(Sources(spark, source_dir)))

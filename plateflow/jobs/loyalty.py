@@ -61,6 +61,12 @@ def loyalty_points(spark: SparkSession, source_dir: str) -> DataFrame:
     return plan.loyalty_points(s.purchases(), s.menu(), bonus_product="sushi")
 
 
+def loyalty_points_inline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Points per customer as one conditional sum (same values as loyalty_points)."""
+    s = Sources(spark, source_dir)
+    return plan.loyalty_points_inline(s.purchases(), s.menu(), bonus_product="sushi")
+
+
 def promo_points(spark: SparkSession, source_dir: str) -> DataFrame:
     """Members' January 2021 points under the first-week double-points promotion."""
     s = Sources(spark, source_dir)

@@ -191,10 +191,24 @@ WHERE p.order_date < j.join_date GROUP BY p.customer_id
 
 def loyalty_points(purchases: DataFrame, menu: DataFrame, bonus_product: str = "sushi",
                    rate: int = 10, multiplier: int = 2) -> DataFrame:
-    """Points per customer: ``rate`` per currency unit, times ``multiplier`` for the bonus dish."""
+    """Points per customer: ``rate`` per currency unit, times ``multiplier`` for the bonus dish.
+
+    Each plate is scored first, then the scores are summed per customer.
+    """
+    scored = priced_purchases(purchases, menu).withColumn(
+        "_points", base_points(F.col("price"), F.col("product_name"), bonus_product, rate,
+                               multiplier))
+    return scored.groupBy("customer_id").agg(F.sum("_points").alias("total_points"))
+
+
+def loyalty_points_inline(purchases: DataFrame, menu: DataFrame, bonus_product: str = "sushi",
+                          rate: int = 10, multiplier: int = 2) -> DataFrame:
+    """The same points as ``loyalty_points``, written as one conditional sum per customer."""
     priced = priced_purchases(purchases, menu)
-    score = base_points(F.col("price"), F.col("product_name"), bonus_product, rate, multiplier)
-    return priced.groupBy("customer_id").agg(F.sum(score).alias("total_points"))
+    points = F.col("price").cast("bigint") * rate
+    return priced.groupBy("customer_id").agg(
+        F.sum(F.when(F.col("product_name") == F.lit(bonus_product), points * multiplier)
+              .otherwise(points)).alias("points"))
 
 
 LOYALTY_POINTS_SQL = f"""
@@ -205,6 +219,13 @@ FROM priced GROUP BY customer_id
 """
 
 
+LOYALTY_POINTS_INLINE_SQL = f"""
+SELECT customer_id, CAST(SUM(CASE WHEN product_name = 'sushi' THEN CAST(price AS BIGINT) * 20
+                                  ELSE CAST(price AS BIGINT) * 10 END) AS BIGINT) AS points
+FROM ({PRICED_SQL}) GROUP BY customer_id
+"""
+
+
 def _month_bounds(month: str):
     start = F.lit(month).cast("date")
     return start, F.add_months(start, 1)

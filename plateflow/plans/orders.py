@@ -118,7 +118,12 @@ def modification_counts(lines: DataFrame, trips: DataFrame) -> DataFrame:
     counted per (customer, exclusions, extras), so the representative pair is
     chosen over a handful of rows per customer.
     """
-    combos = (delivered(lines, trips).groupBy("customer_id", "exclusions", "extras")
+    return modification_counts_of(delivered(lines, trips))
+
+
+def modification_counts_of(delivered_rows: DataFrame) -> DataFrame:
+    """``modification_counts`` over rows already in the delivered-lines layout."""
+    combos = (delivered_rows.groupBy("customer_id", "exclusions", "extras")
               .agg(F.count(F.lit(1)).alias("_n")))
     unchanged = ~is_modified("exclusions") & ~is_modified("extras")
     out = combos.groupBy("customer_id").agg(

@@ -48,3 +48,15 @@ def test_live_counts_match_scorecard(spark, sf001):
             .collect()}
     for r in JOBS["courier_scorecard"](spark, sf001).collect():
         assert live.get(r.courier_id, 0) == r.delivered
+
+
+def test_alternative_formulations_agree(spark, sf001, odd_dir):
+    for folder in (sf001, odd_dir):
+        scored = sorted(map(tuple, JOBS["loyalty_points"](spark, folder).collect()), key=repr)
+        inline = sorted(map(tuple, JOBS["loyalty_points_inline"](spark, folder).collect()),
+                        key=repr)
+        assert scored == inline
+        direct = sorted(map(tuple, JOBS["modification_counts"](spark, folder).collect()), key=repr)
+        via_view = sorted(map(tuple, JOBS["modification_counts_view"](spark, folder).collect()),
+                          key=repr)
+        assert direct == via_view
