@@ -1,8 +1,8 @@
-"""The small seed tables of the original analyses, written as a source directory.
+"""Small hand-checkable tables, written as a source directory.
 
-Customer codes, dates and feed spellings are those of the original
-exercises; they exercise repeats, ties, a purchase on the join date, a
-customer who never joins, every 'missing' spelling and every unit suffix.
+They hold repeats, ties, a purchase on the join date, a customer who never
+joins, every 'missing' spelling and several unit suffixes, small enough to
+work out every expected result by hand.
 """
 
 from __future__ import annotations

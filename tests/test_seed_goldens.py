@@ -1,4 +1,4 @@
-"""Results on the seed tables, worked out by hand."""
+"""Results on the small seed tables, worked out by hand."""
 
 from __future__ import annotations
 

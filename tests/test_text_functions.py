@@ -1,4 +1,7 @@
-"""Cleaning expressions on every spelling the feeds use, plus malformed values."""
+"""Cleaning expressions on every spelling the feeds use, plus malformed values.
+
+The malformed values ('20kmkm', 'about 20', '2020-02-30 ...') are made up for the tests.
+"""
 
 from __future__ import annotations
 
