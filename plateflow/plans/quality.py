@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plateflow.functions.text import (bad_value, id_array, is_id_list, is_missing,
                                       parse_distance_km, parse_duration_min, parse_pickup)
-from plateflow.operators.delivery import LINE_COLUMNS, TRIP_COLUMNS, clean_lines, clean_trips
+from plateflow.operators.delivery import LINE_COLUMNS, TRIP_COLUMNS, clean_lines
 from plateflow.operators.joins import broadcast_if_small
 from plateflow.plans import feeds_sql as q
 
@@ -31,11 +31,6 @@ def cleaned_order_lines(order_lines: DataFrame) -> DataFrame:
 CLEAN_ORDER_LINES_SQL = q.CLEAN_LINES
 
 
-def cleaned_courier_trips(courier_trips: DataFrame) -> DataFrame:
-    """The cleaned, typed trips table: one row per distinct raw trip."""
-    return clean_trips(courier_trips)
-
-
 CLEAN_COURIER_TRIPS_SQL = q.CLEAN_TRIPS
 
 DELIVERED_LINES_SQL = q.DELIVERED
