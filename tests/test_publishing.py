@@ -97,3 +97,23 @@ def test_published_table_is_found_again_after_the_catalog_forgets_it(spark, sf00
     again = read_published(spark, "restart_check", "menu")
     assert sorted(map(tuple, again.collect()), key=repr) == \
         sorted(map(tuple, newest.collect()), key=repr)
+
+
+def test_trip_quarantine_holds_exactly_the_unparseable_rows(spark, odd_dir):
+    from plateflow.plans import feeds_sql as q
+    from tests.oracle import duckdb_rows
+
+    JOBS["clean_courier_trips"](spark, odd_dir)
+    stored = spark.table("delivery.trips_quarantine").select(
+        "order_id", "courier_id", "pickup_time", "distance", "duration", "cancellation")
+    sql = f"""
+    SELECT order_id, courier_id, pickup_time, distance, duration, cancellation
+    FROM ({q.DISTINCT_TRIPS})
+    WHERE (NOT {q.missing('pickup_time')} AND ({q.PICKUP}) IS NULL)
+       OR (NOT {q.missing('distance')} AND ({q.DISTANCE}) IS NULL)
+       OR (NOT {q.missing('duration')} AND ({q.DURATION}) IS NULL)
+    """
+    _, expected = duckdb_rows(odd_dir, sql)
+    assert expected
+    ok, why = same_rows([tuple(r) for r in stored.collect()], expected)
+    assert ok, why
