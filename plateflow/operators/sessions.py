@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plateflow.functions.calendar import hour_start
+
 
 def _gap_exceeds(earlier, later, gap_seconds: int):
     return F.timestamp_diff("MICROSECOND", earlier, later) > gap_seconds * 1_000_000
 
 
-def sessionize(events: DataFrame, key: str, time: str, gap_seconds: int = 1800) -> DataFrame:
+def sessionize(events: DataFrame, key: str, time: str, gap_seconds: int = 1800,
+               bucket: str = "day") -> DataFrame:
     """(key, session_start, session_end, items) for each session of each key.
 
     ``events`` holds one row per (key, item), e.g. per customer and order, with its ``time``.  A session is a
@@ -24,10 +27,13 @@ def sessionize(events: DataFrame, key: str, time: str, gap_seconds: int = 1800)
     row per day decides whether the day's first session continues the previous
     day's last one, and chains over several days are resolved with a running
     sum over those day rows.  Every window partition is bounded by one key's
-    events of one day or by the number of days.
+    events of one day or by the number of days.  ``bucket="hour"`` cuts by
+    clock hour instead, for keys that pile many events onto single days.
     """
-    ev = events.select(F.col(key).alias("_key"), F.col(time).alias("_t"),
-                       F.to_date(time).alias("_day"))
+    if bucket not in ("day", "hour"):
+        raise ValueError("bucket must be 'day' or 'hour'")
+    cut = F.to_date(time) if bucket == "day" else hour_start(time)
+    ev = events.select(F.col(key).alias("_key"), F.col(time).alias("_t"), cut.alias("_day"))
     in_day = Window.partitionBy("_key", "_day").orderBy("_t")
     starts = F.lag("_t").over(in_day)
     ev = ev.withColumn("_new", F.when(starts.isNull() | _gap_exceeds(starts, F.col("_t"),

@@ -32,9 +32,9 @@ def brute_force(events):
     return out
 
 
-def run(spark, events):
+def run(spark, events, bucket="day"):
     df = spark.createDataFrame(events, "k long, i long, t timestamp_ntz")
-    return {tuple(r) for r in sessionize(df, "k", "t").collect()}
+    return {tuple(r) for r in sessionize(df, "k", "t", bucket=bucket).collect()}
 
 
 def test_edges_across_midnight_and_exact_gap(spark):
@@ -55,6 +55,7 @@ def test_edges_across_midnight_and_exact_gap(spark):
         (4, 1, T(2021, 6, 1, 8, 0)),
     ]
     assert run(spark, events) == brute_force(events)
+    assert run(spark, events, bucket="hour") == brute_force(events)
 
 
 def test_matches_sequential_cut_on_order_lines(spark, sf001, odd_dir):
@@ -63,3 +64,4 @@ def test_matches_sequential_cut_on_order_lines(spark, sf001, odd_dir):
                   .groupBy("customer_id", "order_id").agg(F.min("order_time").alias("t")))
         events = [tuple(r) for r in orders.collect()]
         assert run(spark, events) == brute_force(events)
+        assert run(spark, events, bucket="hour") == brute_force(events)
