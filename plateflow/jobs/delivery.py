@@ -140,12 +140,13 @@ def modification_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def modification_counts_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Modification counts read through the published delivered-lines table.
+    """Modification counts read through the ``delivered_lines`` session view.
 
-    Publishes ``delivery.delivered_lines`` (and its session view) first, then
-    aggregates what the view holds: the same values as modification_counts.
+    The view is lazy, like a SQL view: Catalyst inlines it, so the plan is
+    the one of modification_counts and nothing is written.
     """
-    delivered_lines(spark, source_dir)
+    lines, trips = _cleaned(Sources(spark, source_dir))
+    delivered(lines, trips).createOrReplaceTempView("delivered_lines")
     return order_plan.modification_counts_of(spark.table("delivered_lines"))
 
 
