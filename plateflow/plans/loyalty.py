@@ -121,10 +121,20 @@ def _purchases_around_joining(purchases: DataFrame, menu: DataFrame, memberships
         rows = rows.where(date <= joined if inclusive else date < joined)
         edge = rows.groupBy("customer_id").agg(F.max("order_date").alias("order_date"))
     picked = rows.join(edge, ["customer_id", "order_date"])
-    by_name = Window.partitionBy("customer_id").orderBy("product_name")
-    return picked.select("customer_id", "join_date", "order_date", "product_name",
-                         F.lit(1).cast("int").alias("rnk"),
-                         F.row_number().over(by_name).cast("int").alias("rn"))
+    # Output rows with the same dish name are identical apart from rn, so rn is
+    # numbered from per-name counts: a running total over at most one row per
+    # dish name gives each name's offset, and the count expands into
+    # consecutive numbers.  No member's rows are sorted in one task.
+    names = picked.groupBy("customer_id", "join_date", "order_date", "product_name").agg(
+        F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("customer_id").orderBy("product_name").rowsBetween(
+        Window.unboundedPreceding, -1)
+    names = names.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    return names.select("customer_id", "join_date", "order_date", "product_name",
+                        F.lit(1).cast("int").alias("rnk"),
+                        F.explode(F.sequence((F.col("_offset") + 1).cast("int"),
+                                             (F.col("_offset") + F.col("_n")).cast("int")))
+                        .alias("rn"))
 
 
 def first_purchase_after_joining(purchases: DataFrame, menu: DataFrame,
