@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 # A word is a run of characters other than the six ASCII white-space characters.
 SPACES = " \t\n\x0b\x0c\r"
@@ -41,3 +42,8 @@ def deal_evenly(df: DataFrame) -> DataFrame:
     """
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(partitions)
+
+
+def with_id(rows: DataFrame, columns: str) -> StructType:
+    """The schema of the ``id`` column of ``rows`` followed by the given columns."""
+    return StructType([StructField("id", rows.schema["id"].dataType), *StructType.fromDDL(columns).fields])

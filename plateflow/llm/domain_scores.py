@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plateflow.llm.columns import with_id
 from plateflow.llm.hashing import WordHasher, mix
 
 
@@ -83,7 +84,6 @@ def cross_entropy_difference(docs: DataFrame, wanted: DataFrame, id_col: str = "
     for row, name in enumerate(("target", "background")):
         table[row, counted["slot"].to_numpy()] = counted[name].to_numpy()
     model = docs.sparkSession.sparkContext.broadcast(table)
-    kind = dict(rows.dtypes)["id"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots = NgramSlots(words, pairs)
@@ -109,4 +109,5 @@ def cross_entropy_difference(docs: DataFrame, wanted: DataFrame, id_col: str = "
                 [batch.column(0), pa.array(length), *map(pa.array, losses), pa.array(losses[0] - losses[1])],
                 ["id", "n_words", "target_loss", "background_loss", "score"])
 
-    return rows.mapInArrow(run, f"id {kind}, n_words long, target_loss double, background_loss double, score double")
+    return rows.mapInArrow(run, with_id(
+        rows, "n_words long, target_loss double, background_loss double, score double"))

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plateflow.llm.columns import with_id
 from plateflow.llm.hashing import text_bytes
 from plateflow.llm.sampling import sample_per_label
 
@@ -179,4 +180,4 @@ def identify_languages(docs: DataFrame, network: ByteNetwork, id_col: str = "doc
                 [batch.column(0), pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
                 ["id", "lang_pred", "score"])
 
-    return rows.mapInArrow(run, f"id {dict(rows.dtypes)['id']}, lang_pred string, score double")
+    return rows.mapInArrow(run, with_id(rows, "lang_pred string, score double"))

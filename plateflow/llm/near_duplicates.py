@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plateflow.llm.columns import deal_evenly
+from plateflow.llm.columns import deal_evenly, with_id
 from plateflow.llm.components import connected_components
 from plateflow.llm.hashing import WordHasher, mix, shingle_hashes
 
@@ -116,9 +116,8 @@ def _shingled(docs: DataFrame, settings: Settings, sketch: bool) -> DataFrame:
                 names += ["shingles"]
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    kind = dict(docs.dtypes)["id"]
     added = "sketch binary, bands array<long>" if sketch else "shingles array<long>"
-    return docs.mapInArrow(run, f"id {kind}, fingerprint binary, n_shingles long, {added}")
+    return docs.mapInArrow(run, with_id(docs, f"fingerprint binary, n_shingles long, {added}"))
 
 
 def _candidates(prints: DataFrame, settings: Settings) -> DataFrame:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plateflow.llm.columns import with_id
 from plateflow.llm.hashing import WordHasher
 
 # The tokenizer's split pattern, with possessive quantifiers for speed.
@@ -156,11 +157,10 @@ def pack_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", tex
             yield place(last=True)
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = dict(rows.dtypes)["id"]
-    along = (rows.mapInArrow(_add_curve_keys, f"id {kind}, text string, curve long")
+    along = (rows.mapInArrow(_add_curve_keys, with_id(rows, "text string, curve long"))
              .repartitionByRange("curve", "id").sortWithinPartitions("curve", "id", "text"))
     return along.select("id", "text").mapInArrow(
-        pack, f"id {kind}, start long, ids binary, doc_tokens long, sequence_id long, offset long")
+        pack, with_id(rows, "start long, ids binary, doc_tokens long, sequence_id long, offset long"))
 
 
 def ranks_file(tokenizer_dir: str | None = None) -> str:

@@ -51,14 +51,16 @@ def _written(spans: Column) -> Column:
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def _count(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
 def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where every document holds personal data, and how often by kind."""
     found = personal_data.find_personal_data(_read(spark, source_dir, "documents")).select("doc_id", "spans")
     base = [kind.name for kind in personal_data.BASE_KINDS]
-    counts = [F.size(F.filter("spans", lambda s, name=name: s["kind"] == name)).cast("long").alias(f"n_{name}")
-              for name in base]
     return found.select(
-        "doc_id", *counts,
+        "doc_id", *map(_count, base),
         F.sha2(_written(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
         _written(F.col("spans")).alias("spans"))
 

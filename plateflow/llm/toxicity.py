@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plateflow.llm.columns import with_id
 from plateflow.llm.sampling import sample_per_label
 
 _WORD = re.compile(r"\w+")
@@ -135,4 +136,4 @@ def score_toxicity(docs: DataFrame, gains: WordGains, scores: list[float], id_co
             found = [scores[min(max(0, gains.largest(text.as_py())), len(scores) - 1)] for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.float64())], ["id", "score"])
 
-    return rows.mapInArrow(run, f"id {dict(rows.dtypes)['id']}, score double")
+    return rows.mapInArrow(run, with_id(rows, "score double"))

@@ -195,14 +195,16 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, neighbours: int = 10
     asked = (queries.select(F.col(id_col).alias("query_id"), F.col(vector_col).alias("query"))
              .where(F.col("query_id").isNotNull() & usable_vector(F.col("query"))).distinct()
              .withColumn("dimension", F.size("query")))
+    shards = index.groupBy("dimension").agg((F.max("shard") + 1).alias("shards"))
     blocks = asked.groupBy("dimension").agg(
         F.ceil(F.count(F.lit(1)) / settings.query_block).alias("blocks"))
-    sizes = index.groupBy("dimension").agg((F.max("shard") + 1).alias("shards")).join(blocks, "dimension")
-    walks = (asked.join(sizes, "dimension")
+    walks = (asked.join(shards, "dimension").join(blocks, "dimension")
              .withColumn("block", F.pmod(F.xxhash64("query_id"), F.col("blocks")))
-             .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1))))
-    graphs = (index.join(sizes, "dimension")
-              .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
+             .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)))
+             .select("dimension", "shard", "block", "query_id", "query"))
+    graphs = (index.join(blocks, "dimension")
+              .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+              .drop("blocks"))
     kind = dict(asked.dtypes)["query_id"]
 
     def walk(graph: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:

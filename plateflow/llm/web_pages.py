@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plateflow.llm.columns import with_id
+
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?"
     r"|<(?P<raw>script|style|template|noscript|textarea|svg|iframe|title|select)\b[^>]*+>?"
@@ -167,4 +169,4 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", html_col: str =
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["id", "text"])
 
     rows = pages.select(F.col(id_col).alias("id"), F.col(html_col).alias("html"))
-    return rows.mapInArrow(run, f"id {dict(rows.dtypes)['id']}, text string")
+    return rows.mapInArrow(run, with_id(rows, "text string"))
