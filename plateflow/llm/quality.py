@@ -47,15 +47,12 @@ RULES = (
 def repeated_window_words(words: Column, width: int = 3) -> Column:
     """Number of words covered by ``width``-word windows that occur more than once.
 
-    Windows are sorted by hash, so equal ones become neighbours and the cost
-    stays n log n for texts of any length.
+    Most texts repeat no window, which the number of distinct window hashes
+    shows.  For the others the windows are sorted by hash, so equal ones
+    become neighbours and the cost stays n log n for texts of any length.
     """
-    def count(tokens: Column) -> Column:
-        windows = F.transform(
-            F.sequence(F.lit(0), F.size(tokens) - F.lit(width)),
-            lambda i: F.struct(
-                F.xxhash64(*(F.get(tokens, i + F.lit(k)) for k in range(width))).alias("hash"),
-                i.alias("at")))
+    def covered(hashes: Column) -> Column:
+        windows = F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at")))
         repeated = bind(F.sort_array(windows), lambda ordered: F.filter(
             ordered, lambda w, j: F.coalesce(F.get(ordered, j - 1)["hash"] == w["hash"], F.lit(False))
             | F.coalesce(F.get(ordered, j + 1)["hash"] == w["hash"], F.lit(False))))
@@ -68,7 +65,13 @@ def repeated_window_words(words: Column, width: int = 3) -> Column:
                 .alias("covered")),
             lambda acc: acc["covered"])
 
-    return bind(words, lambda tokens: F.when(F.size(tokens) < width, F.lit(0)).otherwise(count(tokens)))
+    def hashes(tokens: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.size(tokens) - F.lit(width)),
+                           lambda i: F.xxhash64(*(F.get(tokens, i + F.lit(k)) for k in range(width))))
+
+    return bind(words, lambda tokens: F.when(F.size(tokens) < width, F.lit(0)).otherwise(
+        bind(hashes(tokens), lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0))
+             .otherwise(covered(h)))))
 
 
 def _verdict(rules: tuple[Rule, ...]) -> Column:
