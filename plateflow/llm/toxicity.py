@@ -35,7 +35,7 @@ class ToxicitySettings:
 
     per_label: int = 2500
     longest: int = 20000
-    contexts: int = 8
+    contexts: int = 6
     times: float = 8.0
     entries: int = 400
     level: int = 19
@@ -114,12 +114,24 @@ def train_toxicity(labelled: DataFrame, settings: ToxicitySettings = ToxicitySet
     gains = WordGains(toxic, ordinary, settings.level)
     held = {label: Counter(max(0, gains.largest(text)) for text in part[3::4]) for label, part in texts.items()}
     weight = {label: total[label] / max(1, sum(held[label].values())) for label in (0, 1)}
-    scores = []
-    for gain in range(max([0, *held[0], *held[1]]) + 1):
-        yes, no = held[1][gain] * weight[1], held[0][gain] * weight[0]
-        prior = total[1] / (total[0] + total[1])
-        scores.append((yes + prior) / (yes + no + 1))
-    return gains, [float(s) for s in np.maximum.accumulate(scores)]
+    counts = [(held[1][gain] * weight[1], held[0][gain] * weight[0])
+              for gain in range(max([0, *held[0], *held[1]]) + 1)]
+    return gains, rising_shares(counts, prior=total[1] / (total[0] + total[1]))
+
+
+def rising_shares(counts: list[tuple[float, float]], prior: float) -> list[float]:
+    """The share of the first count at each place, pooling neighbours until it never falls.
+
+    One more observation at each place, split by the prior share, steadies places with few.
+    """
+    pools: list[tuple[float, float, int]] = []
+    for yes, no in counts:
+        pool = (yes + prior, yes + no + 1.0, 1)
+        while pools and pools[-1][0] / pools[-1][1] >= pool[0] / pool[1]:
+            last = pools.pop()
+            pool = (last[0] + pool[0], last[1] + pool[1], last[2] + pool[2])
+        pools.append(pool)
+    return [yes / both for yes, both, places in pools for _ in range(places)]
 
 
 def score_toxicity(docs: DataFrame, gains: WordGains, scores: list[float], id_col: str = "doc_id",
