@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,6 +35,22 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return everything[bounds[0]:bounds[-1]], (bounds - bounds[0]).astype(np.int64)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], text: int = 1,
+                  size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text, or of one longer text.
+
+    Numpy works on whole columns, with many bytes of scratch space per byte of
+    text, so the batches bound a task's memory.
+    """
+    for batch in batches:
+        _, bounds = text_bytes(batch.column(text))
+        at = 0
+        while at < len(batch):
+            end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + size, "right")) - 1)
+            yield batch.slice(at, end - at)
+            at = end
+
+
 class WordHasher:
     """64-bit hashes of the words (runs between ASCII white space) of a column of texts.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plateflow.llm.columns import with_id
-from plateflow.llm.hashing import WordHasher
+from plateflow.llm.hashing import WordHasher, small_batches
 
 # The tokenizer's split pattern, with possessive quantifiers for speed.
 SPLIT_PATTERN = (r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s")
@@ -56,7 +56,7 @@ def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
 def _add_curve_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
     directions = np.random.default_rng(3).standard_normal((4096, _DIMENSIONS)).astype(np.float32)
-    for batch in batches:
+    for batch in small_batches(batches):
         words, at = hasher(batch.column(1))
         sums = np.zeros((len(words) + 1, _DIMENSIONS))
         np.cumsum(directions[(words & np.uint64(4095)).astype(np.int64)], axis=0, out=sums[1:])
@@ -144,7 +144,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", tex
             return out
 
         id_type = None
-        for batch in batches:
+        for batch in small_batches(batches):
             id_type = batch.column(0).type
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 found = encoding.encode_to_numpy(text or "", allowed_special="all")
