@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plateflow.llm.columns import with_id
-from plateflow.llm.hashing import WordHasher, mix
+from plateflow.llm.hashing import WordHasher, mix, small_batches
 
 
 class NgramSlots:
@@ -52,7 +52,7 @@ def count_ngrams(docs: DataFrame, words: int, pairs: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots = NgramSlots(words, pairs)
         counts = np.zeros((2, words + pairs), np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             single, double, at = slots(batch.column(1))
             wanted = np.repeat(np.array(batch.column(0).to_pylist(), bool), np.diff(at))
             for row, chosen in ((0, wanted), (1, slice(None))):
@@ -89,7 +89,7 @@ def cross_entropy_difference(docs: DataFrame, wanted: DataFrame, id_col: str = "
         slots = NgramSlots(words, pairs)
         counts = model.value
         totals = counts[:, :words].sum(axis=1, dtype=np.float64)
-        for batch in batches:
+        for batch in small_batches(batches):
             single, double, at = slots(batch.column(1))
             length = np.diff(at)
             previous = np.zeros_like(single)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plateflow.llm.columns import with_id
-from plateflow.llm.hashing import text_bytes
+from plateflow.llm.hashing import small_batches, text_bytes
 from plateflow.llm.sampling import sample_per_label
 
 _LETTER = re.compile(r"[^\W\d_]")
@@ -152,30 +152,21 @@ def identify_languages(docs: DataFrame, network: ByteNetwork, id_col: str = "doc
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = network.settings.window
-        for batch in batches:
-            data, bounds = text_bytes(batch.column(1))
+        for batch in small_batches(batches, size=1 << 21):
+            windows, first = windows_of(*text_bytes(batch.column(1)), network.settings.window)
+            known = len(network.languages) > 0 and len(windows) > 0
+            logs = np.log(network.probabilities(windows) + 1e-9) if known else None
             languages, scores = [], []
-            texts = batch.column(1)
-            at = 0
-            while at < len(texts):
-                # A few megabytes of text at a time.
-                end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + (1 << 21), "right")) - 1)
-                windows, first = windows_of(data, bounds[at:end + 1], size)
-                known = len(network.languages) > 0 and len(windows) > 0
-                logs = np.log(network.probabilities(windows) + 1e-9) if known else None
-                for i in range(end - at):
-                    text = texts[at + i].as_py()
-                    if logs is None or not text or not _LETTER.search(text):
-                        languages.append(UNDETERMINED)
-                        scores.append(0.0)
-                        continue
-                    mean = logs[first[i]:first[i + 1]].mean(axis=0)
-                    shares = np.exp(mean - mean.max())
-                    best = int(mean.argmax())
-                    languages.append(network.languages[best])
-                    scores.append(float(shares[best] / shares.sum()))
-                at = end
+            for i, text in enumerate(batch.column(1).to_pylist()):
+                if logs is None or not text or not _LETTER.search(text):
+                    languages.append(UNDETERMINED)
+                    scores.append(0.0)
+                    continue
+                mean = logs[first[i]:first[i + 1]].mean(axis=0)
+                shares = np.exp(mean - mean.max())
+                best = int(mean.argmax())
+                languages.append(network.languages[best])
+                scores.append(float(shares[best] / shares.sum()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
                 ["id", "lang_pred", "score"])

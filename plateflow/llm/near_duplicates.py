@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from plateflow.llm.columns import deal_evenly, with_id
 from plateflow.llm.components import connected_components
-from plateflow.llm.hashing import WordHasher, mix, shingle_hashes
+from plateflow.llm.hashing import WordHasher, mix, shingle_hashes, small_batches
 
 
 @dataclass(frozen=True)
@@ -81,7 +81,7 @@ def _shingled(docs: DataFrame, settings: Settings, sketch: bool) -> DataFrame:
         rng = np.random.default_rng(7)
         factors = rng.integers(1, 1 << 63, bands * rows, dtype=np.uint64) | np.uint64(1)
         shifts = rng.integers(0, 1 << 63, bands * rows, dtype=np.uint64)
-        for batch in batches:
+        for batch in small_batches(batches):
             words, at = hasher(batch.column(1))
             ids = batch.column(0)
             fingerprints, sizes, second, third = [], [], [], []
