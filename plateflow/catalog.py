@@ -26,6 +26,7 @@ JOBS = {
     "stream_courier_live_counts": stream_jobs.stream_courier_live_counts,
     "stream_daily_customer_points": stream_jobs.stream_daily_customer_points,
     "stream_order_sessions": stream_jobs.stream_order_sessions,
+    "append_feed_batches": maintenance_jobs.append_feed_batches,
     "load_loyalty_tables": maintenance_jobs.load_loyalty_tables,
     "load_delivery_tables": maintenance_jobs.load_delivery_tables,
     "monthly_sales_report": maintenance_jobs.monthly_sales_report,

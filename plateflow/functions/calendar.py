@@ -11,8 +11,12 @@ def _col(c) -> Column:
 
 
 def whole_minutes(start, end) -> Column:
-    """Minutes from ``start`` to ``end``, truncated toward zero."""
-    return F.timestamp_diff("MINUTE", _col(start), _col(end))
+    """Minutes from ``start`` to ``end``, truncated toward zero.
+
+    The difference of wall-clock timestamps is an interval, which does not
+    depend on the session's time zone or its daylight saving changes.
+    """
+    return F.call_function("div", _col(end) - _col(start), F.expr("INTERVAL '1' MINUTE"))
 
 
 def sunday_week_of_year(d) -> Column:

@@ -6,8 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark import StorageLevel
-
 from plateflow.operators.delivery import (TRIP_COLUMNS, after_dedup, clean_lines,
                                           clean_trip_columns, clean_trips, delivered,
                                           grouped_trips, parse_failures)
@@ -26,19 +24,10 @@ def _cleaned(s: Sources) -> tuple[DataFrame, DataFrame]:
 
 # Preparation and validation ---------------------------------------------------------------
 
-def _order_buckets(spark: SparkSession) -> tuple[str, int]:
-    """Bucketing shared by the cleaned tables: order_id, one bucket per shuffle partition."""
-    return "order_id", int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def clean_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild table ``delivery.lines`` from the raw order feed and return it.
-
-    The table is bucketed by order_id like ``delivery.trips``, so metrics
-    joining the two published tables read co-located buckets.
-    """
+    """Rebuild table ``delivery.lines`` from the raw order feed and return it."""
     lines = quality.cleaned_order_lines(Sources(spark, source_dir).order_lines())
-    return publish(spark, lines, NAMESPACE, "lines", bucket_by=_order_buckets(spark))
+    return publish(spark, lines, NAMESPACE, "lines")
 
 
 def clean_courier_trips(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -46,22 +35,16 @@ def clean_courier_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     with unparseable values in ``delivery.trips_quarantine``; return the trips table.
 
     Each distinct raw trip is parsed once into a log row holding the cleaned
-    values, the raw text and the failed fields; the log is kept (memory, then
-    disk) while both tables are written from it.
+    values, the raw text and the failed fields.  The log is published as
+    ``delivery.trips_log`` and both tables are written from it.
     """
     raw = Sources(spark, source_dir).courier_trips()
-    log = (grouped_trips(raw)
-           .select(*clean_trip_columns(after_dedup()),
-                   F.struct(*[F.col(c) for c in TRIP_COLUMNS]).alias("raw"),
-                   F.when(after_dedup(), parse_failures()).alias("failed"))
-           .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        publish(spark, log.where(F.size("failed") > 0).select("raw.*", "failed"), NAMESPACE,
-                "trips_quarantine")
-        return publish(spark, log.select(*TRIP_COLUMNS), NAMESPACE, "trips",
-                       bucket_by=_order_buckets(spark))
-    finally:
-        log.unpersist()
+    parsed = grouped_trips(raw).select(
+        *clean_trip_columns(after_dedup()), F.struct(*[F.col(c) for c in TRIP_COLUMNS]).alias("raw"),
+        F.when(after_dedup(), parse_failures()).alias("failed"))
+    log = publish(spark, parsed, NAMESPACE, "trips_log")
+    publish(spark, log.where(F.size("failed") > 0).select("raw.*", "failed"), NAMESPACE, "trips_quarantine")
+    return publish(spark, log.select(*TRIP_COLUMNS), NAMESPACE, "trips")
 
 
 def delivered_lines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plateflow.operators.delivery import TRIP_COLUMNS, clean_trips
 from plateflow.operators.merge import merge_latest
 from plateflow.plans import loyalty as loyalty_plan
 from plateflow.session import source_tag, work_path
 from plateflow.sources import Sources
+from plateflow.sources.appending import append_batch, read_appended
 from plateflow.sources.catalog import publish, read_published
 from plateflow.sources.loading import load_tables
+from plateflow.sources.reader import source_path
 from plateflow.sources.schemas import DELIVERY, LOYALTY
 
 REPORT_COLUMNS = ["month_start", "purchases", "revenue", "customers", "member_purchases",
@@ -29,6 +34,32 @@ def load_delivery_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_tables(spark, source_dir, list(DELIVERY), "delivery_raw")
 
 
+def append_feed_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append purchases and order lines month by month to stored tables; count rows per batch.
+
+    A batch holds the rows of one calendar month; undated purchases are one
+    more.  Every batch that is already stored is skipped, so the job can be
+    stopped and run again.  The latest month is sent twice, as feeds do.
+    """
+    counts = []
+    for name, dated_by in (("purchases", "order_date"), ("order_lines", "order_time")):
+        rows = spark.read.parquet(source_path(source_dir, name))
+        month = F.trunc(F.col(dated_by).cast("date"), "month")
+        folder = work_path(spark, "feeds", source_tag(source_dir), name)
+        months = sorted((r[0] for r in rows.select(month).distinct().collect()),
+                        key=lambda m: (m is not None, m))
+        for sent in (*months, *months[-1:]):
+            append_batch(rows.where(month.eqNullSafe(F.lit(sent).cast("date"))), name, folder,
+                         str(sent or "undated"))
+        if months:
+            counts.append(read_appended(spark, name, folder).groupBy(month.alias("batch_month"))
+                          .agg(F.count(F.lit(1)).alias("rows_stored"))
+                          .select(F.lit(name).alias("table_name"), "batch_month", "rows_stored"))
+    if not counts:
+        return spark.createDataFrame([], "table_name string, batch_month date, rows_stored bigint")
+    return reduce(DataFrame.unionByName, counts)
+
+
 def write_monthly_sales_report(report: DataFrame, path: str) -> None:
     """Write a month-partitioned report; only the months present in ``report`` are replaced."""
     (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -9,7 +9,7 @@ from plateflow.functions.calendar import hour_start
 
 
 def _gap_exceeds(earlier, later, gap_seconds: int):
-    return F.timestamp_diff("MICROSECOND", earlier, later) > gap_seconds * 1_000_000
+    return later - earlier > F.expr(f"INTERVAL '{gap_seconds}' SECOND")
 
 
 def sessionize(events: DataFrame, key: str, time: str, gap_seconds: int = 1800,

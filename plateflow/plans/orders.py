@@ -484,12 +484,8 @@ def order_item_labels(order_lines: DataFrame, pizza_types: DataFrame,
     Names within a part are sorted; ids absent from ``toppings`` are left out
     and a part with no known topping is omitted.  The label is NULL when the
     pizza id is NULL or unknown.  Labels are built once per distinct
-    (pizza, exclusions, extras) combination and joined back to the lines; the
-    combination table is broadcast only when its size allows, so the very
-    common unmodified combination is never a hot shuffle key.
+    (pizza, exclusions, extras) combination and joined back to the lines.
     """
-    from plateflow.operators.joins import broadcast_if_small
-
     key = ["pizza_id", "exclusions", "extras"]
     lines = clean_lines(order_lines)
     combos = lines.select(*key).distinct()
@@ -502,7 +498,7 @@ def order_item_labels(order_lines: DataFrame, pizza_types: DataFrame,
         .otherwise(F.lit("")),
         F.when(F.col("_extras") != "", F.concat(F.lit(" - Extra "), F.col("_extras")))
         .otherwise(F.lit("")))
-    labels = broadcast_if_small(labels.select(*key, label.alias("label"))).alias("b")
+    labels = labels.select(*key, label.alias("label")).alias("b")
     return (lines.alias("l")
             .join(labels, [F.col(f"l.{c}").eqNullSafe(F.col(f"b.{c}")) for c in key], "left")
             .select("l.order_id", "l.customer_id", "l.pizza_id", "l.order_time", "b.label"))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from plateflow.functions.text import (bad_value, id_array, is_id_list, is_missing,
                                       parse_distance_km, parse_duration_min, parse_pickup)
 from plateflow.operators.delivery import LINE_COLUMNS, TRIP_COLUMNS, clean_lines
-from plateflow.operators.joins import broadcast_if_small
 from plateflow.plans import feeds_sql as q
 
 ORDER_LINE_RULES = ["null_customer", "null_pizza", "unknown_pizza", "bad_exclusions",
@@ -56,9 +55,7 @@ def order_line_violations(order_lines: DataFrame, pizza_types: DataFrame,
                           toppings: DataFrame) -> DataFrame:
     """Order lines breaking at least one rule, with ``rules``: the names of those rules.
 
-    Repeated rows each appear.  Lookups derived from the feed (conflicting
-    orders, list texts with unknown ids) are broadcast only behind a size
-    check; the catalogue tables are small by nature.
+    Repeated rows each appear.
     """
     per_order = order_lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("_rows"), F.count("customer_id").alias("_with_customer"),
@@ -69,15 +66,12 @@ def order_line_violations(order_lines: DataFrame, pizza_types: DataFrame,
                 | ((F.col("_with_customer") > 0) & (F.col("_with_customer") < F.col("_rows")))
                 | (F.col("_tmin") != F.col("_tmax"))
                 | ((F.col("_with_time") > 0) & (F.col("_with_time") < F.col("_rows"))))
-    conflicts = broadcast_if_small(per_order.where(conflict).select(
-        "order_id", F.lit(True).alias("_conflict")))
+    conflicts = per_order.where(conflict).select("order_id", F.lit(True).alias("_conflict"))
     known = pizza_types.select("pizza_id", F.lit(True).alias("_known")).distinct()
-    bad_exc = broadcast_if_small(_texts_with_unknown_ids(order_lines, toppings, "exclusions")
-                                 .withColumnRenamed("_text", "exclusions")
-                                 .withColumn("_unknown_exc", F.lit(True)))
-    bad_ext = broadcast_if_small(_texts_with_unknown_ids(order_lines, toppings, "extras")
-                                 .withColumnRenamed("_text", "extras")
-                                 .withColumn("_unknown_ext", F.lit(True)))
+    bad_exc = (_texts_with_unknown_ids(order_lines, toppings, "exclusions")
+               .withColumnRenamed("_text", "exclusions").withColumn("_unknown_exc", F.lit(True)))
+    bad_ext = (_texts_with_unknown_ids(order_lines, toppings, "extras")
+               .withColumnRenamed("_text", "extras").withColumn("_unknown_ext", F.lit(True)))
     rows = (order_lines.join(conflicts, "order_id", "left")
             .join(known, "pizza_id", "left")
             .join(bad_exc, "exclusions", "left")

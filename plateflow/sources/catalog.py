@@ -38,6 +38,12 @@ def ensure_namespace(spark: SparkSession, namespace: str) -> str:
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the storage its path names."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location))
+
+
 def _fs_listing(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
     """(name, has _SUCCESS) for each sub-folder of ``folder``; empty if it does not exist."""
     jvm = spark.sparkContext._jvm
@@ -62,24 +68,14 @@ def latest_version(spark: SparkSession, namespace: str, name: str) -> str | None
 
 
 def publish(spark: SparkSession, df: DataFrame, namespace: str, name: str,
-            partition_by: list[str] | None = None,
-            bucket_by: tuple[str, int] | None = None) -> DataFrame:
+            partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as the new version of ``namespace.name`` and return the published table.
 
-    ``bucket_by=(column, n)`` stores the table in ``n`` buckets of ``column``,
-    one file per bucket: later joins and aggregations on that column between
-    tables with the same bucketing read co-located data and need no shuffle.
+    The catalog keeps pointing at the previous version until the new one is complete.
     """
     folder = posixpath.join(ensure_namespace(spark, namespace), _checked(name))
     version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     path = posixpath.join(folder, version)
-    if bucket_by:
-        column, buckets = bucket_by
-        table = f"{namespace}.{name}"
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        (df.repartition(buckets, column).write.mode("errorifexists").format("parquet")
-         .bucketBy(buckets, column).sortBy(column).option("path", path).saveAsTable(table))
-        return spark.table(table)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

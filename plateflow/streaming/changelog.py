@@ -16,6 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plateflow.sources.catalog import path_exists
+
 
 def _committed(spark: SparkSession, batch_dir: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -25,7 +27,7 @@ def _committed(spark: SparkSession, batch_dir: str) -> bool:
     return found is not None and len(found) > 0
 
 
-def write_batch_once(batch: DataFrame, folder: str, batch_id: int) -> None:
+def write_batch_once(batch: DataFrame, folder: str, batch_id: int | str) -> None:
     """Append one micro-batch's rows to the changelog at ``folder`` unless already committed."""
     batch_dir = posixpath.join(folder, f"batch_id={batch_id}")
     if _committed(batch.sparkSession, batch_dir):
@@ -40,10 +42,9 @@ def latest(spark: SparkSession, folder: str, keys: list[str], values: list[str],
 
     ``schema`` is the DDL of the result, used when nothing was logged yet.
     """
-    try:
-        log = spark.read.parquet(folder)
-    except Exception:
+    if not path_exists(spark, folder):
         return spark.createDataFrame([], schema)
+    log = spark.read.parquet(folder)
     newest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

@@ -23,7 +23,7 @@ from plateflow.operators.sessions import sessionize
 from plateflow.session import source_tag, work_path
 from plateflow.plans import feeds_sql as q
 from plateflow.sources import Sources, stream_source
-from plateflow.sources.catalog import register
+from plateflow.sources.catalog import path_exists, register
 from plateflow.streaming.changelog import latest, write_batch_once
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -60,10 +60,10 @@ def _register_sink(spark: SparkSession, name: str, path: str) -> None:
 
 
 def _read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
+    """The sink's rows; none before the first write.  Any failure to read is raised."""
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def _update_changelog(agg: DataFrame, base: str, trigger, wait) -> str:

@@ -48,17 +48,3 @@ def test_times_stay_wall_clock(spark, sf001, name):
     fields = JOBS[name](spark, sf001).schema.fields
     assert not [f.name for f in fields if isinstance(f.dataType, TimestampType)]
 
-
-def test_published_clean_tables_join_without_shuffle(spark, sf001):
-    from plateflow.operators.delivery import delivered
-
-    lines = JOBS["clean_order_lines"](spark, sf001)
-    trips = JOBS["clean_courier_trips"](spark, sf001)
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        text = delivered(lines, trips)._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    assert "SortMergeJoin" in text
-    assert "Exchange" not in text
