@@ -93,8 +93,8 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """A toxicity score for every document, learnt from three quarters of the labelled ones."""
     docs = _read(spark, source_dir, "documents")
     labels = _read(spark, source_dir, "labels").where(~held_out(F.col("doc_id")))
-    labelled = docs.join(labels.select("doc_id", "toxic"), "doc_id")
-    gains, scores = toxicity.train_toxicity(labelled.select(F.col("doc_id").alias("id"), "text", "toxic"))
+    gains, scores = toxicity.train_toxicity(docs.select(F.col("doc_id").alias("id"), "text"),
+                                            labels.select(F.col("doc_id").alias("id"), "toxic"))
     found = toxicity.score_toxicity(docs, gains, scores)
     return found.select(F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), "score",
                         (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -90,17 +90,22 @@ def _wording(texts: list[str]) -> Counter:
     return Counter(word for _, word, _ in contexts)
 
 
-def train_toxicity(labelled: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> tuple[WordGains, list[float]]:
-    """Dictionaries and calibrated scores from ``labelled`` (id, text, toxic).
+def train_toxicity(docs: DataFrame, labels: DataFrame,
+                   settings: ToxicitySettings = ToxicitySettings()) -> tuple[WordGains, list[float]]:
+    """Dictionaries and calibrated scores from ``docs`` (id, text) and ``labels`` (id, toxic).
+
+    The sampled labels, about two times ``per_label`` rows, are sent to the
+    documents, so no text is shuffled.
 
     The scores are the share of toxic documents for each largest gain from 0
     up, smoothed and never falling.  Without labels of both kinds every score is 0.
     """
-    usable = labelled.where(F.col("toxic").isin(0, 1) & (F.length("text") <= settings.longest))
+    usable = labels.where(F.col("toxic").isin(0, 1) & F.col("id").isNotNull()).select("id", "toxic")
     total = {row["toxic"]: row["count"] for row in usable.groupBy("toxic").count().collect()}
-    found = (sample_per_label(usable, "toxic", "id", settings.per_label)
+    sample = sample_per_label(usable, "toxic", "id", settings.per_label)
+    found = (docs.where(F.length("text") <= settings.longest).join(F.broadcast(sample), "id")
              .select("id", "toxic", "text").toArrow().to_pylist())
-    found.sort(key=lambda row: (row["id"] is None, row["id"] or 0, row["text"]))
+    found.sort(key=lambda row: (row["id"], row["text"]))
     texts = {label: [row["text"] for row in found if row["toxic"] == label] for label in (0, 1)}
     if not texts[0] or not texts[1]:
         return WordGains([], [], settings.level), [0.0]

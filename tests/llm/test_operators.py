@@ -220,8 +220,8 @@ def test_languages_and_toxicity_on_held_out_documents(spark, sf001, docs):
     assert [i for i in found if found[i] == "und"] == [0, 1, 2, 11]
     labelled = table.join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id").select(
         F.col("doc_id").alias("id"), "text", "toxic")
-    gains, scores = toxicity.train_toxicity(labelled.where(
-        F.crc32(F.col("id").cast("string").cast("binary")) % 4 != 2))
+    known = labelled.where(F.crc32(F.col("id").cast("string").cast("binary")) % 4 != 2)
+    gains, scores = toxicity.train_toxicity(known.select("id", "text"), known.select("id", "toxic"))
     scored = toxicity.score_toxicity(labelled, gains, scores, id_col="id").withColumnRenamed("id", "doc_id").join(
         labelled, F.col("doc_id") == F.col("id"))
     mean = {r.toxic: r.mean for r in scored.groupBy("toxic").agg(F.avg("score").alias("mean")).collect()}
@@ -229,7 +229,7 @@ def test_languages_and_toxicity_on_held_out_documents(spark, sf001, docs):
     assert all(0 <= s <= 1 for s in by_id(toxicity.score_toxicity(docs, gains, scores), "id", "score").values())
     nothing = languages.train_network(labelled.limit(0).select("id", "text", F.lit("en").alias("lang")))
     assert set(by_id(languages.identify_languages(docs, nothing), "id", "lang_pred").values()) == {"und"}
-    assert toxicity.train_toxicity(labelled.limit(0))[1] == [0.0]
+    assert toxicity.train_toxicity(labelled.limit(0), labelled.limit(0))[1] == [0.0]
 
 
 def test_main_text_of_pages(spark):
