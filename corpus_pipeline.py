@@ -30,11 +30,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document of every group of near duplicates, the one with the smallest id."""
+    """Keep one document of every group of near duplicates, the one with the smallest id.
+
+    Documents without an id cannot stand for a group; each of their texts is kept once.
+    """
     groups = near_duplicates.near_duplicate_groups(docs)
-    kept = groups.where(F.col("id").eqNullSafe(F.col("component_id"))).select("id").distinct()
-    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
-            .dropDuplicates(["doc_id"]))
+    kept = groups.where(F.col("id") == F.col("component_id")).select(F.col("id").alias("doc_id"))
+    # The join and the removal of repeated rows share one shuffle by id.
+    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return named.union(docs.where(F.col("doc_id").isNull()).dropDuplicates(["text"]))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
