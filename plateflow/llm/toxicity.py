@@ -103,7 +103,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame,
     usable = labels.where(F.col("toxic").isin(0, 1) & F.col("id").isNotNull()).select("id", "toxic")
     total = {row["toxic"]: row["count"] for row in usable.groupBy("toxic").count().collect()}
     sample = sample_per_label(usable, "toxic", "id", settings.per_label)
-    found = (docs.where(F.length("text") <= settings.longest).join(F.broadcast(sample), "id")
+    found = (docs.select("id", "text").where(F.length("text") <= settings.longest).join(F.broadcast(sample), "id")
              .select("id", "toxic", "text").toArrow().to_pylist())
     found.sort(key=lambda row: (row["id"], row["text"]))
     texts = {label: [row["text"] for row in found if row["toxic"] == label] for label in (0, 1)}
