@@ -176,7 +176,9 @@ def build_index(rows: DataFrame, neighbours: int, id_col: str, vector_col: str,
             node=np.arange(len(shard)), start=start, links=list(links))
 
     kinds = dict(usable.dtypes)
-    return dealt.groupBy("dimension", "shard").applyInPandas(
+    # A shard is little data but much work: with a fixed number of partitions, small ones are not merged.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dealt.repartition(partitions, "dimension", "shard").groupBy("dimension", "shard").applyInPandas(
         graph, f"shard long, dimension int, ids array<{kinds['id']}>, vector {kinds['vector']}, "
                "node long, start long, links array<long>")
 
