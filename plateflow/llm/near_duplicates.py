@@ -3,15 +3,18 @@
 1. Documents with equal shingle sets collapse to one fingerprint, so a group
    of exact copies of any size costs one row from here on.
 2. MinHash bands put similar fingerprints into common buckets.  Members of a
-   small bucket are paired with each other; members of a large one only with
+   small bucket are paired with each other; members of a large one first with
    its most central member, the one that shares buckets with the most others.
-   Near copies differ from each other by their own edits, so a copy linked to
-   another one is also linked to the member with the fewest edits.
+   Near copies differ from each other by their own edits, so nearly all of
+   them are linked to the member with the fewest edits.
 3. Signatures of a pair are compared batch by batch.  A pair is dropped as
    soon as the posterior probability that it reaches the similarity threshold
    falls below the chosen miss probability.
 4. Survivors are confirmed on their full shingle sets, and linked
    fingerprints form groups.
+5. Members of a large bucket that are still outside its main group are
+   compared with all others in the bucket, block by block, and what they are
+   linked to joins the groups.  So no bucket is too large to be searched whole.
 """
 
 from __future__ import annotations
@@ -37,7 +40,8 @@ class Settings:
     ``bands`` x ``rows``: MinHash values; a pair at the threshold of 85 percent
     shares none of 24 bands of 5 with probability below one in a million.
     ``miss``: probability at which a pair may be dropped before confirmation.
-    ``pair_up_to``: largest bucket whose members are all paired.
+    ``pair_up_to``: largest bucket whose members are all paired at once.
+    ``block``: members of a larger bucket that one task compares with as many others.
     """
 
     width: int = 5
@@ -46,6 +50,7 @@ class Settings:
     rows: int = 5
     miss: float = 1e-4
     pair_up_to: int = 32
+    block: int = 1024
 
 
 def least_matches(settings: Settings) -> dict[int, int]:
@@ -120,11 +125,15 @@ def _shingled(docs: DataFrame, settings: Settings, sketch: bool) -> DataFrame:
     return docs.mapInArrow(run, with_id(docs, f"fingerprint binary, n_shingles long, {added}"))
 
 
-def _candidates(prints: DataFrame, settings: Settings) -> DataFrame:
-    """Pairs of fingerprints (a < b) that share a bucket, each pair once."""
+def _bucket_members(prints: DataFrame) -> DataFrame:
+    """(bucket, fingerprint, size) for every bucket that fingerprints share."""
     members = prints.select("fingerprint", F.explode("bands").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = members.join(deal_evenly(sizes), "bucket").checkpoint()
+    return members.join(deal_evenly(sizes), "bucket")
+
+
+def _candidates(members: DataFrame, settings: Settings) -> DataFrame:
+    """Pairs of fingerprints (a < b) that share a bucket, each pair once."""
     small = members.where(F.col("size") <= settings.pair_up_to).select("bucket", "fingerprint")
     pairs = (small.withColumnRenamed("fingerprint", "a")
              .join(small.withColumnRenamed("fingerprint", "b"), "bucket").where("a < b").select("a", "b"))
@@ -138,23 +147,30 @@ def _candidates(prints: DataFrame, settings: Settings) -> DataFrame:
     return pairs.union(stars).distinct()
 
 
+def _sketches(column: pa.Array | pa.ChunkedArray, settings: Settings) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, settings.bands * settings.rows)
+
+
+def _survivors(one: np.ndarray, two: np.ndarray, needed: dict[int, int]) -> np.ndarray:
+    """Rows whose two sketches stay plausible through every batch of compared values."""
+    alive = np.arange(len(two))
+    matches = np.zeros(len(two), np.int64)
+    done = 0
+    for compared, least in needed.items():
+        part = slice(done, compared)
+        matches[alive] += (one[alive, part] == two[alive, part]).sum(axis=1)
+        alive = alive[matches[alive] >= least]
+        done = compared
+    return alive
+
+
 def _plausible(pairs: DataFrame, prints: DataFrame, settings: Settings) -> DataFrame:
     """Pairs whose signatures leave a chance of reaching the threshold."""
     needed = least_matches(settings)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = settings.bands * settings.rows
         for batch in batches:
-            one, two = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, size)
-                        for k in (2, 3))
-            alive = np.arange(len(one))
-            matches = np.zeros(len(one), np.int64)
-            done = 0
-            for compared, least in needed.items():
-                part = slice(done, compared)
-                matches[alive] += (one[alive, part] == two[alive, part]).sum(axis=1)
-                alive = alive[matches[alive] >= least]
-                done = compared
+            alive = _survivors(_sketches(batch.column(2), settings), _sketches(batch.column(3), settings), needed)
             yield batch.select([0, 1]).take(pa.array(alive))
 
     sketches = prints.select("fingerprint", "sketch")
@@ -163,6 +179,51 @@ def _plausible(pairs: DataFrame, prints: DataFrame, settings: Settings) -> DataF
     return both.mapInArrow(run, "a binary, b binary")
 
 
+def _still_apart(members: DataFrame, roots: DataFrame, prints: DataFrame, settings: Settings) -> DataFrame:
+    """Plausible pairs (a < b) of large buckets that no chain of links connects yet.
+
+    Most members of a large bucket belong to one group.  The others meet all
+    members in blocks of bounded size; pairs within a group or without a
+    chance of reaching the threshold are never written out.
+    """
+    needed = least_matches(settings)
+    rooted = (members.where(F.col("size") > settings.pair_up_to)
+              .join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+              .withColumn("root", F.xxhash64(F.coalesce("root", "fingerprint"))))
+    groups = rooted.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("count"))
+    mixed = (groups.groupBy("bucket").agg(F.max(F.struct("count", "root")).alias("main"), F.sum("count").alias("all"))
+             .where("main.count < all")
+             .select("bucket", F.col("main.root").alias("main"),
+                     F.ceil((F.col("all") - F.col("main.count")) / settings.block).alias("few"),
+                     F.ceil(F.col("all") / settings.block).alias("many")))
+    met = (rooted.join(deal_evenly(mixed), "bucket").join(prints.select("fingerprint", "sketch"), "fingerprint")
+           .select("bucket", "fingerprint", "root", "sketch", "main", "few", "many",
+                   F.xxhash64("fingerprint").alias("place")))
+
+    def blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
+        dealt = rows.withColumn(own, F.pmod("place", own)).withColumn(
+            other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
+        columns = ["bucket", "few", "many", "fingerprint", "root", "sketch"]
+        # New names keep the two sides apart, which come from the same rows.
+        return dealt.select(columns).toDF(*columns).groupBy("bucket", "few", "many")
+
+    def compare(apart: pa.Table, everyone: pa.Table) -> pa.Table:
+        pairs = []
+        if len(apart) and len(everyone):
+            names, roots = everyone["fingerprint"].to_pylist(), everyone["root"].to_numpy()
+            sketches = _sketches(everyone["sketch"], settings)
+            for name, root, sketch in zip(apart["fingerprint"].to_pylist(), apart["root"].to_pylist(),
+                                          _sketches(apart["sketch"], settings)):
+                others = np.flatnonzero(roots != root)
+                alive = _survivors(np.broadcast_to(sketch, (len(others), len(sketch))), sketches[others], needed)
+                pairs += [(min(name, names[k]), max(name, names[k])) for k in others[alive]]
+        return pa.table({"a": pa.array([a for a, _ in pairs], pa.binary()),
+                         "b": pa.array([b for _, b in pairs], pa.binary())})
+
+    return (blocks(met.where("root <> main"), "few", "many").cogroup(blocks(met, "many", "few"))
+            .applyInArrow(compare, "a binary, b binary").distinct())
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, prints: DataFrame, settings: Settings) -> DataFrame:
     """Pairs whose full shingle sets reach the threshold."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("fingerprint")).distinct()
@@ -194,9 +255,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     prints = (shingled.groupBy("fingerprint")
               .agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"),
                    F.first("bands").alias("bands")).checkpoint())
-    pairs = _plausible(_candidates(prints, settings), prints, settings).checkpoint()
-    links = _confirmed(pairs, docs, prints, settings)
-    roots = connected_components(links)
+    members = _bucket_members(prints).checkpoint()
+    pairs = _plausible(_candidates(members, settings), prints, settings).checkpoint()
+    roots = connected_components(_confirmed(pairs, docs, prints, settings))
+    missing = _still_apart(members, roots, prints, settings).checkpoint()
+    if not missing.isEmpty():
+        more = _confirmed(missing, docs, prints, settings)
+        roots = connected_components(roots.toDF("a", "b").union(more))
     grouped = (prints.select("fingerprint", "id")
                .join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
                .select("fingerprint", "id", F.coalesce("root", "fingerprint").alias("root")))

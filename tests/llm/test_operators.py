@@ -98,6 +98,22 @@ def test_near_duplicates_match_brute_force(spark):
         assert found == brute_groups(texts, settings.width, settings.percent)
 
 
+def test_members_of_large_buckets_are_linked_to_others_than_the_central_one(spark):
+    rng = random.Random(4)
+    family = [prose(60, 150).split()]
+    for _ in range(90):  # copies of copies drift away from the first text
+        copy = list(rng.choice(family[-12:]))
+        for _ in range(rng.randint(1, 5)):
+            copy[rng.randrange(len(copy))] = f"edit{rng.random()}"
+        family.append(copy)
+    texts = {i: " ".join(words) for i, words in enumerate(family)}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    settings = near_duplicates.Settings(width=3, percent=85, pair_up_to=2, block=8)
+    found = by_id(near_duplicates.near_duplicate_groups(rows, settings=settings), "id", "component_id")
+    expected = brute_groups(texts, 3, 85)
+    assert found == expected and 1 < len(set(expected.values())) < len(texts)
+
+
 def test_components_of_a_chain_and_of_nothing(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91), (7, 7)], "a bigint, b bigint")
     assert by_id(connected_components(chain), "node", "root") == {**{i: 0 for i in range(41)}, 90: 90, 91: 90}
