@@ -13,8 +13,9 @@
 4. Survivors are confirmed on their full shingle sets, and linked
    fingerprints form groups.
 5. Members of a large bucket that are still outside its main group are
-   compared with all others in the bucket, block by block, and what they are
-   linked to joins the groups.  So no bucket is too large to be searched whole.
+   compared with that group and with each other, block by block.  A block only
+   reports links that join groups, so no bucket is too large to be searched
+   whole and no group is written out as pairs.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plateflow.llm.columns import deal_evenly, with_id
@@ -41,7 +42,8 @@ class Settings:
     shares none of 24 bands of 5 with probability below one in a million.
     ``miss``: probability at which a pair may be dropped before confirmation.
     ``pair_up_to``: largest bucket whose members are all paired at once.
-    ``block``: members of a larger bucket that one task compares with as many others.
+    ``block`` and ``block_shingles``: documents, and shingles in them, that one
+    task compares with as many others when a bucket is larger.
     """
 
     width: int = 5
@@ -51,6 +53,7 @@ class Settings:
     miss: float = 1e-4
     pair_up_to: int = 32
     block: int = 1024
+    block_shingles: int = 1 << 21
 
 
 def least_matches(settings: Settings) -> dict[int, int]:
@@ -179,63 +182,98 @@ def _plausible(pairs: DataFrame, prints: DataFrame, settings: Settings) -> DataF
     return both.mapInArrow(run, "a binary, b binary")
 
 
-def _still_apart(members: DataFrame, roots: DataFrame, prints: DataFrame, settings: Settings) -> DataFrame:
-    """Plausible pairs (a < b) of large buckets that no chain of links connects yet.
+def _full_sets(needed: DataFrame, docs: DataFrame, prints: DataFrame, settings: Settings) -> DataFrame:
+    """(fingerprint, shingles) of the needed fingerprints, from one document of each."""
+    ids = prints.join(needed, "fingerprint").select("id").distinct()
+    sets = (_shingled(docs.join(ids, "id", "left_semi"), settings, sketch=False)
+            .groupBy("fingerprint").agg(F.first("shingles").alias("shingles")))
+    return deal_evenly(sets)
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, prints: DataFrame, settings: Settings) -> DataFrame:
+    """Pairs whose full shingle sets reach the threshold."""
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("fingerprint")).distinct()
+    sets = _full_sets(needed, docs, prints, settings)
+    both = (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+            .select("a", "b", F.size("set_a").alias("n_a"), F.size("set_b").alias("n_b"),
+                    F.size(F.array_intersect("set_a", "set_b")).alias("common")))
+    return both.where(100 * F.col("common")
+                      >= settings.percent * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
+
 
-    Most members of a large bucket belong to one group.  The others meet all
-    members in blocks of bounded size; pairs within a group or without a
-    chance of reaching the threshold are never written out.
+def _meetings(members: DataFrame, roots: DataFrame, settings: Settings) -> DataFrame:
+    """(place, fingerprint, root, asks) for members of large buckets that hold several groups.
+
+    Those outside a bucket's main group ask: at the place of the main group,
+    where its members answer, and at that of the bucket, where they answer
+    each other.  A main group's members come once, however many buckets they share.
     """
-    needed = least_matches(settings)
     rooted = (members.where(F.col("size") > settings.pair_up_to)
               .join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
               .withColumn("root", F.xxhash64(F.coalesce("root", "fingerprint"))))
     groups = rooted.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("count"))
     mixed = (groups.groupBy("bucket").agg(F.max(F.struct("count", "root")).alias("main"), F.sum("count").alias("all"))
-             .where("main.count < all")
-             .select("bucket", F.col("main.root").alias("main"),
-                     F.ceil((F.col("all") - F.col("main.count")) / settings.block).alias("few"),
-                     F.ceil(F.col("all") / settings.block).alias("many")))
-    met = (rooted.join(deal_evenly(mixed), "bucket").join(prints.select("fingerprint", "sketch"), "fingerprint")
-           .select("bucket", "fingerprint", "root", "sketch", "main", "few", "many",
-                   F.xxhash64("fingerprint").alias("place")))
-
-    def blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
-        dealt = rows.withColumn(own, F.pmod("place", own)).withColumn(
-            other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
-        columns = ["bucket", "few", "many", "fingerprint", "root", "sketch"]
-        # New names keep the two sides apart, which come from the same rows.
-        return dealt.select(columns).toDF(*columns).groupBy("bucket", "few", "many")
+             .where("main.count < all").select("bucket", F.col("main.root").alias("main")))
 
-    def compare(apart: pa.Table, everyone: pa.Table) -> pa.Table:
-        pairs = []
-        if len(apart) and len(everyone):
-            names, roots = everyone["fingerprint"].to_pylist(), everyone["root"].to_numpy()
-            sketches = _sketches(everyone["sketch"], settings)
-            for name, root, sketch in zip(apart["fingerprint"].to_pylist(), apart["root"].to_pylist(),
-                                          _sketches(apart["sketch"], settings)):
-                others = np.flatnonzero(roots != root)
-                alive = _survivors(np.broadcast_to(sketch, (len(others), len(sketch))), sketches[others], needed)
-                pairs += [(min(name, names[k]), max(name, names[k])) for k in others[alive]]
-        return pa.table({"a": pa.array([a for a, _ in pairs], pa.binary()),
-                         "b": pa.array([b for _, b in pairs], pa.binary())})
+    def at(place: str, asks: bool) -> Column:
+        return F.struct(F.col(place).alias("place"), F.lit(asks).alias("asks"))
 
-    return (blocks(met.where("root <> main"), "few", "many").cogroup(blocks(met, "many", "few"))
-            .applyInArrow(compare, "a binary, b binary").distinct())
+    places = F.when(F.col("root") == F.col("main"), F.array(at("main", False))).otherwise(
+        F.array(at("main", True), at("bucket", True), at("bucket", False)))
+    return (rooted.join(deal_evenly(mixed), "bucket").select("fingerprint", "root", F.explode(places).alias("at"))
+            .select("at.place", "fingerprint", "root", "at.asks").distinct())
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, prints: DataFrame, settings: Settings) -> DataFrame:
-    """Pairs whose full shingle sets reach the threshold."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("fingerprint")).distinct()
-    ids = prints.join(needed, "fingerprint").select("id").distinct()
-    sets = (_shingled(docs.join(ids, "id", "left_semi"), settings, sketch=False)
-            .groupBy("fingerprint").agg(F.first("shingles").alias("shingles")))
-    sets = deal_evenly(sets)
-    both = (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-            .select("a", "b", F.size("set_a").alias("n_a"), F.size("set_b").alias("n_b"),
-                    F.size(F.array_intersect("set_a", "set_b")).alias("common")))
-    return both.where(100 * F.col("common")
-                      >= settings.percent * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
+def _joining_links(meetings: DataFrame, docs: DataFrame, prints: DataFrame, settings: Settings) -> DataFrame:
+    """Links (a, b) between groups that meet, enough of them to join all groups that are linked."""
+    needed = least_matches(settings)
+    sizes = meetings.join(prints.select("fingerprint", "n_shingles"), "fingerprint").groupBy("place")
+
+    def blocks_of(asks: bool) -> Column:
+        side = F.col("asks") == asks
+        return F.ceil(F.greatest(F.count_if(side) / settings.block,
+                                 F.sum(F.when(side, F.col("n_shingles"))) / settings.block_shingles))
+
+    blocks = sizes.agg(blocks_of(True).alias("askers"), blocks_of(False).alias("answerers"))
+    sets = (_full_sets(meetings.select("fingerprint").distinct(), docs, prints, settings)
+            .join(prints.select("fingerprint", "sketch"), "fingerprint"))
+    met = meetings.join(deal_evenly(blocks), "place").join(sets, "fingerprint")
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        rows = rows.withColumn(own, F.pmod(F.xxhash64("fingerprint"), own)).withColumn(
+            other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
+        columns = ["place", "askers", "answerers", "fingerprint", "root", "sketch", "shingles"]
+        # New names keep the two sides apart, which come from the same rows.
+        return rows.select(columns).toDF(*columns).groupBy("place", "askers", "answerers")
+
+    def unpack(side: pa.Table) -> tuple[list[bytes], np.ndarray, np.ndarray, list[np.ndarray]]:
+        return (side["fingerprint"].to_pylist(), side["root"].to_numpy().copy(), _sketches(side["sketch"], settings),
+                [row.values.to_numpy() for row in side["shingles"]])
+
+    def compare(asking: pa.Table, answering: pa.Table) -> pa.Table:
+        links = []
+        if len(asking) and len(answering):
+            names, roots, sketches, sets = unpack(asking)
+            other_names, other_roots, other_sketches, other_sets = unpack(answering)
+            for i, own in enumerate(sets):
+                others = np.flatnonzero(other_roots != roots[i])
+                alive = _survivors(np.broadcast_to(sketches[i], (len(others), sketches.shape[1])),
+                                   other_sketches[others], needed)
+                for k in others[alive]:
+                    root = other_roots[k]
+                    if root == roots[i]:
+                        continue
+                    common = len(np.intersect1d(own, other_sets[k], assume_unique=True))
+                    if 100 * common >= settings.percent * (len(own) + len(other_sets[k]) - common):
+                        links.append((names[i], other_names[k]))
+                        # From here on both groups are one.
+                        other_roots[other_roots == root] = roots[i]
+                        roots[roots == root] = roots[i]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.binary()),
+                         "b": pa.array([b for _, b in links], pa.binary())})
+
+    return (dealt(met.where("asks"), "askers", "answerers").cogroup(dealt(met.where("not asks"), "answerers", "askers"))
+            .applyInArrow(compare, "a binary, b binary"))
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -253,14 +291,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     shingled = _shingled(docs, settings, sketch=True).checkpoint()
     prints = (shingled.groupBy("fingerprint")
-              .agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"),
-                   F.first("bands").alias("bands")).checkpoint())
+              .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"),
+                   F.first("sketch").alias("sketch"), F.first("bands").alias("bands")).checkpoint())
     members = _bucket_members(prints).checkpoint()
     pairs = _plausible(_candidates(members, settings), prints, settings).checkpoint()
     roots = connected_components(_confirmed(pairs, docs, prints, settings))
-    missing = _still_apart(members, roots, prints, settings).checkpoint()
-    if not missing.isEmpty():
-        more = _confirmed(missing, docs, prints, settings)
+    meetings = _meetings(members, roots, settings).checkpoint()
+    if not meetings.isEmpty():
+        more = _joining_links(meetings, docs, prints, settings)
         roots = connected_components(roots.toDF("a", "b").union(more))
     grouped = (prints.select("fingerprint", "id")
                .join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
