@@ -38,7 +38,7 @@ class ToxicitySettings:
     contexts: int = 6
     times: float = 8.0
     entries: int = 400
-    level: int = 19
+    level: int = 15
 
 
 class WordGains:
