@@ -24,6 +24,21 @@ def priced_purchases(purchases: DataFrame, menu: DataFrame, dated: bool = False)
             .select("customer_id", "order_date", "product_id", "product_name", "price"))
 
 
+def counted_purchases(purchases: DataFrame, menu: DataFrame, dated: bool = False) -> DataFrame:
+    """Priced purchases with one row per customer, date and dish id, and its number of ``plates``.
+
+    Counting comes first, so a customer code that very many rows share, such
+    as the till's walk-in code, is down to one row per day and dish before any
+    join by customer.
+    """
+    if dated:
+        purchases = purchases.where(F.col("order_date").isNotNull())
+    counts = purchases.groupBy("customer_id", "order_date", "product_id").agg(
+        F.count(F.lit(1)).alias("plates"))
+    return (counts.join(menu.select("product_id", "product_name", "price"), "product_id")
+            .select("customer_id", "order_date", "product_id", "product_name", "price", "plates"))
+
+
 def member_join_dates(memberships: DataFrame) -> DataFrame:
     """One row per member: customer_id and the earliest non-NULL join_date.
 
@@ -71,24 +86,23 @@ def flag_membership(priced: DataFrame, join_dates: DataFrame) -> DataFrame:
                         .otherwise("N")))
 
 
-def rank_by_date(rows: DataFrame, counted: Column, shown: Column) -> DataFrame:
-    """Add ``rnk``: 1 + the number of the customer's ``counted`` rows with an earlier
-    order_date, on rows where ``shown`` holds; NULL elsewhere.
+def rank_by_date(priced: DataFrame, join_dates: DataFrame, among_members: bool) -> DataFrame:
+    """Dated priced purchases with the ``member`` flag and, on member rows, ``rnk``.
 
-    Equal to ``RANK() OVER (PARTITION BY customer ORDER BY order_date)`` over
-    the counted rows, but skew-proof: rows are first counted per customer and
-    day (a partial aggregate), the running total runs over at most one row per
-    customer-day, and the ranks join back on (customer_id, order_date).  A
-    customer holding a third of all rows is spread over all their days instead
-    of being sorted by one task.
+    ``rnk`` is 1 + the number of the customer's rows with an earlier
+    order_date; ``among_members`` counts only rows flagged Y.  That equals
+    ``RANK() OVER (PARTITION BY customer ORDER BY order_date)``, but members
+    are joined and totals run over one row per customer and day, and the
+    result joins back on both.  A customer holding a third of all rows is
+    spread over their days instead of being joined and sorted by one task.
     """
-    daily = (rows.where(counted).groupBy("customer_id", "order_date")
-             .agg(F.count(F.lit(1)).alias("_n")))
+    days = flag_membership(priced.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("_n")),
+                           join_dates)
     before = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(
         Window.unboundedPreceding, -1)
-    ranks = daily.select("customer_id", "order_date",
-                         (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).cast("int")
-                         .alias("_rank"))
-    return (rows.join(ranks, ["customer_id", "order_date"], "left")
-            .withColumn("rnk", F.when(shown, F.col("_rank")).cast("int"))
-            .drop("_rank"))
+    is_member = F.col("member") == "Y"
+    counted = F.when(is_member, F.col("_n")) if among_members else F.col("_n")
+    ranks = days.select("customer_id", "order_date", F.col("member").alias("_member"), F.when(
+        is_member, F.coalesce(F.sum(counted).over(before), F.lit(0)) + 1).cast("int").alias("rnk"))
+    return (priced.where(F.col("order_date").isNotNull()).join(ranks, ["customer_id", "order_date"], "left")
+            .withColumn("member", F.coalesce("_member", F.lit("N"))).drop("_member"))

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plateflow.functions.calendar import month_start
-from plateflow.operators.loyalty import (base_points, flag_membership, member_join_dates,
-                                         priced_purchases, promo_points as promo_score,
-                                         rank_by_date)
+from plateflow.operators.loyalty import (base_points, counted_purchases, flag_membership,
+                                         member_join_dates, priced_purchases,
+                                         promo_points as promo_score, rank_by_date)
 
 # Shared SQL fragments of the reference statements below.
 PRICED_SQL = ("SELECT p.customer_id, p.order_date, p.product_id, m.product_name, m.price "
@@ -109,10 +109,14 @@ SELECT product_name, customer_id FROM ranked WHERE rn = 1
 """
 
 
+# Most row numbers that one array holds before it is expanded into rows.
+_RUN = 10_000
+
+
 def _purchases_around_joining(purchases: DataFrame, menu: DataFrame, memberships: DataFrame,
                               after: bool, inclusive: bool) -> DataFrame:
-    priced = priced_purchases(purchases, menu, dated=True)
-    rows = priced.join(member_join_dates(memberships), "customer_id")
+    counts = counted_purchases(purchases, menu, dated=True)
+    rows = counts.join(member_join_dates(memberships), "customer_id")
     date, joined = F.col("order_date"), F.col("join_date")
     if after:
         rows = rows.where(date >= joined if inclusive else date > joined)
@@ -124,17 +128,20 @@ def _purchases_around_joining(purchases: DataFrame, menu: DataFrame, memberships
     # Output rows with the same dish name are identical apart from rn, so rn is
     # numbered from per-name counts: a running total over at most one row per
     # dish name gives each name's offset, and the count expands into
-    # consecutive numbers.  No member's rows are sorted in one task.
+    # consecutive numbers, in runs of bounded length.  No member's rows are
+    # sorted in one task.
     names = picked.groupBy("customer_id", "join_date", "order_date", "product_name").agg(
-        F.count(F.lit(1)).alias("_n"))
+        F.sum("plates").alias("_n"))
     earlier = Window.partitionBy("customer_id").orderBy("product_name").rowsBetween(
         Window.unboundedPreceding, -1)
     names = names.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    return names.select("customer_id", "join_date", "order_date", "product_name",
-                        F.lit(1).cast("int").alias("rnk"),
-                        F.explode(F.sequence((F.col("_offset") + 1).cast("int"),
-                                             (F.col("_offset") + F.col("_n")).cast("int")))
-                        .alias("rn"))
+    last = F.col("_offset") + F.col("_n")
+    runs = names.withColumn("_first", F.explode(F.sequence(F.col("_offset") + 1, last, F.lit(_RUN))))
+    return runs.select("customer_id", "join_date", "order_date", "product_name",
+                       F.lit(1).cast("int").alias("rnk"),
+                       F.explode(F.sequence(F.col("_first").cast("int"),
+                                            F.least(F.col("_first") + _RUN - 1, last).cast("int")))
+                       .alias("rn"))
 
 
 def first_purchase_after_joining(purchases: DataFrame, menu: DataFrame,
@@ -180,13 +187,13 @@ FROM rows r JOIN edge e ON r.customer_id = e.customer_id AND r.order_date = e.or
 def pre_membership_totals(purchases: DataFrame, menu: DataFrame,
                           memberships: DataFrame) -> DataFrame:
     """Spend, plate count and smallest dish name of each member before joining."""
-    rows = (priced_purchases(purchases, menu, dated=True)
+    rows = (counted_purchases(purchases, menu, dated=True)
             .join(member_join_dates(memberships), "customer_id")
             .where(F.col("order_date") < F.col("join_date")))
     return rows.groupBy("customer_id").agg(
         F.min("product_name").alias("product_name"),
-        F.sum("price").cast("bigint").alias("total_spent"),
-        F.count(F.lit(1)).alias("items_bought"))
+        F.sum(F.col("price") * F.col("plates")).cast("bigint").alias("total_spent"),
+        F.sum("plates").alias("items_bought"))
 
 
 PRE_MEMBERSHIP_TOTALS_SQL = f"""
@@ -251,10 +258,10 @@ def promo_points(purchases: DataFrame, menu: DataFrame, memberships: DataFrame,
     """
     start, end = _month_bounds(month)
     in_month = purchases.where((F.col("order_date") >= start) & (F.col("order_date") < end))
-    rows = priced_purchases(in_month, menu).join(member_join_dates(memberships), "customer_id")
+    rows = counted_purchases(in_month, menu).join(member_join_dates(memberships), "customer_id")
     score = promo_score(F.col("price"), F.col("product_name"), F.col("order_date"),
                         F.col("join_date"), bonus_product, rate, multiplier, promo_days)
-    return (rows.groupBy("customer_id").agg(F.sum(score).alias("points"))
+    return (rows.groupBy("customer_id").agg(F.sum(score * F.col("plates")).alias("points"))
             .orderBy("customer_id"))
 
 
@@ -267,18 +274,14 @@ GROUP BY p.customer_id ORDER BY p.customer_id
 """
 
 
-def _flagged(purchases: DataFrame, menu: DataFrame, memberships: DataFrame) -> DataFrame:
-    return flag_membership(priced_purchases(purchases, menu, dated=True),
-                           member_join_dates(memberships))
-
-
 def membership_flag(purchases: DataFrame, menu: DataFrame, memberships: DataFrame) -> DataFrame:
     """Every dated priced purchase flagged Y when the buyer had joined by its date.
 
     ``customer_id`` comes from the membership side, so it is NULL for buyers
     who never joined.
     """
-    rows = _flagged(purchases, menu, memberships)
+    rows = flag_membership(priced_purchases(purchases, menu, dated=True),
+                           member_join_dates(memberships))
     return rows.select(F.when(F.col("join_date").isNotNull(), F.col("customer_id"))
                        .alias("customer_id"), "order_date", "product_name", "price", "member")
 
@@ -298,9 +301,8 @@ SELECT member_id AS customer_id, order_date, product_name, price, member FROM ({
 def member_purchase_rank(purchases: DataFrame, menu: DataFrame,
                          memberships: DataFrame) -> DataFrame:
     """Member purchases ranked by date among the customer's member purchases (1, 2, 3, 3, 5)."""
-    rows = _flagged(purchases, menu, memberships)
-    is_member = F.col("member") == "Y"
-    return (rank_by_date(rows, counted=is_member, shown=is_member)
+    priced = priced_purchases(purchases, menu, dated=True)
+    return (rank_by_date(priced, member_join_dates(memberships), among_members=True)
             .select("customer_id", "order_date", "product_name", "price", "member", "rnk"))
 
 
@@ -315,8 +317,8 @@ FROM ({FLAGGED_SQL})
 def member_lifetime_rank(purchases: DataFrame, menu: DataFrame,
                          memberships: DataFrame) -> DataFrame:
     """All of a customer's purchases ranked by date, the rank shown on member rows only."""
-    rows = _flagged(purchases, menu, memberships)
-    return (rank_by_date(rows, counted=F.lit(True), shown=F.col("member") == "Y")
+    priced = priced_purchases(purchases, menu, dated=True)
+    return (rank_by_date(priced, member_join_dates(memberships), among_members=False)
             .select("customer_id", "order_date", "product_name", "price", "member", "rnk"))
 
 
@@ -370,10 +372,10 @@ SELECT s.*, j.join_date FROM s LEFT JOIN ({JOIN_DATES_SQL}) j ON s.customer_id =
 def member_before_after(purchases: DataFrame, menu: DataFrame,
                         memberships: DataFrame) -> DataFrame:
     """Each member's plates, spend and visit days before joining and from the join date on."""
-    rows = (priced_purchases(purchases, menu, dated=True)
+    rows = (counted_purchases(purchases, menu, dated=True)
             .join(member_join_dates(memberships), "customer_id"))
     daily = rows.groupBy("customer_id", "join_date", "order_date").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("price").alias("_spent"))
+        F.sum("plates").alias("_n"), F.sum(F.col("price") * F.col("plates")).alias("_spent"))
     before = F.col("order_date") < F.col("join_date")
     aggs = []
     for side, cond in (("before", before), ("after", ~before)):
@@ -407,12 +409,12 @@ def monthly_member_points(purchases: DataFrame, menu: DataFrame, memberships: Da
                           bonus_product: str = "sushi", rate: int = 10, multiplier: int = 2,
                           promo_days: int = 7) -> DataFrame:
     """Each member's promotion points for every month with a dated priced purchase."""
-    rows = (priced_purchases(purchases, menu, dated=True)
+    rows = (counted_purchases(purchases, menu, dated=True)
             .join(member_join_dates(memberships), "customer_id"))
     score = promo_score(F.col("price"), F.col("product_name"), F.col("order_date"),
                         F.col("join_date"), bonus_product, rate, multiplier, promo_days)
     return (rows.groupBy("customer_id", month_start("order_date").alias("month_start"))
-            .agg(F.sum(score).alias("points")))
+            .agg(F.sum(score * F.col("plates")).alias("points")))
 
 
 MONTHLY_MEMBER_POINTS_SQL = f"""
@@ -490,10 +492,10 @@ def points_balance_at_month_end(purchases: DataFrame, menu: DataFrame, membershi
     """Each member's cumulative promotion points from all purchases up to the month's end."""
     _, end = _month_bounds(month)
     upto = purchases.where(F.col("order_date") < end)
-    rows = priced_purchases(upto, menu).join(member_join_dates(memberships), "customer_id")
+    rows = counted_purchases(upto, menu).join(member_join_dates(memberships), "customer_id")
     score = promo_score(F.col("price"), F.col("product_name"), F.col("order_date"),
                         F.col("join_date"), bonus_product, rate, multiplier, promo_days)
-    return rows.groupBy("customer_id").agg(F.sum(score).alias("points"))
+    return rows.groupBy("customer_id").agg(F.sum(score * F.col("plates")).alias("points"))
 
 
 POINTS_BALANCE_AT_MONTH_END_SQL = f"""
@@ -562,10 +564,10 @@ def approx_best_sellers(purchases: DataFrame, menu: DataFrame, k: int = 10) -> D
 
 def monthly_sales(purchases: DataFrame, menu: DataFrame, memberships: DataFrame) -> DataFrame:
     """Per month: plates, revenue, distinct buyer codes, member plates and member share."""
-    rows = _flagged(purchases, menu, memberships)
+    rows = flag_membership(counted_purchases(purchases, menu, dated=True), member_join_dates(memberships))
     per_buyer = rows.groupBy(month_start("order_date").alias("month_start"), "customer_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("price").alias("_revenue"),
-        F.count_if(F.col("member") == "Y").alias("_member"))
+        F.sum("plates").alias("_n"), F.sum(F.col("price") * F.col("plates")).alias("_revenue"),
+        F.sum(F.when(F.col("member") == "Y", F.col("plates")).otherwise(0)).alias("_member"))
     out = per_buyer.groupBy("month_start").agg(
         F.sum("_n").cast("bigint").alias("purchases"),
         F.sum("_revenue").cast("bigint").alias("revenue"),

@@ -55,16 +55,34 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
 
 
 def test_rank_by_date_matches_rank_window_on_a_hot_customer(spark):
-    # Made-up rows: one customer holds most rows, with ties on dates.
-    rows = [("HOT", dt.date(2021, 1, 1 + i % 20), i % 3 == 0) for i in range(400)]
-    rows += [("COLD", dt.date(2021, 2, 1), True), ("COLD", dt.date(2021, 2, 1), True),
-             ("COLD", dt.date(2021, 2, 3), False), ("NONE", dt.date(2021, 3, 1), False)]
-    df = spark.createDataFrame(rows, "customer_id string, order_date date, flag boolean")
-    got = rank_by_date(df, counted=F.lit(True), shown=F.col("flag"))
-    window = Window.partitionBy("customer_id").orderBy("order_date")
-    expected = df.withColumn("rnk", F.when(F.col("flag"), F.rank().over(window)))
-    ok, why = same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
-    assert ok, why
+    # Made-up rows: one customer holds most rows, with ties on dates; one never joined.
+    rows = [("HOT", dt.date(2021, 1, 1 + i % 20)) for i in range(400)]
+    rows += [("COLD", dt.date(2021, 2, 1)), ("COLD", dt.date(2021, 2, 1)), ("COLD", dt.date(2021, 2, 3)),
+             ("NONE", dt.date(2021, 3, 1)), (None, dt.date(2021, 3, 1))]
+    priced = spark.createDataFrame(rows, "customer_id string, order_date date")
+    joined = spark.createDataFrame([("HOT", dt.date(2021, 1, 8)), ("COLD", dt.date(2021, 2, 1))],
+                                   "customer_id string, join_date date")
+    flagged = priced.join(joined, "customer_id", "left").select("customer_id", "order_date", F.when(
+        F.col("join_date") <= F.col("order_date"), "Y").otherwise("N").alias("member"))
+    for among_members, keys in ((True, ["customer_id", "member"]), (False, ["customer_id"])):
+        got = rank_by_date(priced, joined, among_members).select("customer_id", "order_date", "member", "rnk")
+        window = Window.partitionBy(*keys).orderBy("order_date")
+        expected = flagged.withColumn("rnk", F.when(F.col("member") == "Y", F.rank().over(window)))
+        ok, why = same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
+        assert ok, why
+
+
+def test_purchases_after_joining_are_numbered_without_gaps_however_many(spark):
+    # Made-up rows: one member buys two dishes very often on one day.
+    purchases = spark.range(25_003).select(F.lit("K1").alias("customer_id"),
+                                           F.lit(dt.date(2021, 1, 2)).alias("order_date"),
+                                           (F.col("id") % 2 + 1).alias("product_id"))
+    menu = spark.createDataFrame([(1, "curry", 15), (2, "ramen", 12)],
+                                 "product_id long, product_name string, price int")
+    members = spark.createDataFrame([("K1", dt.date(2021, 1, 1))], "customer_id string, join_date date")
+    rows = loyalty.first_purchase_after_joining(purchases, menu, members).orderBy("rn").collect()
+    assert [r["rn"] for r in rows] == list(range(1, 25_004))
+    assert [r["product_name"] for r in rows] == ["curry"] * 12_502 + ["ramen"] * 12_501
 
 
 def test_speed_trend_matches_numbered_regression(spark):
