@@ -194,6 +194,25 @@ def test_domain_scores_prefer_the_wanted_domain(spark, docs):
     assert domain_scores.cross_entropy_difference(docs, wanted.limit(0)).count() == docs.count()
 
 
+def test_domain_losses_use_exact_counts_of_words_and_pairs(spark):
+    texts = {i: prose(i, 40) for i in range(30)} | {30: " ".join(f"w{k}" for k in range(400000)), 31: None}
+    table = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    found = by_id(domain_scores.cross_entropy_difference(table, table.where("doc_id < 9").select("doc_id")),
+                  "id", "n_words", "target_loss", "background_loss")
+    words = {i: (text or "").split() for i, text in texts.items()}
+    different = len({word for own in words.values() for word in own})
+    for column, chosen in ((1, range(9)), (2, texts)):
+        single = Counter(word for i in chosen for word in words[i])
+        double = Counter(pair for i in chosen for pair in zip(words[i], words[i][1:]))
+        size = single.total() + different
+        for i, own in words.items():
+            loss = 0.0
+            for before, word in zip([None, *own], own):
+                alone = (single[word] + 1) / size
+                loss -= np.log(0.7 * double[before, word] / single[before] + 0.3 * alone if single[before] else alone)
+            assert found[i][0] == len(own) and found[i][column] == pytest.approx(loss / max(1, len(own))), i
+
+
 def test_packing_is_an_exact_round_trip(docs):
     from tokenizers import Tokenizer
 
