@@ -183,6 +183,17 @@ def test_personal_data_is_found_and_masked(spark, docs):
     assert unchanged.columns == docs.columns and by_id(unchanged, "doc_id", "text") == dict(enumerate(odd_texts()))
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Made-up sentences around published sample account numbers.
+    numbers = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"]
+    texts = [f"Pay {number}{after}" for number in numbers for after in
+             (" Konto", " Please pay", " BIC COBADEFF", " 250 EUR", ".", "")]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    spans = by_id(personal_data.find_personal_data(rows), "doc_id", "spans")
+    assert [[texts[i][s.start:s.end] for s in spans[i] if s.kind == "iban"] for i in range(len(texts))] == [
+        [number] for number in numbers for _ in range(6)]
+
+
 def test_domain_scores_prefer_the_wanted_domain(spark, docs):
     cooking = ("salt", "pan", "butter", "stir", "oven", "flour")
     rows = [(i, prose(i, 60, cooking) if i % 2 else prose(i, 60)) for i in range(60)] + [(60, None), (61, "")]
