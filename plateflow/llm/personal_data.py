@@ -110,19 +110,27 @@ def _spans(text: Column, kind: Kind) -> Column:
     """The confirmed spans of one kind, in order, with code-point offsets.
 
     The text is split at the matches; summing the lengths of matches and of
-    the gaps between them gives every offset in one pass.
+    the gaps between them gives every offset in one pass.  The context of a
+    span may reach over neighbouring matches, each at least two characters long.
     """
-    def locate(gaps: Column) -> Column:
-        found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    reach, some = F.lit(CONTEXT_CHARS), CONTEXT_CHARS // 2
+
+    def locate(gaps: Column, found: Column) -> Column:
         pieces = F.transform(found, lambda m, i: F.struct(
-            m.alias("match"), F.get(gaps, i).alias("before"), F.get(gaps, i + 1).alias("after")))
+            m.alias("match"), F.get(gaps, i).alias("before"), i.alias("i")))
+
+        def context(i: Column) -> Column:
+            before = F.transform(F.sequence(F.greatest(i - some, F.lit(0)), i), lambda k: F.concat(
+                F.coalesce(F.right(F.get(found, k - 1), reach), F.lit("")), F.right(F.get(gaps, k), reach)))
+            after = F.transform(F.sequence(i + 1, F.least(i + 1 + some, F.size(found))), lambda k: F.concat(
+                F.left(F.get(gaps, k), reach), F.coalesce(F.left(F.get(found, k), reach), F.lit(""))))
+            return F.lower(F.concat(F.right(F.array_join(before, ""), reach), F.lit(" "),
+                                    F.left(F.array_join(after, ""), reach)))
 
         def step(acc: Column, piece: Column) -> Column:
             start = acc["at"] + F.length(piece["before"])
             end = start + F.length(piece["match"])
-            nearby = F.lower(F.concat(F.right(piece["before"], F.lit(CONTEXT_CHARS)), F.lit(" "),
-                                      F.left(piece["after"], F.lit(CONTEXT_CHARS))))
-            score = F.lit(kind.score) + F.when(nearby.rlike(kind.context), 0.3).otherwise(0.0)
+            score = F.lit(kind.score) + F.when(context(piece["i"]).rlike(kind.context), 0.3).otherwise(0.0)
             span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"),
                             end.alias("end"), F.least(score, F.lit(1.0)).alias("score"))
             confirmed = F.lit(True) if kind.confirm is None else kind.confirm(piece["match"])
@@ -133,7 +141,8 @@ def _spans(text: Column, kind: Kind) -> Column:
         start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN_TYPE).alias("spans"))
         return F.aggregate(pieces, start, step, lambda acc: acc["spans"])
 
-    located = bind(F.split(text, kind.pattern, -1), locate)
+    located = bind(F.split(text, kind.pattern, -1), lambda gaps: bind(
+        F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), lambda found: locate(gaps, found)))
     return F.when(text.rlike(kind.hint), located).otherwise(F.array().cast(SPAN_TYPE))
 
 

@@ -194,6 +194,15 @@ def test_account_numbers_end_where_their_country_says(spark):
         [number] for number in numbers for _ in range(6)]
 
 
+def test_context_reaches_over_neighbouring_matches(spark):
+    # Made-up numbers.
+    texts = ["SSN: 123-45-6789, 987-65-4321, 456-78-9012", "123-45-6789, 987-65-4321 (SSN)",
+             "SSN: 123-45-6789" + " " * 40 + "987-65-4321", "123-45-6789, 987-65-4321"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    spans = by_id(personal_data.find_personal_data(rows), "doc_id", "spans")
+    assert [[s.start for s in spans[i] if s.kind == "ssn"] for i in range(4)] == [[5, 18, 31], [0, 13], [5], []]
+
+
 def test_domain_scores_prefer_the_wanted_domain(spark, docs):
     cooking = ("salt", "pan", "butter", "stir", "oven", "flour")
     rows = [(i, prose(i, 60, cooking) if i % 2 else prose(i, 60)) for i in range(60)] + [(60, None), (61, "")]
