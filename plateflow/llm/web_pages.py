@@ -57,6 +57,13 @@ EXAMPLES = np.array([
     (0, 1, 1.0, 1, 1.0, 2, 1.0, 0), (0, 3, 1.0, 30, 0.0, 2, 1.0, 0), (0, 14, 0.9, 3, 1.0, 5, 1.0, 0),
     (0, 25, 0.8, 20, 0.9, 18, 0.7, 0), (0, 4, 0.0, 2, 1.0, 3, 0.0, 0), (0, 6, 0.0, 5, 0.5, 0, 0.0, 0),
     (0, 2, 0.0, 3, 0.0, 1, 1.0, 0), (0, 5, 0.6, 50, 0.0, 40, 0.0, 0),
+    # Long text before a heading, a short line, a link or nothing.
+    (0, 45, 0.0, 50, 0.0, 0, 0.0, 1), (0, 80, 0.0, 3, 0.0, 4, 0.0, 1), (0, 30, 0.0, 60, 0.0, 2, 1.0, 1),
+    (0, 26, 0.1, 0, 0.0, 12, 0.0, 1), (0, 150, 0.0, 5, 0.0, 20, 0.0, 1), (0, 60, 0.0, 1, 1.0, 1, 1.0, 1),
+    # Furniture of every length.
+    *((-1, words, 0.0, before, 0.0, after, 0.0, 0)
+      for words in (1, 4, 8, 14, 18, 19, 20, 21, 22, 23, 24, 26, 35, 60, 90, 150)
+      for before, after in ((0, 0), (40, 40), (4, 60), (60, 4))),
 ])
 
 

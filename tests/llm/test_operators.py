@@ -297,3 +297,15 @@ def test_main_text_of_pages(spark):
                                  "page_id bigint, html string")
     assert by_id(web_pages.extract_main_text(rows), "id", "text") == {
         1: "Head & line\nFirst bold words.\nShort.", 2: "", 3: "", 4: "cut o"}
+
+
+def test_article_text_in_plain_elements_is_kept():
+    tree = web_pages.grow_tree(web_pages.EXAMPLES)
+    for last in (24, 25, 40, 90, 300):
+        long, end = prose(1, 60), prose(2, last)
+        page = f"<body><div><h2>Some head</h2><p>{long}</p><h2>Other head</h2><p>{long}</p><p>{end}</p></div>"
+        kept = web_pages.main_text(page, tree).split("\n")
+        assert [line for line in kept if len(line.split()) > 2] == [long, long, end], last
+    for words in range(1, 200):
+        page = f"<article><p>{prose(1, 50)}</p></article><footer><p>{prose(2, words)}</p></footer>"
+        assert web_pages.main_text(page, tree) == prose(1, 50), words
