@@ -38,10 +38,12 @@ _CONTAINERS = frozenset(
 _FURNITURE = frozenset("aside dialog fieldset footer form head header menu nav".split())
 _CONTENT = frozenset(("article", "main"))
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
+# Whole names, alone or with a place or number: "site-footer", but not "has-sidebar" or "header-fixed".
 _FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|header|"
+    r"(?<![^\s\"'])(?:(?:site|page|main|global|primary|secondary|left|right|top|bottom)[-_])?(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|header|"
     r"login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|"
-    r"share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])", re.IGNORECASE)
+    r"share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)"
+    r"(?:[-_](?:left|right|top|bottom|primary|secondary|area|box|list|section|\d+))?(?![^\s\"'])", re.IGNORECASE)
 
 # Example blocks: region (1 content, 0 unknown, -1 furniture), words and link density of the
 # block, of the one before and of the one after; and whether the block is main text.
@@ -86,15 +88,21 @@ def grow_tree(table: np.ndarray) -> tuple | int:
     return best[1], best[2], grow_tree(table[low]), grow_tree(table[~low])
 
 
-def _region(name: str, attributes: str) -> int:
-    if name in _CONTENT:
-        return 1
+def _region(name: str, attributes: str, around: int) -> int:
+    """The region inside an element: 1 content, 0 unknown, -1 furniture by its class, id or role, -2 by its element.
+
+    An article inside furniture that only a name tells is content, unless it has such a name itself.
+    """
     if name in _FURNITURE:
-        return -1
-    if name == "body":
-        return 0
+        return -2
+    if name in _CONTENT and around >= 0:
+        return 1
+    if name == "body" or around == -2:
+        return around
     named = " ".join(_NAMED.findall(attributes)) if attributes else ""
-    return -1 if named and _FURNITURE_NAME.search(named) else 0
+    if named and _FURNITURE_NAME.search(named):
+        return -1
+    return 1 if name in _CONTENT else around
 
 
 def text_blocks(page: str) -> list[tuple[int, str, int, int]]:
@@ -109,7 +117,7 @@ def text_blocks(page: str) -> list[tuple[int, str, int, int]]:
         text = _BLANKS.sub(" ", html.unescape("".join(parts))).strip(" ")
         if text:
             links = len(_BLANKS.sub(" ", html.unescape("".join(linked))).split())
-            blocks.append((region, text, text.count(" ") + 1, links))
+            blocks.append((max(region, -1), text, text.count(" ") + 1, links))
         parts.clear()
         linked.clear()
 
@@ -133,8 +141,7 @@ def text_blocks(page: str) -> list[tuple[int, str, int, int]]:
             if name not in _CONTAINERS:
                 continue
             if not tag["close"]:
-                own = _region(name, tag["attributes"])
-                region = region if own == 0 or (own == 1 and region == -1) else own
+                region = _region(name, tag["attributes"], region)
                 open_elements.append((name, region))
             elif any(name == element for element, _ in open_elements):
                 while open_elements.pop()[0] != name:

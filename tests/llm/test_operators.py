@@ -309,3 +309,14 @@ def test_article_text_in_plain_elements_is_kept():
     for words in range(1, 200):
         page = f"<article><p>{prose(1, 50)}</p></article><footer><p>{prose(2, words)}</p></footer>"
         assert web_pages.main_text(page, tree) == prose(1, 50), words
+
+
+def test_page_wrappers_named_after_furniture_keep_their_article():
+    tree = web_pages.grow_tree(web_pages.EXAMPLES)
+    text, other = prose(1, 50), prose(2, 30)
+    for wrapper in ('class="has-sidebar"', 'id="header-fixed"', 'class="page nav-open"', 'class="menu"'):
+        assert web_pages.main_text(f"<div {wrapper}><article><p>{text}</p></article></div>", tree) == text, wrapper
+    assert web_pages.main_text(f'<div class="has-sidebar"><p>{text}</p></div>', tree) == text
+    for furniture in ('div class="wide sidebar"', 'div id="site-footer"', "div class=comments", "aside"):
+        page = f"<article><p>{text}</p></article><{furniture}><p>{other}</p><article class='comment'>{other}</article>"
+        assert web_pages.main_text(page, tree) == text, furniture
