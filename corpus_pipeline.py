@@ -32,13 +32,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of every group of near duplicates, the one with the smallest id.
 
-    Documents without an id cannot stand for a group; each of their texts is kept once.
+    Documents without an id are told apart by their texts, and stand for a group only if none in it has an id.
     """
-    groups = near_duplicates.near_duplicate_groups(docs)
-    kept = groups.where(F.col("id") == F.col("component_id")).select(F.col("id").alias("doc_id"))
-    # The join and the removal of repeated rows share one shuffle by id.
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.union(docs.where(F.col("doc_id").isNull()).dropDuplicates(["text"]))
+    # NULL sorts first, so keys with an id come before those with a text.
+    key = F.struct(F.when(F.col("doc_id").isNull(), F.sha2("text", 256)).alias("text"), "doc_id")
+    keyed = docs.withColumn("document_key", key)
+    groups = near_duplicates.near_duplicate_groups(keyed, id_col="document_key")
+    kept = groups.where(F.col("id") == F.col("component_id")).select(F.col("id").alias("document_key"))
+    # The join and the removal of repeated rows share one shuffle by key.
+    return keyed.join(kept, "document_key", "left_semi").dropDuplicates(["document_key"]).select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

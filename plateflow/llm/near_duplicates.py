@@ -185,7 +185,11 @@ def _plausible(pairs: DataFrame, prints: DataFrame, settings: Settings) -> DataF
 def _full_sets(needed: DataFrame, docs: DataFrame, prints: DataFrame, settings: Settings) -> DataFrame:
     """(fingerprint, shingles) of the needed fingerprints, from one document of each."""
     ids = prints.join(needed, "fingerprint").select("id").distinct()
-    sets = (_shingled(docs.join(ids, "id", "left_semi"), settings, sketch=False)
+    named = _shingled(docs.join(ids, "id", "left_semi"), settings, sketch=False)
+    # No id leads to these texts, so they are found by their fingerprints.
+    unnamed = (_shingled(docs.where(F.col("id").isNull()), settings, sketch=False)
+               .join(needed, "fingerprint", "left_semi").select(named.columns))
+    sets = (named.union(unnamed)
             .groupBy("fingerprint").agg(F.first("shingles").alias("shingles")))
     return deal_evenly(sets)
 

@@ -320,3 +320,14 @@ def test_page_wrappers_named_after_furniture_keep_their_article():
     for furniture in ('div class="wide sidebar"', 'div id="site-footer"', "div class=comments", "aside"):
         page = f"<article><p>{text}</p></article><{furniture}><p>{other}</p><article class='comment'>{other}</article>"
         assert web_pages.main_text(page, tree) == text, furniture
+
+
+def test_texts_without_an_id_link_their_neighbours(spark):
+    words = prose(5, 150).split()
+    left, right = list(words), list(words)
+    left[10], right[100] = "first", "second"
+    rows = spark.createDataFrame([(1, " ".join(left)), (None, " ".join(words)), (2, " ".join(right))],
+                                 "doc_id bigint, text string")
+    settings = near_duplicates.Settings(width=3, percent=95)
+    assert brute_groups({1: " ".join(left), 2: " ".join(right)}, 3, 95) == {1: 1, 2: 2}
+    assert by_id(near_duplicates.near_duplicate_groups(rows, settings=settings), "id", "component_id") == {1: 1, 2: 1}

@@ -29,3 +29,14 @@ def test_stages_on_no_documents(spark, sf001, tmp_path):
         stage(spark, docs, sf001).write.parquet(path)
         docs = spark.read.parquet(path)
         assert docs.count() == 0
+
+
+def test_near_copies_without_an_id_are_dropped(spark):
+    words = [f"word{i}" for i in range(200)]
+    other = [f"other{i}" for i in range(200)]
+    rows = [(7, " ".join(words)), (None, " ".join([*words, "end"])), (None, " ".join(other)),
+            (None, " ".join([*other, "end"])), (None, " ".join(other)), (9, "alone"), (9, "alone"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(str(row.doc_id) for row in kept) == ["7", "9", "None", "None"]
+    assert sorted((row.text or "")[:5] for row in kept) == ["", "alone", "other", "word0"]
