@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateflow.llm import domain_scores, languages, mixing, near_duplicates, packing, personal_data
+from plateflow.llm import domain_scores, fingerprints, languages, mixing, near_duplicates, packing, personal_data
 from plateflow.llm import quality, toxicity, vectors, web_pages
 from plateflow.llm.columns import count_words
 from plateflow.llm.sampling import held_out
@@ -105,3 +105,10 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     pages = _read(spark, source_dir, "pages").select(F.struct("page_id", "url").alias("page"), "html")
     found = web_pages.extract_main_text(pages, id_col="page")
     return found.select("id.page_id", "id.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def fingerprint_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fingerprint of every document and the group of near-identical fingerprints it belongs to."""
+    groups = fingerprints.fingerprint_groups(_read(spark, source_dir, "documents"))
+    return groups.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                         "component_id")
