@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateflow.llm import domain_scores, fingerprints, languages, mixing, near_duplicates, packing, personal_data
-from plateflow.llm import quality, toxicity, vectors, web_pages
+from plateflow.llm import domain_scores, fingerprints, languages, mixing, near_duplicates, packing
+from plateflow.llm import personal_data, phrases, quality, toxicity, vectors, web_pages
 from plateflow.llm.columns import count_words
 from plateflow.llm.sampling import held_out
 from plateflow.sources.reader import source_path
@@ -112,3 +112,8 @@ def fingerprint_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     groups = fingerprints.fingerprint_groups(_read(spark, source_dir, "documents"))
     return groups.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                          "component_id")
+
+
+def common_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The phrases of every language whose words occur together far more often than by chance."""
+    return phrases.mine_phrases(_read(spark, source_dir, "documents"))
