@@ -16,7 +16,7 @@ a bit, some rare phrases are counted in vain and dropped after merging.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,73 +27,67 @@ from pyspark.sql import functions as F
 from plateflow.llm.hashing import small_batches
 from plateflow.llm.words import word_blocks
 
-# Punctuation and line ends separate pieces; blanks and tabs separate words.
+# Punctuation and line ends separate pieces, so no word can be a full stop, which stands for them all.
 _ENDS = b".,;:!?\n\x0b\x0c\r"
-_PIECES = bytes.maketrans(_ENDS + b"\t", b"\n" * len(_ENDS) + b" ")
-_TEXT = 1 << 23
+_PIECES = bytes.maketrans(_ENDS, b"." * len(_ENDS))
 
 
-def _pieces(text: str, longest: int) -> Iterator[tuple[list[bytes], int]]:
-    for piece in text.encode().lower().translate(_PIECES).split(b"\n"):
-        yield from word_blocks(piece, longest - 1) if len(piece) > _TEXT else [(piece.split(), 0)]
+def _numbered(texts: list[str]) -> tuple[list[bytes], np.ndarray]:
+    """The distinct words of the texts, and all words in order as numbers; 0 ends a piece."""
+    numbers = defaultdict(int, {b".": 0})
+    numbers.default_factory = numbers.__len__
+    parts = [np.zeros(1, np.int64)]
+    for text in texts:
+        spaced = text.encode().lower().translate(_PIECES).replace(b".", b" . ") + b" ."
+        parts += [np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)) for words, _ in word_blocks(spaced, 0)]
+    return list(numbers), np.concatenate(parts)
 
 
-class _Frequent(dict):
-    """Whether a tuple of words may be frequent in a language, by the bitmap; answers are remembered."""
+def _stripes(docs: DataFrame, fewest: int, most: int, bitmap: np.ndarray | None = None) -> DataFrame:
+    """(lang, prefix, next, count) for prefixes of ``fewest`` to ``most`` words, merged over all texts.
 
-    def __init__(self, bitmap: np.ndarray, lang: str):
+    After a prefix of one word only frequent words count, and in longer runs
+    all pairs of neighbours must be frequent, by ``bitmap``.
+    """
+    def linked(lang: str, words: list[bytes], ids: np.ndarray) -> np.ndarray:
+        """Whether each word and the one after it may belong to a frequent phrase."""
         from xxhash import xxh64_intdigest
 
-        self._bits, self._lang, self._hash = bitmap, lang.encode() + b"\n", xxh64_intdigest
-
-    def __missing__(self, words: tuple[bytes, ...]) -> bool:
-        slot = self._hash(self._lang + b" ".join(words), 42) % (64 * len(self._bits))
-        self[words] = found = bool(int(self._bits[slot >> 6]) >> (slot & 63) & 1)
-        return found
-
+        def frequent(phrase: bytes) -> bool:
+            slot = xxh64_intdigest(lang.encode() + b"\n" + phrase, 42) % (64 * len(bitmap))
+            return bool(int(bitmap[slot >> 6]) >> (slot & 63) & 1)
 
-def _stripes(docs: DataFrame, prefixes: tuple[int, int], longest: int,
-             bitmap: np.ndarray | None = None) -> DataFrame:
-    """(lang, prefix, next, count) for prefixes of the given fewest and most words, merged over all texts.
-
-    Only runs whose words (for single-word prefixes) or pairs of neighbouring
-    words are frequent by ``bitmap`` are counted.
-    """
-    fewest, most = prefixes
-
-    def fill(stripes: dict[bytes, Counter], frequent: _Frequent | None, words: list[bytes], fresh: int) -> None:
-        if most == 0:
-            stripes[b""].update(words[fresh:])
-        elif most == 1:
-            known = [frequent[word,] for word in words]
-            for i in range(max(fresh, 1), len(words)):
-                if known[i] and known[i - 1]:
-                    stripes[words[i - 1]][words[i]] += 1
-        else:
-            pairs = 0
-            for i in range(1, len(words)):
-                pairs = pairs + 1 if frequent[words[i - 1], words[i]] else 0
-                if pairs >= fewest and i >= fresh:
-                    for k in range(fewest, min(pairs, most) + 1):
-                        stripes[b" ".join(words[i - k:i])][words[i]] += 1
+        known = np.array([False, *map(frequent, words[1:])])
+        link = known[ids[:-1]] & known[ids[1:]]
+        if fewest > 1 and link.any():
+            at = np.flatnonzero(link)
+            _, first, same = np.unique(ids[at] * len(words) + ids[at + 1], return_index=True, return_inverse=True)
+            link[at] = np.array([frequent(words[ids[k]] + b" " + words[ids[k + 1]]) for k in at[first]])[same]
+        return link
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, size=_TEXT):
-            stripes = defaultdict(lambda: defaultdict(Counter))
-            frequent = {}
+        for batch in small_batches(batches, size=1 << 23):
+            texts = defaultdict(list)
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if bitmap is not None and lang not in frequent:
-                    frequent[lang] = _Frequent(bitmap, lang)
-                for words, fresh in _pieces(text or "", longest):
-                    fill(stripes[lang], frequent.get(lang), words, fresh)
-            for lang, own in stripes.items():
-                following = [word for stripe in own.values() for word in stripe]
-                prefix = [prefix for prefix, stripe in own.items() for _ in stripe]
-                counts = [count for stripe in own.values() for count in stripe.values()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(counts), pa.string()), pa.array(prefix, pa.binary()).cast(pa.string()),
-                     pa.array(following, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64())],
-                    ["lang", "prefix", "next", "count"])
+                texts[lang].append(text or "")
+            for lang, own in texts.items():
+                words, ids = _numbered(own)
+                link = linked(lang, words, ids) if most else None
+                at = np.flatnonzero(ids)
+                code = ids[at]
+                for size in range(most + 1):
+                    if size:
+                        at, code = at[link[at + size - 1]], code[link[at + size - 1]]
+                        code = code * len(words) + ids[at + size]
+                    _, first, code, counts = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
+                    if size >= fewest:
+                        places = at[first].tolist()
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([lang] * len(places), pa.string()),
+                             pa.array([b" ".join([words[i] for i in ids[k:k + size].tolist()]) for k in places],
+                                      pa.binary()).cast(pa.string()),
+                             pa.array([words[i] for i in ids[at[first] + size].tolist()], pa.binary()).cast(pa.string()),
+                             pa.array(counts, pa.int64())], ["lang", "prefix", "next", "count"])
 
     return (docs.mapInArrow(run, "lang string, prefix string, next string, count long")
             .groupBy("lang", "prefix", "next").agg(F.sum("count").alias("count")))
@@ -144,7 +138,7 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     """
     docs = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
     # Rare words of a language share one row, which completes its number of words.
-    words = (_stripes(docs, (0, 0), longest)
+    words = (_stripes(docs, 0, 0)
              .groupBy("lang", F.when(F.col("count") >= least, F.col("next")).alias("phrase"))
              .agg(F.sum("count").alias("a")).checkpoint())
     totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
@@ -154,9 +148,10 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
         return stripes.where(F.col("count") >= least).select(
             "lang", "prefix", F.concat_ws(" ", "prefix", "next").alias("phrase"), F.col("count").alias("a")).checkpoint()
 
-    found = frequent(_stripes(docs, (1, 1), longest, _bitmap(words, filter_bits)))
+    found = frequent(_stripes(docs, 1, 1, _bitmap(words.select("lang", "phrase"), filter_bits)))
     if longest > 2:
-        found = found.union(frequent(_stripes(docs, (2, longest - 1), longest, _bitmap(found, filter_bits))))
+        parts = words.select("lang", "phrase").union(found.select("lang", "phrase"))
+        found = found.union(frequent(_stripes(docs, 2, longest - 1, _bitmap(parts, filter_bits))))
     rest = F.expr("substring(phrase, instr(phrase, ' ') + 1)")
     around = (found.select("lang", F.explode(F.array("prefix", rest)).alias("phrase"), "a")
               .groupBy("lang", "phrase").agg(F.max("a").alias("longer")))

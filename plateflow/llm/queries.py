@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateflow.llm import domain_scores, fingerprints, languages, mixing, near_duplicates, packing
+from plateflow.llm import alignment, domain_scores, fingerprints, languages, mixing, near_duplicates, packing
 from plateflow.llm import personal_data, phrases, quality, toxicity, vectors, web_pages
 from plateflow.llm.columns import count_words
 from plateflow.llm.sampling import held_out
+from plateflow.llm.tokenizing import ranks_file
 from plateflow.sources.reader import source_path
 
 
@@ -117,3 +121,11 @@ def fingerprint_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def common_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
     """The phrases of every language whose words occur together far more often than by chance."""
     return phrases.mine_phrases(_read(spark, source_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer fit together in every document."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = alignment.align_tokens(_read(spark, source_dir, "documents"), ranks_file(), pieces,
+                                   condense=lambda groups: sha256(groups).hexdigest())
+    return found.withColumnsRenamed({"id": "doc_id", "groups": "groups_sha256"})

@@ -23,5 +23,5 @@ def word_blocks(text: bytes, overlap: int, size: int = 1 << 20) -> Iterator[tupl
         if found:
             words = carried + found
             yield words, len(carried)
-            carried = words[-overlap:]
+            carried = words[max(0, len(words) - overlap):]
         at = end
