@@ -71,16 +71,21 @@ def _piece_bytes(pieces: "SentencePieceProcessor") -> list[bytes]:
             for i, name in enumerate(names)]
 
 
-def _written_groups(a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray) -> np.ndarray:
+def _numerals(size: int, *ends: bytes) -> list[np.ndarray]:
+    """All ids below ``size`` as text, once with each of the given endings."""
+    return [np.array([b"%d%s" % (i, end) for i in range(size)], object) for end in ends]
+
+
+def _written_groups(a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray,
+                    numerals: tuple[list[np.ndarray], list[np.ndarray]]) -> np.ndarray:
     """``a1,a2|b1;a3|b2,b3;``: every token in the order of its group, followed by its separator."""
     parts = np.empty(len(a) + len(b), object)
-    for tokens, own, other, end in ((a, cuts_a, np.append(0, cuts_b), b"|"), (b, cuts_b, np.append(cuts_a, 0), b";")):
-        if len(tokens):
-            inner = np.array([b"%d," % i for i in range(tokens.max() + 1)], object)[tokens]
-            last = own - 1
-            inner[last] = [b"%d%s" % (i, end) for i in tokens[last].tolist()]
-            place = np.arange(len(tokens))
-            parts[place + other[np.searchsorted(own, place, "right")]] = inner
+    for tokens, own, other, (inner, last) in ((a, cuts_a, np.append(0, cuts_b), numerals[0]),
+                                              (b, cuts_b, np.append(cuts_a, 0), numerals[1])):
+        place = np.arange(len(tokens))
+        place += other[np.searchsorted(own, place, "right")]
+        parts[place] = inner[tokens]
+        parts[place[own - 1]] = last[tokens[own - 1]]
     return parts
 
 
@@ -113,9 +118,10 @@ def align_tokens(docs: DataFrame, ranks_path: str, pieces_path: str, id_col: str
         pieces = SentencePieceProcessor(model_file=pieces_path)
         bytes_b = _piece_bytes(pieces)
         sizes_a, sizes_b = np.array([*map(len, bytes_a)]), np.array([*map(len, bytes_b)])
+        numerals = _numerals(len(bytes_a), b",", b"|"), _numerals(len(bytes_b), b",", b";")
         block = TaskContext.get().partitionId() << 32
         none = np.zeros(0, np.int64)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, size=1 << 20):
             tokens_a, tokens_b = [], []
             for text in batch.column(1).to_pylist():
                 a = b = none
@@ -131,7 +137,7 @@ def align_tokens(docs: DataFrame, ranks_path: str, pieces_path: str, id_col: str
             a, b = np.concatenate(tokens_a), np.concatenate(tokens_b)
             ends_a, ends_b = np.cumsum(sizes_a[a]), np.cumsum(sizes_b[b])
             cuts_a, cuts_b = shared_cuts(ends_a, ends_b, bounds_a, bounds_b)
-            parts = _written_groups(a, b, cuts_a, cuts_b)
+            parts = _written_groups(a, b, cuts_a, cuts_b, numerals)
             groups = [condense(b"".join(parts[i:k].tolist())[:-1]) if k > i else ""
                       for i, k in zip((bounds_a + bounds_b)[:-1], (bounds_a + bounds_b)[1:])]
             # Both tokenizers' ends cut the bytes into stretches, one for each pair of tokens that overlap.
