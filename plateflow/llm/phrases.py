@@ -8,10 +8,11 @@ is needed: their elements are the counts of extended phrases, the stripe of the
 empty prefix adds up to the number of words, and the largest element around a
 phrase says whether a longer phrase covers it.
 
-A phrase is frequent only if all phrases inside it are.  So words are counted
-first, then pairs of frequent words, then longer runs of frequent pairs.  A
-bitmap of fixed size tells each task what is frequent; where two phrases share
-a bit, some rare phrases are counted in vain and dropped after merging.
+A phrase is frequent only if all phrases inside it are.  So a first pass counts
+hashes of words and pairs, and a bitmap of fixed size tells each task which of
+them are frequent.  The second pass fills stripes only where all neighbours form
+frequent pairs.  Where two hashes share a bit, some rare phrases are counted in
+vain and dropped after merging.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plateflow.llm.hashing import small_batches
+from plateflow.llm.hashing import mix, small_batches
 from plateflow.llm.words import word_blocks
 
 # Punctuation and line ends separate pieces, so no word can be a full stop, which stands for them all.
@@ -43,67 +44,86 @@ def _numbered(texts: list[str]) -> tuple[list[bytes], np.ndarray]:
     return list(numbers), np.concatenate(parts)
 
 
-def _stripes(docs: DataFrame, fewest: int, most: int, bitmap: np.ndarray | None = None) -> DataFrame:
-    """(lang, prefix, next, count) for prefixes of ``fewest`` to ``most`` words, merged over all texts.
+def _hashes(lang: str, words: list[bytes]) -> np.ndarray:
+    from xxhash import xxh64_intdigest
 
-    After a prefix of one word only frequent words count, and in longer runs
-    all pairs of neighbours must be frequent, by ``bitmap``.
-    """
-    def linked(lang: str, words: list[bytes], ids: np.ndarray) -> np.ndarray:
-        """Whether each word and the one after it may belong to a frequent phrase."""
-        from xxhash import xxh64_intdigest
+    seed = xxh64_intdigest(lang.encode())
+    return np.array([xxh64_intdigest(word, seed) for word in words], np.uint64)
 
-        def frequent(phrase: bytes) -> bool:
-            slot = xxh64_intdigest(lang.encode() + b"\n" + phrase, 42) % (64 * len(bitmap))
-            return bool(int(bitmap[slot >> 6]) >> (slot & 63) & 1)
 
-        known = np.array([False, *map(frequent, words[1:])])
-        link = known[ids[:-1]] & known[ids[1:]]
-        if fewest > 1 and link.any():
-            at = np.flatnonzero(link)
-            _, first, same = np.unique(ids[at] * len(words) + ids[at + 1], return_index=True, return_inverse=True)
-            link[at] = np.array([frequent(words[ids[k]] + b" " + words[ids[k + 1]]) for k in at[first]])[same]
-        return link
+def _pair_hashes(hashes: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return mix(hashes[first] * np.uint64(0xD6E8FEB86659FD93) + hashes[second])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, size=1 << 23):
-            texts = defaultdict(list)
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                texts[lang].append(text or "")
-            for lang, own in texts.items():
-                words, ids = _numbered(own)
-                link = linked(lang, words, ids) if most else None
-                at = np.flatnonzero(ids)
-                code = ids[at]
-                for size in range(most + 1):
-                    if size:
-                        at, code = at[link[at + size - 1]], code[link[at + size - 1]]
-                        code = code * len(words) + ids[at + size]
-                    _, first, code, counts = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
-                    if size >= fewest:
-                        places = at[first].tolist()
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([lang] * len(places), pa.string()),
-                             pa.array([b" ".join([words[i] for i in ids[k:k + size].tolist()]) for k in places],
-                                      pa.binary()).cast(pa.string()),
-                             pa.array([words[i] for i in ids[at[first] + size].tolist()], pa.binary()).cast(pa.string()),
-                             pa.array(counts, pa.int64())], ["lang", "prefix", "next", "count"])
 
-    return (docs.mapInArrow(run, "lang string, prefix string, next string, count long")
-            .groupBy("lang", "prefix", "next").agg(F.sum("count").alias("count")))
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
+    """For every language in a batch, its distinct words and all its words as numbers."""
+    for batch in small_batches(batches, size=1 << 23):
+        texts = defaultdict(list)
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            texts[lang].append(text or "")
+        for lang, own in texts.items():
+            yield lang, *_numbered(own)
 
 
-def _bitmap(phrases: DataFrame, bits: int) -> np.ndarray:
-    """A bit for the hash of every (lang, phrase), in 64-bit words; its size is fixed."""
-    slot = F.pmod(F.xxhash64(F.concat("lang", F.lit("\n"), "phrase")), F.lit(bits))
-    words = (phrases.select(slot.alias("slot"))
-             .groupBy(F.shiftright("slot", 6).alias("at"))
+def _frequent_bits(docs: DataFrame, least: int, bits: int) -> np.ndarray:
+    """A bit for the hash of every word and pair of neighbours that occurs ``least`` times, in 64-bit words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, words, ids in _read(batches):
+            hashes = _hashes(lang, words)
+            at = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
+            pairs, counts = np.unique(_pair_hashes(hashes, ids[at], ids[at + 1]), return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([hashes[1:], pairs]).view(np.int64)),
+                 pa.array(np.concatenate([np.bincount(ids, minlength=len(words))[1:], counts]))], ["hash", "count"])
+
+    slot = F.pmod("hash", F.lit(bits))
+    words = (docs.mapInArrow(run, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count"))
+             .where(F.col("count") >= least).select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at"))
              .agg(F.expr("bit_or(shiftleft(1L, CAST(slot & 63 AS INT)))").alias("word")).toArrow())
     bitmap = np.zeros(bits // 64, np.int64)
     bitmap[words["at"].to_numpy()] = words["word"].to_numpy()
     return bitmap.view(np.uint64)
 
 
+def _stripes(docs: DataFrame, longest: int, bitmap: np.ndarray) -> DataFrame:
+    """(lang, prefix, next, count) for phrases whose words and neighbouring pairs are frequent by ``bitmap``.
+
+    The empty prefix has all words; the rare ones are counted together, with a NULL ``next``.
+    """
+    def frequent(hashes: np.ndarray) -> np.ndarray:
+        slots = hashes % np.uint64(64 * len(bitmap))
+        return bitmap[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1) > 0
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, words, ids in _read(batches):
+            hashes = _hashes(lang, words)
+            known = frequent(hashes)
+            known[0] = False
+            link = known[ids[:-1]] & known[ids[1:]]
+            at = np.flatnonzero(link)
+            link[at] = frequent(_pair_hashes(hashes, ids[at], ids[at + 1]))
+            at = np.flatnonzero(known[ids])
+            code = ids[at]
+            rare = np.count_nonzero(ids) - len(at)
+            yield pa.RecordBatch.from_pylist([{"lang": lang, "prefix": "", "next": None, "count": rare}], stripe)
+            for size in range(longest):
+                if size:
+                    at, code = at[link[at + size - 1]], code[link[at + size - 1]]
+                    code = code * len(words) + ids[at + size]
+                _, first, code, counts = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
+                places = at[first]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(places), pa.string()),
+                     pa.array([b" ".join([words[i] for i in ids[k:k + size].tolist()]) for k in places.tolist()],
+                              pa.binary()).cast(pa.string()),
+                     pa.array([words[i] for i in ids[places + size].tolist()], pa.binary()).cast(pa.string()),
+                     pa.array(counts, pa.int64())], schema=stripe)
+
+    stripe = pa.schema({"lang": pa.string(), "prefix": pa.string(), "next": pa.string(), "count": pa.int64()})
+    return (docs.mapInArrow(run, "lang string, prefix string, next string, count long")
+            .groupBy("lang", "prefix", "next").agg(F.sum("count").alias("count")))
+
+
 def _share_of_chance(phrases: DataFrame, counts: DataFrame, totals: DataFrame) -> DataFrame:
     """Each phrase with ``score`` = floor(1000 * a * n / (l * r)) of its weakest cut, in exact arithmetic."""
     words = F.split("phrase", " ")
@@ -137,27 +157,19 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     size of the bitmap that every task gets; it affects speed, not the result.
     """
     docs = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    # Rare words of a language share one row, which completes its number of words.
-    words = (_stripes(docs, 0, 0)
-             .groupBy("lang", F.when(F.col("count") >= least, F.col("next")).alias("phrase"))
-             .agg(F.sum("count").alias("a")).checkpoint())
-    totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
-    words = words.where(F.col("phrase").isNotNull())
-
-    def frequent(stripes: DataFrame) -> DataFrame:
-        return stripes.where(F.col("count") >= least).select(
-            "lang", "prefix", F.concat_ws(" ", "prefix", "next").alias("phrase"), F.col("count").alias("a")).checkpoint()
-
-    found = frequent(_stripes(docs, 1, 1, _bitmap(words.select("lang", "phrase"), filter_bits)))
-    if longest > 2:
-        parts = words.select("lang", "phrase").union(found.select("lang", "phrase"))
-        found = found.union(frequent(_stripes(docs, 2, longest - 1, _bitmap(parts, filter_bits))))
+    frequent = (F.col("count") >= least) & F.col("next").isNotNull()
+    stripes = (_stripes(docs, longest, _frequent_bits(docs, least, filter_bits))
+               .where(frequent | (F.col("prefix") == "")).checkpoint())
+    totals = stripes.where("prefix = ''").groupBy("lang").agg(F.sum("count").alias("n"))
+    counted = stripes.where(frequent).select("lang", "prefix", F.ltrim(F.concat_ws(" ", "prefix", "next")).alias("phrase"),
+                                             F.col("count").alias("a"))
+    found = counted.where("prefix <> ''")
     rest = F.expr("substring(phrase, instr(phrase, ' ') + 1)")
     around = (found.select("lang", F.explode(F.array("prefix", rest)).alias("phrase"), "a")
               .groupBy("lang", "phrase").agg(F.max("a").alias("longer")))
     free = (found.select("lang", "phrase", "a").join(around, ["lang", "phrase"], "left")
             .where(F.coalesce(100 * F.col("longer") < covered_percent * F.col("a"), F.lit(True))).drop("longer"))
-    scored = _share_of_chance(free, words.union(found.select("lang", "phrase", "a")), totals)
+    scored = _share_of_chance(free, counted.select("lang", "phrase", "a"), totals)
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
