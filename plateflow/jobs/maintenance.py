@@ -12,7 +12,7 @@ from plateflow.operators.merge import merge_latest
 from plateflow.plans import loyalty as loyalty_plan
 from plateflow.session import source_tag, work_path
 from plateflow.sources import Sources
-from plateflow.sources.appending import append_batch, read_appended
+from plateflow.sources.appending import append_missing, read_appended
 from plateflow.sources.catalog import publish, read_published
 from plateflow.sources.loading import load_tables
 from plateflow.sources.reader import source_path
@@ -35,28 +35,23 @@ def load_delivery_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def append_feed_batches(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Append purchases and order lines month by month to stored tables; count rows per batch.
+    """Append the months of purchases and order lines that are not stored yet; count rows per month.
 
-    A batch holds the rows of one calendar month; undated purchases are one
-    more.  Every batch that is already stored is skipped, so the job can be
-    stopped and run again.  The latest month is sent twice, as feeds do.
+    Undated purchases form one more batch.  The job can be stopped and run
+    again at any time; rows that reach a stored month late are added to it.
+    The latest month is sent twice, as feeds do, which adds nothing.
     """
     counts = []
     for name, dated_by in (("purchases", "order_date"), ("order_lines", "order_time")):
         rows = spark.read.parquet(source_path(source_dir, name))
         month = F.trunc(F.col(dated_by).cast("date"), "month")
         folder = work_path(spark, "feeds", source_tag(source_dir), name)
-        months = sorted((r[0] for r in rows.select(month).distinct().collect()),
-                        key=lambda m: (m is not None, m))
-        for sent in (*months, *months[-1:]):
-            append_batch(rows.where(month.eqNullSafe(F.lit(sent).cast("date"))), name, folder,
-                         str(sent or "undated"))
-        if months:
-            counts.append(read_appended(spark, name, folder).groupBy(month.alias("batch_month"))
-                          .agg(F.count(F.lit(1)).alias("rows_stored"))
-                          .select(F.lit(name).alias("table_name"), "batch_month", "rows_stored"))
-    if not counts:
-        return spark.createDataFrame([], "table_name string, batch_month date, rows_stored bigint")
+        append_missing(rows, name, folder, month)
+        latest_month = rows.agg(F.max(month)).first()[0]
+        append_missing(rows.where(F.col(dated_by) >= F.lit(latest_month)), name, folder, month)
+        counts.append(read_appended(spark, name, folder).groupBy(month.alias("batch_month"))
+                      .agg(F.count(F.lit(1)).alias("rows_stored"))
+                      .select(F.lit(name).alias("table_name"), "batch_month", "rows_stored"))
     return reduce(DataFrame.unionByName, counts)
 
 

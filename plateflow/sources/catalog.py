@@ -84,11 +84,20 @@ def publish(spark: SparkSession, df: DataFrame, namespace: str, name: str,
 
 
 def register(spark: SparkSession, namespace: str, name: str, path: str) -> DataFrame:
-    """Point catalog table ``namespace.name`` at ``path`` (metadata only)."""
+    """Point catalog table ``namespace.name`` at ``path`` (metadata only).
+
+    A table with the same columns is switched in one step, so readers always
+    find it.  Only when its columns change is it dropped and created anew; a
+    stop in between is mended by ``read_published``.
+    """
     ensure_namespace(spark, namespace)
     table = f"{namespace}.{_checked(name)}"
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+    if spark.catalog.tableExists(table) and spark.table(table).schema == spark.read.parquet(path).schema:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
     return spark.table(table)
 
 

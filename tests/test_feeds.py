@@ -13,7 +13,7 @@ from plateflow.catalog import JOBS
 from plateflow.functions.calendar import whole_minutes
 from plateflow.operators.sessions import sessionize
 from plateflow.session import work_path
-from plateflow.sources.appending import append_batch, read_appended
+from plateflow.sources.appending import append_batch, append_missing, read_appended
 from plateflow.sources.catalog import publish, read_published
 
 LINES = ("order_id bigint, customer_id bigint, pizza_id bigint, exclusions string, extras string, "
@@ -78,6 +78,28 @@ def test_batches_are_appended_once_and_checked(spark):
     assert stored == [("K1", date(2021, 5, 1), 1)] * 2 + [("K2", None, 7)]
 
 
+def test_a_stopped_append_stays_invisible(spark):
+    folder = work_path(spark, "test-feeds", os.urandom(4).hex())
+    rows = spark.createDataFrame([("K1", date(2021, 5, 1), 1)] * 2, "customer_id string, order_date date, product_id bigint")
+    # The stop came after the rows were written and before the batch was recorded.
+    rows.write.parquet(f"{folder}/rows/batch_id=2021-05/attempt=stopped")
+    assert read_appended(spark, "purchases", folder).count() == 0
+    append_batch(rows, "purchases", folder, "2021-05")
+    assert read_appended(spark, "purchases", folder).count() == 2
+
+
+def test_late_rows_are_added_and_nothing_twice(spark):
+    folder = work_path(spark, "test-feeds", os.urandom(4).hex())
+    schema = "customer_id string, order_date date, product_id bigint"
+    month = F.trunc("order_date", "month")
+    rows = [("K1", date(2021, 5, 1), 1)] * 3 + [("K2", None, 2), ("K3", date(2021, 6, 9), None)]
+    late = [("K1", date(2021, 5, 1), 1), ("K9", date(2021, 5, 30), 4), (None, None, 2)]
+    for sent in (rows[:3], rows, rows, rows[::-1] + late, rows[3:4] + late[2:], late[:2] + rows[:3]):
+        append_missing(spark.createDataFrame(sent, schema), "purchases", folder, month)
+    stored = [tuple(r) for r in read_appended(spark, "purchases", folder).collect()]
+    assert sorted(map(str, stored)) == sorted(map(str, rows + late))
+
+
 def test_every_source_row_is_stored_in_its_month(spark, sf001):
     first = JOBS["append_feed_batches"](spark, sf001).collect()
     again = JOBS["append_feed_batches"](spark, sf001).collect()
@@ -93,3 +115,14 @@ def test_a_failed_publish_keeps_the_previous_version(spark):
     with pytest.raises(Exception, match="made to fail"):
         publish(spark, spark.range(3).select(F.raise_error(F.lit("made to fail")).alias("id")), "test_publish", name)
     assert read_published(spark, "test_publish", name).count() == 3
+
+
+def test_republishing_switches_the_table_without_dropping_it(spark):
+    name = f"lines_{os.urandom(4).hex()}"
+    publish(spark, spark.range(3), "test_publish", name)
+    created = spark.sql(f"DESCRIBE TABLE EXTENDED test_publish.{name}").where("col_name = 'Created Time'").first()[1]
+    assert publish(spark, spark.range(5), "test_publish", name).count() == 5
+    assert read_published(spark, "test_publish", name).count() == 5
+    assert spark.sql(f"DESCRIBE TABLE EXTENDED test_publish.{name}").where(
+        "col_name = 'Created Time'").first()[1] == created
+    assert publish(spark, spark.range(2).toDF("other"), "test_publish", name).columns == ["other"]
