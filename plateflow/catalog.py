@@ -11,11 +11,20 @@ from plateflow.jobs import maintenance as maintenance_jobs
 from plateflow.jobs import models as model_jobs
 from plateflow.plans import couriers as courier_plans
 from plateflow.plans import loyalty as loyalty_plans
+from plateflow.plans import operations as operation_plans
 from plateflow.plans import orders as order_plans
 from plateflow.plans import quality as quality_plans
+from plateflow.plans import recommendations as recommendation_plans
 from plateflow.streaming import jobs as stream_jobs
 
 JOBS = {
+    "stream_late_pickups": stream_jobs.stream_late_pickups,
+    "publish_order_facts": delivery_jobs.publish_order_facts,
+    "courier_pay_and_revenue": delivery_jobs.courier_pay_and_revenue,
+    "courier_hourly_load": delivery_jobs.courier_hourly_load,
+    "delivery_promise_accuracy": delivery_jobs.delivery_promise_accuracy,
+    "dish_recommendations": loyalty_jobs.dish_recommendations,
+    "validate_loyalty_tables": loyalty_jobs.validate_loyalty_tables,
     "cancellation_risk_model": model_jobs.cancellation_risk_model,
     "demand_forecast_hourly": model_jobs.demand_forecast_hourly,
     "customer_segments": model_jobs.customer_segments,
@@ -100,6 +109,13 @@ JOBS = {
 }
 
 REFERENCE_SQL = {
+    "stream_late_pickups": stream_jobs.STREAM_LATE_PICKUPS_SQL,
+    "publish_order_facts": operation_plans.ORDER_OUTCOMES_SQL,
+    "courier_pay_and_revenue": operation_plans.COURIER_PAY_AND_REVENUE_SQL,
+    "courier_hourly_load": operation_plans.COURIER_HOURLY_LOAD_SQL,
+    "delivery_promise_accuracy": operation_plans.DELIVERY_PROMISE_ACCURACY_SQL,
+    "dish_recommendations": recommendation_plans.DISH_RECOMMENDATIONS_SQL,
+    "validate_loyalty_tables": quality_plans.VALIDATE_LOYALTY_TABLES_SQL,
     "stream_clean_order_lines": stream_jobs.STREAM_CLEAN_ORDER_LINES_SQL,
     "stream_clean_courier_trips": stream_jobs.STREAM_CLEAN_COURIER_TRIPS_SQL,
     "stream_hourly_item_volume": stream_jobs.STREAM_HOURLY_ITEM_VOLUME_SQL,

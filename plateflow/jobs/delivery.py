@@ -10,6 +10,7 @@ from plateflow.operators.delivery import (TRIP_COLUMNS, after_dedup, clean_lines
                                           clean_trip_columns, clean_trips, delivered,
                                           grouped_trips, parse_failures)
 from plateflow.plans import couriers as courier_plan
+from plateflow.plans import operations
 from plateflow.plans import orders as order_plan
 from plateflow.plans import quality
 from plateflow.sources import Sources
@@ -72,6 +73,12 @@ def validate_courier_trips(spark: SparkSession, source_dir: str) -> DataFrame:
                                weights={"repeated_row": F.col("copies") - 1})
 
 
+def publish_order_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish table ``delivery.order_facts``: one row per order with its size, timeline and outcome."""
+    s = Sources(spark, source_dir)
+    return publish(spark, operations.order_outcomes(s.order_lines(), s.courier_trips()), NAMESPACE, "order_facts")
+
+
 # Order metrics ------------------------------------------------------------------------------
 
 def items_ordered(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -294,3 +301,20 @@ def order_item_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """A kitchen-ticket label for every ordered pizza."""
     s = Sources(spark, source_dir)
     return order_plan.order_item_labels(s.order_lines(), s.pizza_types(), s.toppings())
+
+
+def courier_pay_and_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue of delivered pizzas, courier pay and what is left, per pickup day."""
+    s = Sources(spark, source_dir)
+    return operations.courier_pay_and_revenue(s.order_lines(), s.courier_trips(), s.pizza_prices(),
+                                              s.topping_prices())
+
+
+def courier_hourly_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips in progress per courier and clock hour."""
+    return operations.courier_hourly_load(Sources(spark, source_dir).courier_trips())
+
+
+def delivery_promise_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each courier's deliveries took longer than predicted from earlier ones."""
+    return operations.delivery_promise_accuracy(Sources(spark, source_dir).courier_trips())

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plateflow.plans import loyalty as plan
+from plateflow.plans import quality, recommendations
 from plateflow.sources import Sources
+from plateflow.sources.catalog import publish
 
 
 def customer_spend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -144,3 +146,16 @@ def approx_best_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten best-selling dish names for a dashboard."""
     s = Sources(spark, source_dir)
     return plan.approx_best_sellers(s.purchases(), s.menu(), k=10)
+
+
+def dish_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five untried dishes per customer, by what buyers of their dishes buy."""
+    s = Sources(spark, source_dir)
+    return recommendations.dish_recommendations(s.purchases(), s.menu(), k=5)
+
+
+def validate_loyalty_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantine rows of the restaurant's tables breaking a rule; return rows per rule."""
+    s = Sources(spark, source_dir)
+    bad = quality.loyalty_violations(s.purchases(), s.menu(), s.memberships())
+    return quality.rule_counts(spark, publish(spark, bad, "loyalty", "quarantine"), quality.LOYALTY_RULES)

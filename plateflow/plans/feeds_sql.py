@@ -23,6 +23,12 @@ def _whole(text: str) -> str:
             f"THEN ROUND(CAST({text} AS DECIMAL(38,18)), 0) END")
 
 
+def id_list(c: str) -> str:
+    """SQL list of the distinct integer ids in a comma-separated text."""
+    return (f"list_distinct(list_transform(list_filter(list_transform(string_split(coalesce({c}, ''),"
+            f" ','), lambda x: trim(x)), lambda x: regexp_matches(x, '^[0-9]+$')), lambda x: CAST(x AS BIGINT)))")
+
+
 DISTANCE_TEXT = _stripped("distance", "(?i)km$")
 DURATION_TEXT = _stripped("duration", "(?i)(minutes|minute|mins|min)$")
 PICKUP = (f"CASE WHEN NOT {missing('pickup_time')} AND "

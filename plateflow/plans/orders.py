@@ -338,20 +338,15 @@ def topping_usage(lines: DataFrame, trips: DataFrame, pizza_recipes: DataFrame,
                     F.coalesce("_used", F.lit(0)).cast("bigint").alias("times_used")))
 
 
-def _sql_ids(c: str) -> str:
-    return (f"list_distinct(list_transform(list_filter(list_transform(string_split(coalesce({c}, ''),"
-            f" ','), lambda x: trim(x)), lambda x: regexp_matches(x, '^[0-9]+$')), lambda x: CAST(x AS BIGINT)))")
-
-
 TOPPING_USAGE_SQL = f"""
 WITH d AS ({q.DELIVERED}),
-per AS (SELECT d.pizza_id, d.exclusions, d.extras, {_sql_ids('r.toppings')} AS std
+per AS (SELECT d.pizza_id, d.exclusions, d.extras, {q.id_list('r.toppings')} AS std
         FROM d LEFT JOIN pizza_recipes r ON d.pizza_id = r.pizza_id),
 used AS (
-  SELECT unnest(list_filter(std, lambda x: NOT list_contains({_sql_ids('exclusions')}, x))) AS topping_id
+  SELECT unnest(list_filter(std, lambda x: NOT list_contains({q.id_list('exclusions')}, x))) AS topping_id
   FROM per
   UNION ALL
-  SELECT unnest({_sql_ids('extras')}) AS topping_id FROM per)
+  SELECT unnest({q.id_list('extras')}) AS topping_id FROM per)
 SELECT t.topping_id, t.topping_name, COUNT(u.topping_id) AS times_used
 FROM toppings t LEFT JOIN used u ON t.topping_id = u.topping_id
 GROUP BY t.topping_id, t.topping_name
@@ -372,7 +367,7 @@ def recipe_ingredients(pizza_recipes: DataFrame, pizza_types: DataFrame,
 
 
 RECIPE_INGREDIENTS_SQL = f"""
-WITH ids AS (SELECT pizza_id, unnest({_sql_ids('toppings')}) AS topping_id FROM pizza_recipes),
+WITH ids AS (SELECT pizza_id, unnest({q.id_list('toppings')}) AS topping_id FROM pizza_recipes),
 named AS (SELECT ids.pizza_id, t.topping_name FROM ids JOIN toppings t
           ON ids.topping_id = t.topping_id),
 agg AS (SELECT r.pizza_id, list_sort(list(n.topping_name) FILTER (WHERE n.topping_name IS NOT NULL))
@@ -459,8 +454,8 @@ def topping_modification_counts(order_lines: DataFrame, toppings: DataFrame) ->
 
 TOPPING_MODIFICATION_COUNTS_SQL = f"""
 WITH l AS ({q.CLEAN_LINES}),
-x AS (SELECT unnest({_sql_ids('exclusions')}) AS topping_id FROM l),
-a AS (SELECT unnest({_sql_ids('extras')}) AS topping_id FROM l)
+x AS (SELECT unnest({q.id_list('exclusions')}) AS topping_id FROM l),
+a AS (SELECT unnest({q.id_list('extras')}) AS topping_id FROM l)
 SELECT t.topping_id, t.topping_name,
        (SELECT COUNT(*) FROM x WHERE x.topping_id = t.topping_id) AS times_excluded,
        (SELECT COUNT(*) FROM a WHERE a.topping_id = t.topping_id) AS times_added
@@ -509,10 +504,10 @@ WITH l AS ({q.CLEAN_LINES}),
 c AS (SELECT DISTINCT pizza_id, exclusions, extras FROM l),
 n AS (SELECT c.pizza_id, c.exclusions, c.extras, p.pizza_name,
         coalesce((SELECT string_agg(t.topping_name, ', ' ORDER BY t.topping_name)
-                  FROM toppings t WHERE list_contains({_sql_ids('c.exclusions')}, t.topping_id)),
+                  FROM toppings t WHERE list_contains({q.id_list('c.exclusions')}, t.topping_id)),
                  '') AS ex,
         coalesce((SELECT string_agg(t.topping_name, ', ' ORDER BY t.topping_name)
-                  FROM toppings t WHERE list_contains({_sql_ids('c.extras')}, t.topping_id)),
+                  FROM toppings t WHERE list_contains({q.id_list('c.extras')}, t.topping_id)),
                  '') AS ad
       FROM c LEFT JOIN pizza_types p ON c.pizza_id = p.pizza_id)
 SELECT l.order_id, l.customer_id, l.pizza_id, l.order_time,

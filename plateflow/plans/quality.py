@@ -21,6 +21,9 @@ COURIER_TRIP_RULES = ["repeated_row", "orphan_order", "unknown_courier", "bad_pi
                       "bad_distance", "bad_duration", "cancelled_with_pickup",
                       "delivered_without_distance", "pickup_before_order"]
 
+LOYALTY_RULES = ["undated_purchase", "null_product", "unknown_product", "null_price", "similar_name",
+                 "null_join_date", "repeated_membership", "conflicting_join_date"]
+
 
 def cleaned_order_lines(order_lines: DataFrame) -> DataFrame:
     """The cleaned order-lines table: every row kept, missing modifications as ''."""
@@ -115,6 +118,39 @@ def courier_trip_violations(courier_trips: DataFrame, order_lines: DataFrame,
             .select(*TRIP_COLUMNS, "copies", "rules"))
 
 
+def loyalty_violations(purchases: DataFrame, menu: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Rows of the restaurant's tables breaking at least one rule, with their table and ``rules``.
+
+    Columns of the other tables are NULL.  Repeated rows each appear; only the
+    copies beyond the first break ``repeated_membership``.  Names are similar
+    if they differ in letter case and outer spaces at most.
+    """
+    def flagged(rows: DataFrame, table: str, rules: dict) -> DataFrame:
+        kept = [c for c in rows.columns if not c.startswith("_")]
+        return (rows.withColumn("rules", _rule_array(rules)).where(F.size("rules") > 0)
+                .select(F.lit(table).alias("table_name"), *kept, "rules"))
+
+    known = menu.select("product_id", F.lit(True).alias("_known")).distinct()
+    bad_purchases = flagged(purchases.join(known, "product_id", "left"), "purchases", {
+        "undated_purchase": F.col("order_date").isNull(),
+        "null_product": F.col("product_id").isNull(),
+        "unknown_product": F.col("product_id").isNotNull() & F.col("_known").isNull()})
+    named = menu.withColumn("_name", F.lower(F.trim("product_name")))
+    shared = named.groupBy("_name").agg(F.count(F.lit(1)).alias("_sharing"))
+    bad_menu = flagged(named.join(shared, "_name", "left"), "menu", {
+        "null_price": F.col("price").isNull(),
+        "similar_name": F.col("_sharing") > 1})
+    dates = memberships.groupBy("customer_id").agg((F.min("join_date") < F.max("join_date")).alias("_conflict"))
+    copies = (memberships.groupBy("customer_id", "join_date").agg(F.count(F.lit(1)).alias("_copies"))
+              .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies")))))
+    bad_members = flagged(copies.join(dates, "customer_id", "left"), "memberships", {
+        "null_join_date": F.col("join_date").isNull(),
+        "repeated_membership": F.col("_copy") > 1,
+        "conflicting_join_date": F.col("_conflict")})
+    return (bad_purchases.unionByName(bad_menu, allowMissingColumns=True)
+            .unionByName(bad_members, allowMissingColumns=True))
+
+
 def rule_counts(spark: SparkSession, violations: DataFrame, rules: list[str],
                 weights: dict[str, F.Column] | None = None) -> DataFrame:
     """Rows per rule from flagged rows, with a row (count 0) for every rule in ``rules``.
@@ -188,3 +224,22 @@ SELECT 'repeated_row' AS rule, CAST(COALESCE(SUM(copies - 1), 0) AS BIGINT) AS r
 UNION ALL
 {_sql_rule_rows(COURIER_TRIP_RULES[1:], 'f')}
 """
+
+VALIDATE_LOYALTY_TABLES_SQL = f"""
+WITH p AS (SELECT order_date IS NULL AS undated_purchase, product_id IS NULL AS null_product,
+                  product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM menu WHERE product_id IS NOT NULL)
+                    AS unknown_product FROM purchases),
+m AS (SELECT price IS NULL AS null_price,
+             product_name IS NOT NULL AND COUNT(*) OVER (PARTITION BY lower(trim(product_name, ' '))) > 1 AS similar_name
+      FROM menu),
+c AS (SELECT join_date IS NULL AS null_join_date,
+             ROW_NUMBER() OVER (PARTITION BY customer_id, join_date) > 1 AS repeated_membership,
+             coalesce(customer_id IS NOT NULL AND MIN(join_date) OVER (PARTITION BY customer_id)
+                      < MAX(join_date) OVER (PARTITION BY customer_id), false) AS conflicting_join_date
+      FROM memberships)
+{_sql_rule_rows(LOYALTY_RULES[:3], 'p')}
+UNION ALL
+{_sql_rule_rows(LOYALTY_RULES[3:5], 'm')}
+UNION ALL
+{_sql_rule_rows(LOYALTY_RULES[5:], 'c')}
+"""

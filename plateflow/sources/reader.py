@@ -99,3 +99,9 @@ class Sources:
 
     def toppings(self) -> DataFrame:
         return self.table("toppings")
+
+    def pizza_prices(self) -> DataFrame:
+        return self.table("pizza_prices")
+
+    def topping_prices(self) -> DataFrame:
+        return self.table("topping_prices")

@@ -29,7 +29,13 @@ DELIVERY = {
     "toppings": "topping_id bigint, topping_name string",
 }
 
-DECLARED = {**LOYALTY, **DELIVERY}
+# Price lists of the delivery service, kept by its accounts.
+PRICES = {
+    "pizza_prices": "pizza_id bigint, price int",
+    "topping_prices": "topping_id bigint, price int",
+}
+
+DECLARED = {**LOYALTY, **DELIVERY, **PRICES}
 
 
 def declared_schema(name: str) -> StructType:

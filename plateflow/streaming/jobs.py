@@ -15,7 +15,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateflow.functions.calendar import hour_start
+from plateflow.functions.calendar import hour_start, whole_minutes
 from plateflow.operators.delivery import (LINE_COLUMNS, TRIP_COLUMNS, clean_lines,
                                           clean_trip_columns, parse_failures)
 from plateflow.operators.loyalty import base_points
@@ -206,6 +206,36 @@ def stream_order_sessions(spark: SparkSession, source_dir: str, trigger: dict |
             .withColumnRenamed("items", "orders"))
 
 
+def stream_late_pickups(spark: SparkSession, source_dir: str, trigger: dict | None = None,
+                        wait: bool = True, limit_minutes: int = 30) -> DataFrame:
+    """Orders still waiting for a pickup, or picked up more than ``limit_minutes`` after ordering.
+
+    Both feeds run into one aggregation by order, whose state is the earliest
+    order time, the earliest pickup and whether a trip was cancelled.  None of
+    these depends on the order of arrival and a resent row changes nothing, so
+    either feed may lag by days.  A changed order is logged again, and alerts are
+    read from the latest entry of each order: a later row that disproves an
+    alert withdraws it.
+    """
+    base = _base(spark, "late_pickups", source_dir)
+    lines = stream_source(spark, source_dir, "order_lines").select(
+        "order_id", F.col("order_time").alias("ordered_at"),
+        F.lit(None).cast("timestamp_ntz").alias("picked_up_at"), F.lit(False).alias("cancelled"))
+    trips = stream_source(spark, source_dir, "courier_trips").select(*clean_trip_columns()).select(
+        "order_id", F.lit(None).cast("timestamp_ntz").alias("ordered_at"),
+        F.col("pickup_time").alias("picked_up_at"), (F.col("cancellation") != "").alias("cancelled"))
+    orders = lines.unionByName(trips).groupBy("order_id").agg(
+        F.min("ordered_at").alias("ordered_at"), F.min("picked_up_at").alias("picked_up_at"),
+        F.max("cancelled").alias("cancelled"))
+    changes = _update_changelog(orders, base, trigger, wait)
+    known = latest(spark, changes, ["order_id"], ["ordered_at", "picked_up_at", "cancelled"],
+                   "order_id bigint, ordered_at timestamp_ntz, picked_up_at timestamp_ntz, cancelled boolean")
+    late = F.col("picked_up_at") > F.col("ordered_at") + F.make_dt_interval(mins=F.lit(limit_minutes))
+    waiting = F.col("picked_up_at").isNull() & ~F.col("cancelled")
+    return known.where(F.col("ordered_at").isNotNull() & (late | waiting)).select(
+        "order_id", "ordered_at", "picked_up_at", whole_minutes("ordered_at", "picked_up_at").alias("waited_minutes"))
+
+
 # Final results once the whole feed has arrived, stated in DuckDB SQL.
 STREAM_CLEAN_ORDER_LINES_SQL = q.CLEAN_LINES
 
@@ -242,3 +272,13 @@ s AS (SELECT *, SUM(new) OVER (PARTITION BY customer_id ORDER BY t
 SELECT customer_id, MIN(t) AS session_start, MAX(t) AS session_end, COUNT(*) AS orders
 FROM s GROUP BY customer_id, sid
 """
+
+STREAM_LATE_PICKUPS_SQL = f"""
+WITH t AS (SELECT order_id, MIN(pickup_time) AS picked_up_at, BOOL_OR(cancellation <> '') AS cancelled
+           FROM ({q.CLEAN_TRIPS}) GROUP BY order_id),
+o AS (SELECT order_id, MIN(order_time) AS ordered_at FROM order_lines GROUP BY order_id)
+SELECT o.order_id, ordered_at, picked_up_at,
+       {q.MINUTES.format(start='ordered_at', end='picked_up_at')} AS waited_minutes
+FROM o LEFT JOIN t ON o.order_id = t.order_id
+WHERE picked_up_at > ordered_at + INTERVAL 30 MINUTE OR (picked_up_at IS NULL AND NOT coalesce(cancelled, false))
+"""
