@@ -18,6 +18,7 @@ from plateflow.plans import recommendations as recommendation_plans
 from plateflow.streaming import jobs as stream_jobs
 
 JOBS = {
+    "customer_return_model": model_jobs.customer_return_model,
     "stream_late_pickups": stream_jobs.stream_late_pickups,
     "publish_order_facts": delivery_jobs.publish_order_facts,
     "courier_pay_and_revenue": delivery_jobs.courier_pay_and_revenue,
