@@ -182,14 +182,30 @@ def _plausible(pairs: DataFrame, prints: DataFrame, settings: Settings) -> DataF
     return both.mapInArrow(run, "a binary, b binary")
 
 
+def _marked(docs: DataFrame, wanted: DataFrame, bits: int = 1 << 26) -> DataFrame:
+    """The documents whose ids are in ``wanted``, and few others, without shuffling any text.
+
+    Each task gets a bitmap of fixed size with a bit set for the hash of every
+    wanted id.  The more ids there are, the more other documents share a bit.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(bits))
+    words = (wanted.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at"))
+             .agg(F.expr("bit_or(shiftleft(1L, CAST(slot & 63 AS INT)))").alias("word")).toArrow())
+    bitmap = np.zeros(bits // 64, np.int64)
+    bitmap[words["at"].to_numpy()] = words["word"].to_numpy()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = batch.column(2).to_numpy()
+            yield batch.select([0, 1]).filter(pa.array((bitmap[slots >> 6] >> (slots & 63) & 1).astype(bool)))
+
+    return docs.select("id", "text", slot.alias("slot")).mapInArrow(run, with_id(docs, "text string"))
+
+
 def _full_sets(needed: DataFrame, docs: DataFrame, prints: DataFrame, settings: Settings) -> DataFrame:
     """(fingerprint, shingles) of the needed fingerprints, from one document of each."""
-    ids = prints.join(needed, "fingerprint").select("id").distinct()
-    named = _shingled(docs.join(ids, "id", "left_semi"), settings, sketch=False)
-    # No id leads to these texts, so they are found by their fingerprints.
-    unnamed = (_shingled(docs.where(F.col("id").isNull()), settings, sketch=False)
-               .join(needed, "fingerprint", "left_semi").select(named.columns))
-    sets = (named.union(unnamed)
+    found = _marked(docs, prints.join(needed, "fingerprint", "left_semi").select("id"))
+    sets = (_shingled(found, settings, sketch=False).join(needed, "fingerprint", "left_semi")
             .groupBy("fingerprint").agg(F.first("shingles").alias("shingles")))
     return deal_evenly(sets)
 
