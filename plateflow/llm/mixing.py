@@ -16,7 +16,7 @@ from plateflow.llm.columns import bind
 
 def source_targets(sized: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0),
                    passes: int = 3) -> DataFrame:
-    """(source, source_size, documents, weight, target) for every source.
+    """(source, source_size, weight, target) for every source.
 
     Sources in code-point order, NULL last, take the weights in turn.  Targets
     share the words of all sources by weight; none exceeds ``passes`` times its
@@ -24,8 +24,7 @@ def source_targets(sized: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0
     the state of the queues at the virtual time ``now`` when the budget is
     spent.  The windows here see one row per source.
     """
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"),
-                                         F.count(F.lit(1)).alias("documents"))
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     ranked = totals.select(
         "*", F.element_at(F.array(*map(F.lit, weights)), (turn % len(weights) + 1).cast("int"))
@@ -41,7 +40,7 @@ def source_targets(sized: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0
           - F.coalesce(F.sum(F.lit(passes) * F.col("source_size")).over(before), F.lit(0)))
          / F.sum("weight").over(after)).alias("level"))
     now = F.max(F.when(F.col("level") <= F.col("emptied"), F.col("level"))).over(everything)
-    return timed.select("source", "source_size", "documents", "weight", F.least(
+    return timed.select("source", "source_size", "weight", F.least(
         F.lit(float(passes)) * F.col("source_size"), F.col("weight") * now).alias("target"))
 
 
@@ -58,26 +57,25 @@ def schedule(docs: DataFrame, size: Column, id_col: str = "doc_id", source_col:
     and a source without words is taken once.
 
     Running totals are built in two steps, within hash ranges and across
-    them.  A source of n documents has about sqrt(n) ranges, so no task sorts
-    more than a small part of even the largest source.
+    them, so no task sorts more than a small part of even the largest source.
+    All that is known of a source and its ranges is looked up by the key of the
+    running totals, so the documents themselves are shuffled once.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"),
-                       F.col(source_col).alias("source"), size.cast("long").alias("size"))
-    targets = source_targets(rows.select("source", "size"), weights, passes)
-    queued = (rows.withColumn("place", F.xxhash64(F.lit(seed), "id"))
-              .join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-              .withColumn("range", F.floor((F.col("place") / F.lit(2.0 ** 64) + 0.5)
-                                           * F.ceil(F.sqrt("documents"))))
-              .drop("of"))
-    ranges = queued.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
-    earlier = (Window.partitionBy("source").orderBy("range")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+                       F.xxhash64(F.lit(seed), F.col(id_col)).alias("place"), size.cast("long").alias("size"))
+    # 65,536 ranges of the hash; a key without NULLs lets the join below keep the partitions of the window.
+    keyed = rows.withColumn("range", F.shiftright("place", 48)).withColumn(
+        "queue", F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")))
+    ranges = keyed.groupBy("source", "queue", "range").agg(F.sum("size").alias("size"))
+    targets = source_targets(ranges.select("source", "size"), weights, passes)
+    earlier = (Window.partitionBy("queue").orderBy("range")
                .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = ranges.select(F.col("source").alias("of"), F.col("range").alias("at"),
-                            F.coalesce(F.sum("range_size").over(earlier), F.lit(0)).alias("offset"))
-    within = (Window.partitionBy("source", "range").orderBy("place", "id", "size")
+    offsets = ranges.select("source", "queue", "range", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("offset"))
+    known = (offsets.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
+             .select("queue", "range", "offset", "source_size", "weight", "target"))
+    within = (Window.partitionBy("queue", "range").orderBy("place", "id", "size")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    served = (queued.withColumn("served", F.sum("size").over(within))
-              .join(offsets, F.col("source").eqNullSafe(F.col("of")) & (F.col("range") == F.col("at")))
+    served = (keyed.withColumn("served", F.sum("size").over(within)).join(known, ["queue", "range"])
               .withColumn("served", F.col("served") + F.col("offset")))
     reached = F.floor((F.col("target") - F.col("served") + F.col("size") / 2) / F.col("source_size")) + 1
     return served.select(
