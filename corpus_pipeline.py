@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from plateflow.llm import languages, mixing, near_duplicates, packing, personal_data
 from plateflow.llm.columns import count_words
 from plateflow.llm.sampling import held_out
+from plateflow.llm.tokenizing import ranks_file
 from plateflow.session import work_path
 from plateflow.sources.reader import source_path
 
@@ -56,7 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Tokenize the documents and pack them into training sequences."""
-    return packing.pack_documents(docs, packing.ranks_file()).withColumnRenamed("id", "doc_id")
+    return packing.pack_documents(docs, ranks_file()).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [
