@@ -8,7 +8,6 @@ sequence holds documents on similar subjects.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,9 +17,8 @@ from pyspark.sql import functions as F
 
 from plateflow.llm.columns import with_id
 from plateflow.llm.hashing import WordHasher, small_batches
+from plateflow.llm.tokenizing import byte_pair_encoder, read_ranks
 
-# The tokenizer's split pattern, with possessive quantifiers for speed.
-SPLIT_PATTERN = (r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s")
 END_OF_TEXT = "<|endoftext|>"
 _DIMENSIONS, _BITS = 4, 12
 
@@ -105,15 +103,10 @@ def pack_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", tex
     are packed separately; other columns are not read.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from base64 import b64decode
-
-        import tiktoken
         from pyspark import TaskContext
 
-        with open(ranks_path, "rb") as lines:
-            ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        encoding = tiktoken.Encoding("ranked", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                                     special_tokens={END_OF_TEXT: len(ranks)})
+        ranks = read_ranks(ranks_path)
+        encode = byte_pair_encoder(ranks, {END_OF_TEXT: len(ranks)})
         end = np.array([separator], np.uint32)
         sequence = TaskContext.get().partitionId() << 40
         # Open pieces: id, tokens of the document before it, its tokens, tokens of the document.
@@ -147,7 +140,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", tex
         for batch in small_batches(batches):
             id_type = batch.column(0).type
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = encoding.encode_to_numpy(text or "", allowed_special="all")
+                found = encode(text or "")
                 ids.append(doc)
                 starts.append(0)
                 tokens.append(np.concatenate([found, end]))
@@ -161,8 +154,3 @@ def pack_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", tex
              .repartitionByRange("curve", "id").sortWithinPartitions("curve", "id", "text"))
     return along.select("id", "text").mapInArrow(
         pack, with_id(rows, "start long, ids binary, doc_tokens long, sequence_id long, offset long"))
-
-
-def ranks_file(tokenizer_dir: str | None = None) -> str:
-    """The byte-level rank file in a tokenizer folder, by default the one TOKENIZER_DIR names."""
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")

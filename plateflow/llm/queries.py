@@ -78,7 +78,7 @@ def domain_losses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each document's tokens lie in the training sequences."""
-    packed = packing.pack_documents(_read(spark, source_dir, "documents"), packing.ranks_file())
+    packed = packing.pack_documents(_read(spark, source_dir, "documents"), ranks_file())
     return packed.select(
         F.col("id").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -18,6 +18,7 @@ from plateflow.llm import (domain_scores, languages, mixing, near_duplicates, pa
 from plateflow.llm.columns import count_words
 from plateflow.llm.components import connected_components
 from plateflow.llm.hashing import WordHasher
+from plateflow.llm.tokenizing import ranks_file
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Column names that the operators also use inside.
@@ -237,7 +238,7 @@ def test_packing_is_an_exact_round_trip(docs):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    pieces = packing.pack_documents(docs, packing.ranks_file()).collect()
+    pieces = packing.pack_documents(docs, ranks_file()).collect()
     for i, text in enumerate(odd_texts()):
         if i == 6:  # this row comes twice
             continue
@@ -253,7 +254,14 @@ def test_packing_is_an_exact_round_trip(docs):
             assert offset == end
             end += length
         assert end <= 1024 and end & (end - 1) == 0
-    assert packing.pack_documents(docs.limit(0), packing.ranks_file()).count() == 0
+    assert packing.pack_documents(docs.limit(0), ranks_file()).count() == 0
+
+
+def test_packing_reads_past_long_white_space(spark):
+    text = "a" + " " * 2_000_000 + "word"
+    pieces = packing.pack_documents(spark.createDataFrame([(1, text)], "doc_id long, text string"), ranks_file()).collect()
+    # One token for each letter, space and word, the last space being part of the word, and the separator.
+    assert sum(len(p.ids) // 4 for p in pieces) == 2_000_002
 
 
 def test_hilbert_curve_visits_neighbouring_cells():
