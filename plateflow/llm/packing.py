@@ -8,7 +8,8 @@ sequence holds documents on similar subjects.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -90,6 +91,13 @@ def cut_sequences(sizes: np.ndarray, limit: int, last: bool) -> tuple[np.ndarray
             np.searchsorted(cuts, firsts, "right") - 1)
 
 
+@lru_cache(maxsize=1)
+def _encoder(ranks_path: str) -> Callable[[str], np.ndarray]:
+    """The encoder of a rank file, which a Python worker builds once for all its tasks."""
+    ranks = read_ranks(ranks_path)
+    return byte_pair_encoder(ranks, {END_OF_TEXT: len(ranks)})
+
+
 def pack_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text",
                    limit: int = 1024, separator: int = 0) -> DataFrame:
     """Pieces of documents placed in sequences of at most ``limit`` tokens.
@@ -105,8 +113,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", tex
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        ranks = read_ranks(ranks_path)
-        encode = byte_pair_encoder(ranks, {END_OF_TEXT: len(ranks)})
+        encode = _encoder(ranks_path)
         end = np.array([separator], np.uint32)
         sequence = TaskContext.get().partitionId() << 40
         # Open pieces: id, tokens of the document before it, its tokens, tokens of the document.
