@@ -14,15 +14,12 @@ from plateflow.plans import operations
 from plateflow.plans import orders as order_plan
 from plateflow.plans import quality
 from plateflow.sources import Sources
-from plateflow.sources.catalog import publish
+from plateflow.sources.catalog import files_state, publish, read_state
+from plateflow.sources.reader import source_path
 
 NAMESPACE = "delivery"
 
 
-def _cleaned(s: Sources) -> tuple[DataFrame, DataFrame]:
-    return clean_lines(s.order_lines()), clean_trips(s.courier_trips())
-
-
 # Preparation and validation ---------------------------------------------------------------
 
 def clean_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -48,14 +45,34 @@ def clean_courier_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish(spark, log.select(*TRIP_COLUMNS), NAMESPACE, "trips")
 
 
+def _join_delivered(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return delivered(clean_lines(s.order_lines()), clean_trips(s.courier_trips()))
+
+
+def _feeds_state(spark: SparkSession, source_dir: str) -> str:
+    return files_state(spark, [source_path(source_dir, name) for name in ("order_lines", "courier_trips")])
+
+
 def delivered_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish table ``delivery.delivered_lines`` (and a session view of that name)."""
-    lines, trips = _cleaned(Sources(spark, source_dir))
-    table = publish(spark, delivered(lines, trips), NAMESPACE, "delivered_lines")
+    state = _feeds_state(spark, source_dir)
+    table = publish(spark, _join_delivered(spark, source_dir), NAMESPACE, "delivered_lines", state=state)
     table.createOrReplaceTempView("delivered_lines")
     return table
 
 
+def _delivered(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The published delivered lines of the feeds as they are now.
+
+    The feeds are cleaned and joined once for all metrics: the first metric
+    after a change of their files publishes the table, the others read it.
+    """
+    state = _feeds_state(spark, source_dir)
+    stored = read_state(spark, NAMESPACE, "delivered_lines", state)
+    return delivered_lines(spark, source_dir) if stored is None else stored
+
+
 def validate_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine raw order lines breaking a rule; return rows per rule."""
     s = Sources(spark, source_dir)
@@ -126,23 +143,22 @@ def largest_delivered_order(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def modification_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered pizzas per customer with and without changes."""
-    return order_plan.modification_counts(*_cleaned(Sources(spark, source_dir)))
+    return order_plan.modification_counts(_delivered(spark, source_dir))
 
 
 def modification_counts_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Modification counts read through the ``delivered_lines`` session view.
 
-    The view is lazy, like a SQL view: Catalyst inlines it, so the plan is
-    the one of modification_counts and nothing is written.
+    The view is lazy, like a SQL view: Catalyst inlines the cleaning and the
+    join into the plan, and nothing is written.
     """
-    lines, trips = _cleaned(Sources(spark, source_dir))
-    delivered(lines, trips).createOrReplaceTempView("delivered_lines")
-    return order_plan.modification_counts_of(spark.table("delivered_lines"))
+    _join_delivered(spark, source_dir).createOrReplaceTempView("delivered_lines")
+    return order_plan.modification_counts(spark.table("delivered_lines"))
 
 
 def fully_modified_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered pizzas with both an exclusion and an extra."""
-    return order_plan.fully_modified_items(*_cleaned(Sources(spark, source_dir)))
+    return order_plan.fully_modified_items(_delivered(spark, source_dir))
 
 
 def volume_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -186,8 +202,7 @@ def pizza_modification_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 def topping_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toppings used on delivered pizzas."""
     s = Sources(spark, source_dir)
-    lines, trips = _cleaned(s)
-    return order_plan.topping_usage(lines, trips, s.pizza_recipes(), s.toppings())
+    return order_plan.topping_usage(_delivered(spark, source_dir), s.pizza_recipes(), s.toppings())
 
 
 def recipe_ingredients(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -216,22 +231,22 @@ def signups_by_calendar_week(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def avg_pickup_minutes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean minutes from order to pickup per courier."""
-    return courier_plan.avg_pickup_minutes(*_cleaned(Sources(spark, source_dir)))
+    return courier_plan.avg_pickup_minutes(_delivered(spark, source_dir))
 
 
 def prep_time_by_order_size(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean pickup minutes per order size."""
-    return courier_plan.prep_time_by_order_size(*_cleaned(Sources(spark, source_dir)))
+    return courier_plan.prep_time_by_order_size(_delivered(spark, source_dir))
 
 
 def prep_time_size_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Correlation and slope of pickup minutes on order size."""
-    return courier_plan.prep_time_size_correlation(*_cleaned(Sources(spark, source_dir)))
+    return courier_plan.prep_time_size_correlation(_delivered(spark, source_dir))
 
 
 def avg_distance_per_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean delivery distance per customer."""
-    return courier_plan.avg_distance_per_customer(*_cleaned(Sources(spark, source_dir)))
+    return courier_plan.avg_distance_per_customer(_delivered(spark, source_dir))
 
 
 def delivery_duration_range(spark: SparkSession, source_dir: str) -> DataFrame:

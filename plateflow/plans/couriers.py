@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from plateflow.functions.calendar import (month_start, sunday_week_of_year, weeks_from,
                                           whole_minutes)
 from plateflow.functions.numbers import mean_of, ratio, rounded_percent
-from plateflow.operators.delivery import clean_trips, delivered, trips_with_exact_distance
+from plateflow.operators.delivery import clean_trips, trips_with_exact_distance
 from plateflow.plans import feeds_sql as q
 
 
@@ -48,10 +48,9 @@ FROM couriers GROUP BY week_of_year
 """
 
 
-def avg_pickup_minutes(lines: DataFrame, trips: DataFrame) -> DataFrame:
+def avg_pickup_minutes(delivered_lines: DataFrame) -> DataFrame:
     """Mean truncated minutes from order to pickup per courier, weighted by pizza."""
-    rows = delivered(lines, trips)
-    return rows.groupBy("courier_id").agg(
+    return delivered_lines.groupBy("courier_id").agg(
         F.avg(whole_minutes("order_time", "pickup_time")).alias("avg_minutes"))
 
 
@@ -61,16 +60,15 @@ FROM ({q.DELIVERED}) GROUP BY courier_id
 """
 
 
-def _delivered_orders(lines: DataFrame, trips: DataFrame) -> DataFrame:
-    rows = delivered(lines, trips)
-    return rows.groupBy("order_id").agg(
+def _delivered_orders(delivered_lines: DataFrame) -> DataFrame:
+    return delivered_lines.groupBy("order_id").agg(
         F.count("pizza_id").alias("order_size"),
         F.min(whole_minutes("order_time", "pickup_time")).alias("minutes"))
 
 
-def prep_time_by_order_size(lines: DataFrame, trips: DataFrame) -> DataFrame:
+def prep_time_by_order_size(delivered_lines: DataFrame) -> DataFrame:
     """Mean order-to-pickup minutes per order size, each delivered order once."""
-    return (_delivered_orders(lines, trips).groupBy("order_size")
+    return (_delivered_orders(delivered_lines).groupBy("order_size")
             .agg(F.avg("minutes").alias("avg_minutes")))
 
 
@@ -83,13 +81,13 @@ SELECT order_size, AVG(minutes) AS avg_minutes FROM ({DELIVERED_ORDERS_SQL}) GRO
 """
 
 
-def prep_time_size_correlation(lines: DataFrame, trips: DataFrame) -> DataFrame:
+def prep_time_size_correlation(delivered_lines: DataFrame) -> DataFrame:
     """Pearson correlation and least-squares line of pickup minutes on order size.
 
     One point per delivered order.  The statistics come from one global
     aggregate of exact integer sums, so no point is ever collected.
     """
-    pts = _delivered_orders(lines, trips).select(
+    pts = _delivered_orders(delivered_lines).select(
         F.col("order_size").cast("decimal(38,0)").alias("x"),
         F.col("minutes").cast("decimal(38,0)").alias("y"))
     sums = pts.agg(F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
@@ -126,10 +124,9 @@ FROM m
 """
 
 
-def avg_distance_per_customer(lines: DataFrame, trips: DataFrame) -> DataFrame:
+def avg_distance_per_customer(delivered_lines: DataFrame) -> DataFrame:
     """Mean whole-kilometre distance per customer over delivered pizzas."""
-    rows = delivered(lines, trips)
-    return rows.groupBy("customer_id").agg(
+    return delivered_lines.groupBy("customer_id").agg(
         mean_of(F.sum("distance"), F.count("distance")).alias("avg_distance"))
 
 

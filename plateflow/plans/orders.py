@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from plateflow.functions.calendar import month_start, months_between_starts, weekday_name
 from plateflow.functions.numbers import mean_of, ratio
 from plateflow.functions.text import id_array
-from plateflow.operators.delivery import (clean_lines, clean_trips, delivered, is_modified,
+from plateflow.operators.delivery import (clean_lines, clean_trips, is_modified,
                                           order_facts, picked_up_raw, trip_facts,
                                           trips_with_exact_distance)
 from plateflow.plans import feeds_sql as q
@@ -111,19 +111,13 @@ GROUP BY t.order_id ORDER BY item_count DESC, t.order_id LIMIT 1
 """
 
 
-def modification_counts(lines: DataFrame, trips: DataFrame) -> DataFrame:
+def modification_counts(delivered_lines: DataFrame) -> DataFrame:
     """Per customer, delivered pizzas without and with a change, and the smallest change pair.
 
-    ``lines`` and ``trips`` are the cleaned feeds.  Delivered rows are first
-    counted per (customer, exclusions, extras), so the representative pair is
-    chosen over a handful of rows per customer.
+    Delivered rows are first counted per (customer, exclusions, extras), so
+    the representative pair is chosen over a handful of rows per customer.
     """
-    return modification_counts_of(delivered(lines, trips))
-
-
-def modification_counts_of(delivered_rows: DataFrame) -> DataFrame:
-    """``modification_counts`` over rows already in the delivered-lines layout."""
-    combos = (delivered_rows.groupBy("customer_id", "exclusions", "extras")
+    combos = (delivered_lines.groupBy("customer_id", "exclusions", "extras")
               .agg(F.count(F.lit(1)).alias("_n")))
     unchanged = ~is_modified("exclusions") & ~is_modified("extras")
     out = combos.groupBy("customer_id").agg(
@@ -150,9 +144,9 @@ FROM firsts f WHERE rn = 1
 """
 
 
-def fully_modified_items(lines: DataFrame, trips: DataFrame) -> DataFrame:
+def fully_modified_items(delivered_lines: DataFrame) -> DataFrame:
     """One row: delivered pizzas with both an exclusion and an extra, and the smallest customer."""
-    both = delivered(lines, trips).where(is_modified("exclusions") & is_modified("extras"))
+    both = delivered_lines.where(is_modified("exclusions") & is_modified("extras"))
     return both.agg(F.min("customer_id").alias("customer_id"),
                     F.count(F.lit(1)).alias("item_count"))
 
@@ -316,15 +310,14 @@ FROM ({q.CLEAN_LINES}) l JOIN pizza_types pt ON l.pizza_id = pt.pizza_id GROUP B
 """
 
 
-def topping_usage(lines: DataFrame, trips: DataFrame, pizza_recipes: DataFrame,
-                  toppings: DataFrame) -> DataFrame:
+def topping_usage(delivered_lines: DataFrame, pizza_recipes: DataFrame, toppings: DataFrame) -> DataFrame:
     """Times each topping went onto delivered pizzas, after exclusions and extras.
 
     Delivered pizzas are counted per (pizza, exclusions, extras) before any
     list is parsed, so the list work runs once per distinct combination, not
     once per pizza; counts then explode by topping and sum.
     """
-    combos = (delivered(lines, trips).groupBy("pizza_id", "exclusions", "extras")
+    combos = (delivered_lines.groupBy("pizza_id", "exclusions", "extras")
               .agg(F.count(F.lit(1)).alias("_n")))
     recipes = pizza_recipes.select("pizza_id", id_array("toppings").alias("_standard"))
     used = (combos.join(recipes, "pizza_id", "left").select(

@@ -9,12 +9,14 @@ versions are left for a retention job).
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import re
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plateflow.session import work_path
 
@@ -60,21 +62,35 @@ def _fs_listing(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
     return out
 
 
-def latest_version(spark: SparkSession, namespace: str, name: str) -> str | None:
-    """Folder of the newest complete version of a published table, or None."""
+def files_state(spark: SparkSession, paths: list[str]) -> str:
+    """A tag for the Parquet files under ``paths`` that changes when a file is added, removed or rewritten."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+             .select("path", "length", "modificationTime"))
+    count, bits, total = files.select(F.xxhash64("path", "length", F.unix_micros("modificationTime")).alias("file")).agg(
+        F.count(F.lit(1)), F.bit_xor("file"), F.sum(F.col("file").cast("decimal(38,0)"))).first()
+    return hashlib.sha1(f"{count} {bits} {total}".encode()).hexdigest()[:16]
+
+
+def latest_version(spark: SparkSession, namespace: str, name: str, state: str = "") -> str | None:
+    """Folder of the newest complete version of a published table, or None.
+
+    With ``state``, only versions published for that state of their sources count.
+    """
     folder = posixpath.join(namespace_path(spark, namespace), _checked(name))
-    done = sorted(v for v, ok in _fs_listing(spark, folder) if ok and v.startswith("v"))
+    done = sorted(v for v, ok in _fs_listing(spark, folder) if ok and v.startswith("v") and v.endswith(state))
     return posixpath.join(folder, done[-1]) if done else None
 
 
 def publish(spark: SparkSession, df: DataFrame, namespace: str, name: str,
-            partition_by: list[str] | None = None) -> DataFrame:
+            partition_by: list[str] | None = None, state: str | None = None) -> DataFrame:
     """Write ``df`` as the new version of ``namespace.name`` and return the published table.
 
-    The catalog keeps pointing at the previous version until the new one is complete.
+    The catalog keeps pointing at the previous version until the new one is
+    complete.  ``state`` notes which state of its sources (``files_state``,
+    taken before they are read) the version was made from, for ``read_state``.
     """
     folder = posixpath.join(ensure_namespace(spark, namespace), _checked(name))
-    version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}" + (f"-{state}" if state else "")
     path = posixpath.join(folder, version)
     writer = df.write.mode("errorifexists")
     if partition_by:
@@ -110,3 +126,12 @@ def read_published(spark: SparkSession, namespace: str, name: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"{table} has never been published")
     return register(spark, namespace, name, path)
+
+
+def read_state(spark: SparkSession, namespace: str, name: str, state: str) -> DataFrame | None:
+    """The version of a published table made from this state of its sources, or None.
+
+    It is read from its own folder, which never changes, so a later publish does not disturb the reader.
+    """
+    path = latest_version(spark, namespace, name, state)
+    return None if path is None else spark.read.parquet(path)

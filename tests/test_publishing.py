@@ -117,3 +117,28 @@ def test_trip_quarantine_holds_exactly_the_unparseable_rows(spark, odd_dir):
     assert expected
     ok, why = same_rows([tuple(r) for r in stored.collect()], expected)
     assert ok, why
+
+
+def test_delivery_metrics_share_one_table_until_the_feeds_change(spark, tmp_path):
+    from plateflow.sources.catalog import namespace_path
+
+    def versions():
+        folder = os.path.join(namespace_path(spark, "delivery"), "delivered_lines")
+        return set(os.listdir(folder)) if os.path.isdir(folder) else set()
+
+    def order(number):
+        # Made-up orders of one customer, each picked up after ten minutes.
+        lines = spark.sql(f"SELECT {number}L AS order_id, 7L AS customer_id, 1L AS pizza_id, '' AS exclusions, "
+                          "'2' AS extras, TIMESTAMP_NTZ'2021-01-01 10:00:00' AS order_time")
+        trips = spark.sql(f"SELECT {number}L AS order_id, 3L AS courier_id, '2021-01-01 10:10:00' AS pickup_time, "
+                          "'4km' AS distance, '9 mins' AS duration, '' AS cancellation")
+        lines.write.mode("append").parquet(str(tmp_path / "order_lines.parquet"))
+        trips.write.mode("append").parquet(str(tmp_path / "courier_trips.parquet"))
+
+    before = versions()
+    for count in (1, 2):
+        order(count)
+        assert [tuple(r) for r in JOBS["modification_counts"](spark, str(tmp_path)).collect()] == [(7, "", "2", 0, count)]
+        assert JOBS["avg_pickup_minutes"](spark, str(tmp_path)).collect()[0].avg_minutes == 10
+        assert JOBS["fully_modified_items"](spark, str(tmp_path)).collect()[0].item_count == 0
+        assert len(versions() - before) == count
