@@ -22,6 +22,30 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+# Arrays that grow inside ``aggregate`` are copied at every step, so long ones are built from blocks of this size.
+BLOCK = 256
+
+
+def blocks_of(values: Column) -> Column:
+    """A non-empty array cut into arrays of ``BLOCK`` elements, the last one shorter."""
+    return F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / BLOCK).cast("int")),
+                       lambda k: F.slice(values, k * BLOCK + 1, F.lit(BLOCK)))
+
+
+def running_totals(values: Column) -> Column:
+    """For every element of an array of ints, the sum of all up to and including it."""
+    def add(totals: Column, value: Column) -> Column:
+        return F.concat(totals, F.array(F.element_at(totals, -1) + value))
+
+    def join(blocks: Column) -> Column:
+        before = F.aggregate(blocks, F.array(F.lit(0)), lambda acc, block: add(acc, F.element_at(block, -1)))
+        return bind(before, lambda offsets: F.flatten(F.transform(blocks, lambda block, k: F.transform(
+            F.slice(block, 2, BLOCK), lambda total: total + F.get(offsets, k)))))
+
+    totals = F.transform(blocks_of(values), lambda block: F.aggregate(block, F.array(F.lit(0)), add))
+    return F.when(F.size(values) == 0, F.array().cast("array<int>")).otherwise(bind(totals, join))
+
+
 def split_words(text: Column) -> Column:
     """The words of a text in order; empty for NULL and for text without words."""
     trimmed = F.btrim(text, F.lit(SPACES))

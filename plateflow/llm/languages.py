@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -123,20 +124,43 @@ def windows_of(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndar
     return windows, first
 
 
-def train_network(labelled: DataFrame, settings: NetworkSettings = NetworkSettings()) -> ByteNetwork:
-    """A network fitted to ``labelled`` (id, text, lang); rows without text or language are skipped."""
+def foreign_texts(texts: list[str]) -> list[str]:
+    """The texts with other letters for theirs, as examples of languages that nobody labelled.
+
+    Every text exchanges its 26 letters by a rule of its own, in turn for other Latin
+    ones and for 26 neighbouring characters elsewhere in Unicode; all else stays.
+    """
+    rng = np.random.default_rng(3)
+    found = []
+    for number, text in enumerate(texts):
+        first = ord("a") if number % 2 else int(rng.integers(0x0250, 0xD000))
+        other = [chr(first + k) for k in rng.permutation(26)]
+        found.append(text.translate({ord(old): new for letter, own in zip(ascii_lowercase, other)
+                                     for old, new in ((letter, own), (letter.upper(), own.upper()))}))
+    return found
+
+
+def train_network(labelled: DataFrame, settings: NetworkSettings = NetworkSettings(),
+                  reject_foreign: bool = False) -> ByteNetwork:
+    """A network fitted to ``labelled`` (id, text, lang); rows without text or language are skipped.
+
+    With ``reject_foreign`` it also learns to answer ``und`` for texts in none of these languages.
+    """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sample = sample_per_label(usable, "lang", "id", settings.per_language)
     room = F.greatest(F.length("text") - settings.excerpt, F.lit(0)) + 1
     excerpts = sample.select("lang", F.substring(
         F.col("text"), (F.pmod(F.xxhash64("id"), room) + 1).cast("int"), F.lit(settings.excerpt)).alias("text"))
     found = excerpts.toArrow().sort_by([("lang", "ascending"), ("text", "ascending")]).combine_chunks()
-    languages = sorted(set(found["lang"].to_pylist()))
+    texts, known = found["text"].to_pylist(), found["lang"].to_pylist()
+    languages = sorted(set(known))
+    if reject_foreign and languages:
+        texts, known = texts + foreign_texts(texts), known + [UNDETERMINED] * len(texts)
+        languages.append(UNDETERMINED)
     network = ByteNetwork(languages, settings)
     if len(languages) > 1:
-        texts = pa.array(found["text"].to_pylist(), pa.string())
-        windows, first = windows_of(*text_bytes(texts), settings.window)
-        labels = np.repeat([languages.index(lang) for lang in found["lang"].to_pylist()], np.diff(first))
+        windows, first = windows_of(*text_bytes(pa.array(texts, pa.string())), settings.window)
+        labels = np.repeat([languages.index(lang) for lang in known], np.diff(first))
         network.train(windows, labels)
     return network
 

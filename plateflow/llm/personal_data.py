@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plateflow.llm.columns import bind
+from plateflow.llm.columns import bind, blocks_of, running_totals
 
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int,score:double>>"
 # Characters before and after a span that are searched for context words.
@@ -116,9 +116,6 @@ def _spans(text: Column, kind: Kind) -> Column:
     reach, some = F.lit(CONTEXT_CHARS), CONTEXT_CHARS // 2
 
     def locate(gaps: Column, found: Column) -> Column:
-        pieces = F.transform(found, lambda m, i: F.struct(
-            m.alias("match"), F.get(gaps, i).alias("before"), i.alias("i")))
-
         def context(i: Column) -> Column:
             before = F.transform(F.sequence(F.greatest(i - some, F.lit(0)), i), lambda k: F.concat(
                 F.coalesce(F.right(F.get(found, k - 1), reach), F.lit("")), F.right(F.get(gaps, k), reach)))
@@ -127,19 +124,15 @@ def _spans(text: Column, kind: Kind) -> Column:
             return F.lower(F.concat(F.right(F.array_join(before, ""), reach), F.lit(" "),
                                     F.left(F.array_join(after, ""), reach)))
 
-        def step(acc: Column, piece: Column) -> Column:
-            start = acc["at"] + F.length(piece["before"])
-            end = start + F.length(piece["match"])
-            score = F.lit(kind.score) + F.when(context(piece["i"]).rlike(kind.context), 0.3).otherwise(0.0)
-            span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"),
+        def span(match: Column, i: Column, end: Column) -> Column:
+            score = F.lit(kind.score) + F.when(context(i).rlike(kind.context), 0.3).otherwise(0.0)
+            return F.struct(F.lit(kind.name).alias("kind"), (end - F.length(match)).alias("start"),
                             end.alias("end"), F.least(score, F.lit(1.0)).alias("score"))
-            confirmed = F.lit(True) if kind.confirm is None else kind.confirm(piece["match"])
-            return F.struct(end.alias("at"),
-                            F.when(confirmed, F.concat(acc["spans"], F.array(span)))
-                            .otherwise(acc["spans"]).alias("spans"))
 
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN_TYPE).alias("spans"))
-        return F.aggregate(pieces, start, step, lambda acc: acc["spans"])
+        lengths = F.transform(found, lambda match, i: F.length(F.get(gaps, i)) + F.length(match))
+        confirm = kind.confirm or (lambda match: F.lit(True))
+        return bind(bind(lengths, running_totals), lambda ends: F.array_compact(F.transform(
+            found, lambda match, i: F.when(confirm(match), span(match, i, F.get(ends, i))))))
 
     located = bind(F.split(text, kind.pattern, -1), lambda gaps: bind(
         F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), lambda found: locate(gaps, found)))
@@ -168,16 +161,26 @@ def mask_spans(text: Column, spans: Column) -> Column:
     Where spans overlap, the text they cover together is replaced once per
     span that reaches beyond the earlier ones.
     """
-    def mask(ordered: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    def mask_block(done: Column, block: Column) -> Column:
+        # Only the part of the text that the block covers is searched for its spans.
+        last = F.array_max(F.transform(block, lambda span: span["end"]))
+        part = F.substring(text, done["at"] + 1, F.greatest(last - done["at"], F.lit(0)))
 
-        def step(acc: Column, span: Column) -> Column:
-            gap = F.substring(text, acc["at"] + 1, F.greatest(span["start"] - acc["at"], F.lit(0)))
+        def step(acc: Column, span: Column, part: Column) -> Column:
+            gap = F.substring(part, acc["at"] - done["at"] + 1, F.greatest(span["start"] - acc["at"], F.lit(0)))
             tag = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
             return F.when(span["end"] <= acc["at"], acc).otherwise(F.struct(
                 span["end"].alias("at"), F.concat(acc["parts"], F.array(gap, tag)).alias("parts")))
 
-        return F.aggregate(ordered, start, step, lambda acc: F.concat(
+        start = F.struct(done["at"].alias("at"), F.array().cast("array<string>").alias("parts"))
+        return bind(part, lambda part: F.aggregate(
+            block, start, lambda acc, span: step(acc, span, part),
+            lambda acc: F.struct(acc["at"].alias("at"), F.concat(
+                done["parts"], F.array(F.array_join(acc["parts"], ""))).alias("parts"))))
+
+    def mask(ordered: Column) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+        return F.aggregate(blocks_of(ordered), start, mask_block, lambda acc: F.concat(
             F.array_join(acc["parts"], ""), F.substring(text, acc["at"] + 1, F.length(text))))
 
     by_start = F.sort_array(F.transform(spans, lambda s: F.struct(

@@ -38,21 +38,24 @@ def _squared(points: np.ndarray, queries: np.ndarray) -> np.ndarray:
     return np.einsum("qcd,qcd->qc", gap, gap)
 
 
-def beam_search(vectors: np.ndarray, graph: np.ndarray, start: int, queries: np.ndarray,
+def beam_search(vectors: np.ndarray, graph: np.ndarray, starts: np.ndarray, queries: np.ndarray,
                 beam: int) -> tuple[np.ndarray, np.ndarray]:
     """Nodes and squared distances of the ``beam`` best nodes found for each query, nearest first.
 
-    All queries advance together, each expanding its nearest unexpanded node,
+    A search starts from the nearest of the nodes ``starts``.  All queries advance together, each expanding its nearest unexpanded node,
     until none has one left.  Missing neighbours are -1.
     """
     rows = np.arange(len(queries))
     nodes = np.full((len(queries), beam), -1)
     distances = np.full((len(queries), beam), np.inf, np.float32)
     expanded = np.ones((len(queries), beam), bool)
-    nodes[:, 0], expanded[:, 0] = start, False
-    distances[:, 0] = _squared(vectors[None, [start]], queries)[:, 0]
+    first = _squared(vectors[None, starts], queries)
+    nearest = np.argsort(first, axis=1, kind="stable")[:, :beam]
+    used = nearest.shape[1]
+    nodes[:, :used], expanded[:, :used] = starts[nearest], False
+    distances[:, :used] = np.take_along_axis(first, nearest, axis=1)
     seen = np.zeros((len(queries), len(vectors)), bool)
-    seen[:, start] = True
+    seen[:, starts] = True
     active = rows
     while len(active):
         best = np.argmin(np.where(expanded[active], np.inf, distances[active]), axis=1)
@@ -121,27 +124,41 @@ def _link_back(vectors: np.ndarray, graph: np.ndarray, block: np.ndarray, relax:
                 [graph[targets[rows]], back[rows, :width]], axis=1), degree, relax)
 
 
-def build_graph(vectors: np.ndarray, settings: GraphSettings) -> tuple[np.ndarray, int]:
-    """Neighbour lists of a graph over the vectors, and the node where searches start.
+def spread_nodes(vectors: np.ndarray, count: int) -> np.ndarray:
+    """``count`` nodes far from each other: the most central one, then always the farthest from all taken."""
+    taken = [int(np.argmin(((vectors - vectors.mean(axis=0)) ** 2).sum(axis=1)))]
+    gaps = np.full(len(vectors), np.inf)
+    while len(taken) < min(count, len(vectors)):
+        gaps = np.minimum(gaps, ((vectors - vectors[taken[-1]]) ** 2).sum(axis=1))
+        taken.append(int(np.argmax(gaps)))
+    return np.array(taken)
+
+
+def build_graph(vectors: np.ndarray, settings: GraphSettings) -> tuple[np.ndarray, np.ndarray]:
+    """Neighbour lists of a graph over the vectors, and the nodes where searches start.
+
+    A search cannot leave a tight group that fills its whole beam.  There are at
+    most as many such groups as beams fit into the vectors, and twice as many
+    well-spread starts, so every one of them is entered directly.
 
     Vectors join in growing blocks, each searched for in the graph so far; a
     second pass searches for every vector again in the finished graph.
     """
     count = len(vectors)
-    start = int(np.argmin(((vectors - vectors.mean(axis=0)) ** 2).sum(axis=1)))
+    starts = spread_nodes(vectors, 2 * count // settings.beam + 1)
     order = np.random.default_rng(11).permutation(count)
-    order = np.concatenate([[start], order[order != start]])
+    order = np.concatenate([starts, order[~np.isin(order, starts)]])
     graph = np.full((count, settings.degree), -1)
     for relax in (1.0, settings.relax):
-        at = 1 if relax == 1.0 else 0
+        at = len(starts) if relax == 1.0 else 0
         while at < count:
             block = order[at:at + (min(at, 500) if relax == 1.0 else 500)]
-            found, _ = beam_search(vectors, graph, start, vectors[block], settings.beam)
+            found, _ = beam_search(vectors, graph, starts, vectors[block], settings.beam)
             graph[block] = robust_prune(
                 vectors, block, np.concatenate([found, graph[block]], axis=1), settings.degree, relax)
             _link_back(vectors, graph, block, relax)
             at += len(block)
-    return graph, start
+    return graph, starts
 
 
 def usable_vector(vector: Column) -> Column:
@@ -153,7 +170,7 @@ def usable_vector(vector: Column) -> Column:
 
 def build_index(rows: DataFrame, neighbours: int, id_col: str, vector_col: str,
                 settings: GraphSettings = GraphSettings()) -> DataFrame:
-    """Graph rows (shard, dimension, node, start, ids, vector, links) over all usable vectors.
+    """Graph rows (shard, dimension, node, is_start, ids, vector, links) over all usable vectors.
 
     Equal vectors become one node that lists its ``neighbours`` + 1 smallest
     ids, enough to answer any query however many rows share the vector.
@@ -171,16 +188,16 @@ def build_index(rows: DataFrame, neighbours: int, id_col: str, vector_col: str,
 
     def graph(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values("ids", key=lambda ids: ids.map(lambda i: i[0])).reset_index(drop=True)
-        links, start = build_graph(np.stack(shard["vector"]).astype(np.float32), settings)
+        links, starts = build_graph(np.stack(shard["vector"]).astype(np.float32), settings)
         return shard[["shard", "dimension", "ids", "vector"]].assign(
-            node=np.arange(len(shard)), start=start, links=list(links))
+            node=np.arange(len(shard)), is_start=np.isin(np.arange(len(shard)), starts), links=list(links))
 
     kinds = dict(usable.dtypes)
     # A shard is little data but much work: with a fixed number of partitions, small ones are not merged.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return dealt.repartition(partitions, "dimension", "shard").groupBy("dimension", "shard").applyInPandas(
         graph, f"shard long, dimension int, ids array<{kinds['id']}>, vector {kinds['vector']}, "
-               "node long, start long, links array<long>")
+               "node long, is_start boolean, links array<long>")
 
 
 def nearest_neighbours(rows: DataFrame, queries: DataFrame, neighbours: int = 10, id_col: str = "vec_id",
@@ -220,7 +237,7 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, neighbours: int = 10
         out: list[tuple] = []
         for at in range(0, len(points), 250):
             part = points[at:at + 250]
-            nodes, _ = beam_search(vectors.astype(np.float32), links, int(graph["start"].iloc[0]),
+            nodes, _ = beam_search(vectors.astype(np.float32), links, np.flatnonzero(graph["is_start"]),
                                    part.astype(np.float32), settings.beam)
             exact = np.sqrt(_squared(vectors[nodes].astype(np.float64), part.astype(np.float64)))
             for query, own, distances in zip(names[at:at + 250], nodes, exact):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from plateflow.llm import (domain_scores, languages, mixing, near_duplicates, packing, personal_data, quality,
                            toxicity, vectors, web_pages)
-from plateflow.llm.columns import count_words
+from plateflow.llm.columns import count_words, running_totals
 from plateflow.llm.components import connected_components
 from plateflow.llm.hashing import WordHasher
 from plateflow.llm.tokenizing import ranks_file
@@ -165,6 +165,35 @@ def test_nearest_vectors_reach_brute_force(spark):
     assert vectors.nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_searches_enter_every_tight_group_of_vectors():
+    rng = np.random.default_rng(7)
+    for groups in (20, 40):
+        centres = rng.normal(size=(groups, 32))
+        points = np.repeat(centres, 4000 // groups, axis=0) + 0.01 * rng.normal(size=(4000, 32))
+        graph, starts = vectors.build_graph(points.astype(np.float32), vectors.GraphSettings())
+        asked = np.arange(0, 4000, 50)
+        found, _ = vectors.beam_search(points.astype(np.float32), graph, starts, points[asked].astype(np.float32), 64)
+        hits = sum(len(set(np.argsort(((points - points[i]) ** 2).sum(axis=1))[:11]) & set(own[:11]))
+                   for i, own in zip(asked, found))
+        assert hits >= 0.9 * 11 * len(asked), groups
+
+
+def test_running_totals_over_several_blocks(spark):
+    sizes = [0, 1, 2, 255, 256, 257, 600]
+    rows = spark.createDataFrame([(n, [(i * 7) % 5 for i in range(n)]) for n in sizes], "n int, v array<int>")
+    for row in rows.select("n", "v", running_totals(F.col("v")).alias("sums")).collect():
+        assert row.sums == np.cumsum(row.v).tolist(), row.n
+
+
+def test_many_addresses_in_one_text(spark):
+    # Made-up addresses of a documentation domain.
+    addresses = [f"a{i}@example.com" for i in range(5000)]
+    rows = spark.createDataFrame([(1, "x " + " ".join(addresses) + " y")], "doc_id bigint, text string")
+    text, spans = by_id(personal_data.find_personal_data(rows), "doc_id", "text", "spans")[1]
+    assert [text[s.start:s.end] for s in spans] == addresses
+    assert by_id(personal_data.mask_personal_data(rows), "doc_id", "text")[1] == "x " + "<EMAIL> " * 5000 + "y"
+
+
 def test_personal_data_is_found_and_masked(spark, docs):
     # Made-up personal data: documentation domains, test card and sample account numbers.
     texts = ["write to a.b@example.com_x@example.org, or call +1 (555) 010-9999.",

@@ -40,3 +40,13 @@ def test_near_copies_without_an_id_are_dropped(spark):
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
     assert sorted(str(row.doc_id) for row in kept) == ["7", "9", "None", "None"]
     assert sorted((row.text or "")[:5] for row in kept) == ["", "alone", "other", "word0"]
+
+
+def test_only_texts_in_unknown_languages_are_dropped(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    foreign = ["Все счастливые семьи похожи друг на друга, каждая несчастливая семья несчастлива по-своему.",
+               "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.", "12 %", None]
+    added = spark.createDataFrame([(-1 - i, text, None) for i, text in enumerate(foreign)], docs.schema)
+    kept = corpus_pipeline.keep_known_languages(spark, docs.union(added), sf001)
+    assert kept.where("doc_id < 0").count() == 0
+    assert kept.count() == docs.where("text rlike '[A-Za-z]'").count()
