@@ -20,14 +20,21 @@ from plateflow.llm.tokenizing import ranks_file
 from plateflow.session import work_path
 from plateflow.sources.reader import source_path
 
+# The network's probability from which a document counts as written in an unknown language.
+SURELY_FOREIGN = 0.9
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents in no language that the network knows: NULL, empty and letterless texts."""
+    """Drop documents in no language that the network knows, and NULL, empty and letterless texts.
+
+    A few words can belong to any language, so a document is dropped as foreign only when the network is sure.
+    """
     network = languages.train_network(docs.where(~held_out(F.col("doc_id")))
-                                      .select(F.col("doc_id").alias("id"), "text", "lang"))
+                                      .select(F.col("doc_id").alias("id"), "text", "lang"), reject_foreign=True)
     whole = docs.select(F.struct("*").alias("row"), "text")
     found = languages.identify_languages(whole, network, id_col="row")
-    return found.where(F.col("lang_pred") != languages.UNDETERMINED).select("id.*")
+    unsure = (F.col("score") > 0) & (F.col("score") < SURELY_FOREIGN)
+    return found.where((F.col("lang_pred") != languages.UNDETERMINED) | unsure).select("id.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
