@@ -27,7 +27,8 @@ _TAG = re.compile(
     r"|<(?P<close>/?)(?P<name>[a-zA-Z][a-zA-Z0-9-]*+)"
     r"(?P<attributes>(?:[^>=]++|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))?+)*+)>?",
     re.DOTALL | re.IGNORECASE)
-_BLANKS = re.compile(r"[ \t\n\x0b\x0c\r]+")
+# White space of any kind, no-break spaces included.
+_BLANKS = re.compile(r"\s+")
 _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption "
     "figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre "
@@ -35,6 +36,7 @@ _BLOCKS = frozenset(
 _CONTAINERS = frozenset(
     "article aside blockquote body details dialog div dl fieldset figure footer form head header li main "
     "menu nav ol section table td tr ul".split())
+_INLINE = frozenset("a b em font i ins label small span strong".split())
 _FURNITURE = frozenset("aside dialog fieldset footer form head header menu nav".split())
 _CONTENT = frozenset(("article", "main"))
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
@@ -43,7 +45,12 @@ _FURNITURE_NAME = re.compile(
     r"(?<![^\s\"'])(?:(?:site|page|main|global|primary|secondary|left|right|top|bottom)[-_])?(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|header|"
     r"login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|"
     r"share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)"
-    r"(?:[-_](?:left|right|top|bottom|primary|secondary|area|box|list|section|\d+))?(?![^\s\"'])", re.IGNORECASE)
+    r"(?:[-_](?:left|right|top|bottom|primary|secondary|area|box|list|section|\d+))?(?![^\s\"'])"
+    # What stands around articles, named with its place or content: "post-comments", "related-articles".
+    r"|(?<![^\s\"'])(?:(?:article|blog|content|entry|post|reader|story|user)[-_])?"
+    r"(?:ads?|advert\w*|comments?|cookies?|newsletter|promo\w*|related|replies|share|sharing|sidebar|social|subscribe)"
+    r"(?:[-_](?:articles?|banner|bar|buttons?|consent|content|form|items|links|notice|posts|signup|stories|thread))?"
+    r"(?![^\s\"'])", re.IGNORECASE)
 
 # Example blocks: region (1 content, 0 unknown, -1 furniture), words and link density of the
 # block, of the one before and of the one after; and whether the block is main text.
@@ -62,9 +69,13 @@ EXAMPLES = np.array([
     # Long text before a heading, a short line, a link or nothing.
     (0, 45, 0.0, 50, 0.0, 0, 0.0, 1), (0, 80, 0.0, 3, 0.0, 4, 0.0, 1), (0, 30, 0.0, 60, 0.0, 2, 1.0, 1),
     (0, 26, 0.1, 0, 0.0, 12, 0.0, 1), (0, 150, 0.0, 5, 0.0, 20, 0.0, 1), (0, 60, 0.0, 1, 1.0, 1, 1.0, 1),
-    # Furniture of every length.
-    *((-1, words, 0.0, before, 0.0, after, 0.0, 0)
-      for words in (1, 4, 8, 14, 18, 19, 20, 21, 22, 23, 24, 26, 35, 60, 90, 150)
+    # First headings, and items of lists between each other and next to long text.
+    (0, 3, 0.0, 0, 0.0, 60, 0.0, 1), (0, 6, 0.0, 0, 0.0, 35, 0.0, 1), (0, 2, 0.0, 3, 1.0, 80, 0.0, 1),
+    *((0, words, 0.0, before, 0.0, after, 0.0, 1)
+      for words in (1, 2, 4, 9, 14) for before, after in ((50, 50), (50, 4), (4, 50), (4, 4), (1, 1))),
+    # Content and furniture of every length.
+    *((region, words, 0.0, before, 0.0, after, 0.0, int(region > 0))
+      for region in (-1, 1) for words in (1, 4, 8, 14, 18, 19, 20, 21, 22, 23, 24, 26, 35, 60, 90, 150)
       for before, after in ((0, 0), (40, 40), (4, 60), (60, 4))),
 ])
 
@@ -88,6 +99,12 @@ def grow_tree(table: np.ndarray) -> tuple | int:
     return best[1], best[2], grow_tree(table[low]), grow_tree(table[~low])
 
 
+def _named_furniture(attributes: str) -> bool:
+    """Whether an element's class, id or role says that it is no part of an article."""
+    named = " ".join(_NAMED.findall(attributes)) if attributes else ""
+    return bool(named and _FURNITURE_NAME.search(named))
+
+
 def _region(name: str, attributes: str, around: int) -> int:
     """The region inside an element: 1 content, 0 unknown, -1 furniture by its class, id or role, -2 by its element.
 
@@ -99,30 +116,34 @@ def _region(name: str, attributes: str, around: int) -> int:
         return 1
     if name == "body" or around == -2:
         return around
-    named = " ".join(_NAMED.findall(attributes)) if attributes else ""
-    if named and _FURNITURE_NAME.search(named):
+    if _named_furniture(attributes):
         return -1
     return 1 if name in _CONTENT else around
 
 
 def text_blocks(page: str) -> list[tuple[int, str, int, int]]:
-    """The page's non-empty text blocks in order: region, text, words and linked words."""
+    """The page's non-empty text blocks in order: region, text, words and linked words.
+
+    Buttons and inline elements named as furniture are left out of their block.
+    """
     blocks: list[tuple[int, str, int, int]] = []
     open_elements: list[tuple[str, int]] = []
     parts: list[str] = []
     linked: list[str] = []
     region, in_link, at = 0, False, 0
+    # Whether the block's own element is named as furniture; the inline element being left out, and its depth.
+    own, skipped, depth = False, "", 0
 
     def close_block() -> None:
         text = _BLANKS.sub(" ", html.unescape("".join(parts))).strip(" ")
         if text:
             links = len(_BLANKS.sub(" ", html.unescape("".join(linked))).split())
-            blocks.append((max(region, -1), text, text.count(" ") + 1, links))
+            blocks.append((-1 if own else max(region, -1), text, text.count(" ") + 1, links))
         parts.clear()
         linked.clear()
 
     for tag in _TAG.finditer(page):
-        if tag.start() > at:
+        if tag.start() > at and not skipped:
             parts.append(page[at:tag.start()])
             if in_link:
                 linked.append(page[at:tag.start()] + " ")
@@ -131,13 +152,19 @@ def text_blocks(page: str) -> list[tuple[int, str, int, int]]:
         if name is None:
             continue
         name = name.lower()
-        if name == "a":
+        if skipped and name not in _BLOCKS:
+            depth += (-1 if tag["close"] else 1) if name == skipped else 0
+            skipped = skipped if depth else ""
+        elif name == "button" or name in _INLINE and _named_furniture(tag["attributes"]):
+            skipped, depth = ("", 0) if tag["close"] else (name, 1)
+        elif name == "a":
             in_link = not tag["close"]
         elif name == "br":
             parts.append(" ")
         elif name in _BLOCKS:
             close_block()
-            in_link = False
+            in_link, skipped, depth = False, "", 0
+            own = name not in _CONTAINERS and not tag["close"] and _named_furniture(tag["attributes"])
             if name not in _CONTAINERS:
                 continue
             if not tag["close"]:
@@ -147,7 +174,8 @@ def text_blocks(page: str) -> list[tuple[int, str, int, int]]:
                 while open_elements.pop()[0] != name:
                     pass
                 region = open_elements[-1][1] if open_elements else 0
-    parts.append(page[at:])
+    if not skipped:
+        parts.append(page[at:])
     close_block()
     return blocks
 

@@ -348,6 +348,23 @@ def test_article_text_in_plain_elements_is_kept():
         assert web_pages.main_text(page, tree) == prose(1, 50), words
 
 
+def test_furniture_inside_articles_is_dropped():
+    tree = web_pages.grow_tree(web_pages.EXAMPLES)
+    text, other = prose(1, 50), prose(2, 30)
+    for inner in (f"<p class='advert'>{other}</p>", f"<div class='post-comments'><p>{other}</p></div>",
+                  f"<div class='related-articles'><p>{other}</p></div>", f"<p><button>{other}</button></p>", "<p>&nbsp;</p>"):
+        assert web_pages.main_text(f"<main><p>{text}</p>{inner}<p>{text}</p></main>", tree) == f"{text}\n{text}", inner
+    page = f"<article><p>One <span class='ad'>buy <span>this</span> now</span> two&nbsp; <button>Go</button> three.</p></article>"
+    assert web_pages.main_text(page, tree) == "One two three."
+
+
+def test_headings_and_lists_in_plain_elements_are_kept():
+    tree = web_pages.grow_tree(web_pages.EXAMPLES)
+    text = prose(1, 50)
+    page = f"<div><h1>A first head</h1><p>{text}</p><ul><li>two eggs<li>some more flour<li>salt</ul><p>{text}</p></div>"
+    assert web_pages.main_text(page, tree) == f"A first head\n{text}\ntwo eggs\nsome more flour\nsalt\n{text}"
+
+
 def test_page_wrappers_named_after_furniture_keep_their_article():
     tree = web_pages.grow_tree(web_pages.EXAMPLES)
     text, other = prose(1, 50), prose(2, 30)
