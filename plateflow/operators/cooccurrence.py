@@ -17,10 +17,17 @@ def basket_pair_counts(rows: DataFrame, basket_cols: list[str], item_col: str) -
     """(item_a, item_b, baskets) for item pairs item_a < item_b sharing a basket.
 
     A basket is one value of ``basket_cols``; an item repeated in a basket
-    counts once.  Baskets collapse to their sorted item sets, identical sets
-    are counted together (a partial aggregate, so a very common set is no
-    hot spot), and each task multiplies a basket-by-item matrix by its
-    transpose.  The item universe (the menu) bounds every task's output.
+    counts once.
+    """
+    return set_pair_counts(rows.groupBy(*basket_cols).agg(F.array_sort(F.collect_set(item_col)).alias("items")))
+
+
+def set_pair_counts(sets: DataFrame) -> DataFrame:
+    """(item_a, item_b, baskets) from one row per basket with its sorted distinct ``items``.
+
+    Identical sets are counted together (a partial aggregate, so a very common
+    set is no hot spot), and each task multiplies a basket-by-item matrix by
+    its transpose.  The item universe (the menu) bounds every task's output.
     """
     # Defined here so that it is shipped to the Python workers by value: the
     # workers need numpy and pandas, not this package.
@@ -52,7 +59,6 @@ def basket_pair_counts(rows: DataFrame, basket_cols: list[str], item_col: str) -
                     yield pd.DataFrame({"item_a": ids[a][keep], "item_b": ids[b][keep],
                                         "baskets": counts[keep]})
 
-    sets = rows.groupBy(*basket_cols).agg(F.array_sort(F.collect_set(item_col)).alias("items"))
     weighted = (sets.where(F.size("items") >= 2).groupBy("items")
                 .agg(F.count(F.lit(1)).alias("weight")))
     partial = weighted.mapInPandas(_pair_counts, "item_a long, item_b long, baskets long")

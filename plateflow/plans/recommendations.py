@@ -2,13 +2,60 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plateflow.operators.cooccurrence import basket_pair_counts
+from plateflow.operators.cooccurrence import set_pair_counts
 from plateflow.operators.loyalty import priced_purchases
 from plateflow.plans.loyalty import PRICED_SQL
 
+# Customers scored together, at least.
+_BLOCK = 20_000
+
+
+def best_untried(customers: DataFrame, shares: DataFrame, k: int) -> DataFrame:
+    """(customer_id, position, dish, score): the ``k`` best dishes outside each customer's ``items``.
+
+    ``shares`` has (dish, other, share) and a row with share 0 of each dish with
+    itself.  Customers are dealt into blocks that each meet all shares, and a
+    block's scores are one matrix product, so neither customer-dish pairs nor
+    their sums are ever shuffled.  A block has at least as many customers as
+    there are shares: the copies of the shares never outgrow the customers.
+    """
+    # Defined here so that it is shipped to the Python workers by value.
+    def _best(block: pa.Table, related: pa.Table) -> pa.Table:
+        ids, dish = np.unique(related["dish"].to_numpy(), return_inverse=True)
+        share = np.zeros((len(ids), len(ids)))
+        share[dish, np.searchsorted(ids, related["other"].to_numpy())] = related["share"].to_numpy()
+        parts = []
+        for start in range(0, block.num_rows, 4096):
+            part = block.slice(start, 4096).combine_chunks()
+            lengths = part["items"].combine_chunks().value_lengths().to_numpy()
+            row = np.repeat(np.arange(part.num_rows), lengths)
+            own = np.zeros((part.num_rows, len(ids)))
+            own[row, np.searchsorted(ids, part["items"].combine_chunks().flatten().to_numpy())] = 1
+            score = own @ share / lengths[:, None]
+            # Whole billionths: scores are compared to nine decimals.
+            compared = np.where(own > 0, -1, np.floor(score * 1e9 + 0.5))
+            order = np.argsort(-compared, axis=1, kind="stable")[:, :k]
+            who, position = np.nonzero(np.take_along_axis(compared, order, 1) >= 0)
+            best = order[who, position]
+            parts.append(pa.table({"customer_id": part["customer_id"].take(pa.array(who)),
+                                   "position": (position + 1).astype(np.int32), "dish": ids[best],
+                                   "score": score[who, best]}))
+        return pa.concat_tables(parts) if parts else pa.table(
+            {"customer_id": pa.array([], block.schema.field("customer_id").type), "position": pa.array([], pa.int32()),
+             "dish": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+
+    blocks = customers.count() // max(_BLOCK, shares.count()) + 1
+    dealt = customers.select(F.pmod(F.xxhash64("customer_id"), F.lit(blocks)).alias("block"), "customer_id", "items")
+    copies = shares.select(F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))).alias("block"),
+                           "dish", "other", "share")
+    return dealt.groupBy("block").cogroup(copies.groupBy("block")).applyInArrow(
+        _best, "customer_id string, position int, dish long, score double")
+
 
 def dish_recommendations(purchases: DataFrame, menu: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` dishes each customer has not tried that buyers of their dishes buy most.
@@ -17,32 +64,22 @@ def dish_recommendations(purchases: DataFrame, menu: DataFrame, k: int = 5) -> D
     share of their buyers who also bought it.  Dishes are compared by name; ties
     go to the smaller name, and dishes with score 0 fill up short lists.
 
-    Shares are counted per pair of dishes, never per pair of customers.  A
-    customer with n dishes finds all fillers among the first n + k names, so no
-    customer meets the whole menu.  All steps per customer share one shuffle.
+    Each customer is one row with the set of their dishes; shares are counted
+    per pair of dishes, never per pair of customers.
     """
-    bought = priced_purchases(purchases, menu).select("customer_id", "product_name").distinct()
-    buyers = bought.groupBy("product_name").agg(F.count(F.lit(1)).alias("buyers"))
-    # One row per dish of the menu.
-    dishes = buyers.withColumn("dish", F.row_number().over(Window.orderBy("product_name")).cast("bigint")).checkpoint()
-    tried = bought.join(dishes.select("product_name", "dish"), "product_name").select("customer_id", "dish").checkpoint()
-    pairs = basket_pair_counts(tried, ["customer_id"], "dish")
-    shares = (pairs.select(F.explode(F.array(F.struct(F.col("item_a").alias("dish"), F.col("item_b").alias("other")),
-                                             F.struct(F.col("item_b").alias("dish"), F.col("item_a").alias("other"))))
-                           .alias("pair"), "baskets").select("pair.*", "baskets")
-              .join(dishes.select("dish", "buyers"), "dish")
-              .select("dish", "other", (F.col("baskets") / F.col("buyers")).alias("share")))
-    related = tried.join(shares, "dish").select("customer_id", F.col("other").alias("dish"), "share", F.lit(False).alias("own"))
-    own = tried.select("customer_id", "dish", F.lit(0.0).alias("share"), F.lit(True).alias("own"))
-    sizes = tried.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
-    fillers = sizes.select("customer_id", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("n") + k)).alias("dish"),
-                           F.lit(0.0).alias("share"), F.lit(False).alias("own"))
-    scored = (related.union(own).union(fillers).groupBy("customer_id", "dish")
-              .agg(F.sum("share").alias("total"), F.max("own").alias("own")).where("not own")
-              .join(dishes.select("dish", "product_name"), "dish").join(sizes, "customer_id")
-              .select("customer_id", "dish", "product_name", (F.col("total") / F.col("n")).alias("score")))
-    best = Window.partitionBy("customer_id").orderBy(F.desc(F.round("score", 9)), "dish")
-    return (scored.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
+    # One row per dish of the menu, numbered in the order of names.
+    names = menu.select("product_name").where(F.col("product_name").isNotNull()).distinct().withColumn(
+        "dish", F.row_number().over(Window.orderBy("product_name")).cast("bigint"))
+    numbered = menu.join(names, "product_name").select("product_id", F.col("dish").alias("product_name"), "price")
+    sets = (priced_purchases(purchases, numbered).select("customer_id", F.col("product_name").alias("dish")).distinct()
+            .groupBy("customer_id").agg(F.array_sort(F.collect_list("dish")).alias("items")).checkpoint())
+    buyers = sets.select(F.explode("items").alias("dish")).groupBy("dish").agg(F.count(F.lit(1)).alias("buyers"))
+    both = F.array(F.struct(F.col("item_a").alias("dish"), F.col("item_b").alias("other")),
+                   F.struct(F.col("item_b").alias("dish"), F.col("item_a").alias("other")))
+    shares = (set_pair_counts(sets).select(F.explode(both).alias("pair"), "baskets").select("pair.*", "baskets")
+              .join(buyers, "dish").select("dish", "other", (F.col("baskets") / F.col("buyers")).alias("share"))
+              .union(buyers.select("dish", F.col("dish").alias("other"), F.lit(0.0).alias("share"))).checkpoint())
+    return (best_untried(sets.where(F.col("customer_id").isNotNull()), shares, k).join(names, "dish")
             .select("customer_id", "position", "product_name", "score"))
 
 

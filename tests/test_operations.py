@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from plateflow.catalog import JOBS, REFERENCE_SQL
 from plateflow.plans import operations
+from plateflow.plans import recommendations
 from plateflow.plans.recommendations import dish_recommendations
 from plateflow.plans.returns import fit_return_model, score_returns
 from plateflow.sources import Sources
@@ -93,6 +94,18 @@ def test_recommendations_fill_up_by_name_and_ignore_repeats(spark):
     assert dish_recommendations(purchases.limit(0), menu).collect() == []
 
 
+def test_recommendations_in_blocks_never_pair_customers_with_dishes(spark, sf001, monkeypatch):
+    s = Sources(spark, sf001)
+    whole = dish_recommendations(s.purchases(), s.menu())
+    # No step sums or sorts one row per customer and untried dish.
+    plan = whole._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [customer_id" not in plan and "windowspecdefinition(customer_id" not in plan
+    monkeypatch.setattr(recommendations, "_BLOCK", 100)
+    blocks = dish_recommendations(s.purchases(), s.menu())
+    ok, why = same_rows(_rows(whole), _rows(blocks))
+    assert ok, why
+
+
 def test_return_model_is_kept_and_ignores_later_rows(spark, sf001):
     s = Sources(spark, sf001)
     purchases, memberships = s.purchases(), s.memberships()
