@@ -35,6 +35,13 @@ def test_cleaning_lines_needs_no_shuffle(spark, sf001):
     assert "Exchange" not in plan_text(clean_lines(Sources(spark, sf001).order_lines()))
 
 
+def test_trips_are_shuffled_once_for_work_by_order(spark, sf001):
+    from plateflow.operators.delivery import clean_trips
+    from plateflow.sources import Sources
+    trips = clean_trips(Sources(spark, sf001).courier_trips())
+    assert plan_text(trips.groupBy("order_id").count()).count("Exchange hashpartitioning") == 1
+
+
 def test_projection_is_pruned_at_the_scan(spark, sf001):
     text = plan_text(JOBS["weekly_signups"](spark, sf001))
     assert "ReadSchema: struct<registration_date:date>" in text
