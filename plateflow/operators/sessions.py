@@ -23,17 +23,17 @@ def sessionize(events: DataFrame, key: str, time: str, gap_seconds: int = 1800,
     once per key, that is its number of distinct items.
 
     The work is bucketed by day so that no task holds all of one key's events:
-    sessions are first cut within each (key, day); then, per key, only one
-    row per day decides whether the day's first session continues the previous
-    day's last one, and chains over several days are resolved with a running
-    sum over those day rows.  Every window partition is bounded by one key's
-    events of one day or by the number of days.  ``bucket="hour"`` cuts by
+    sessions are first cut within each (key, day); then, per key, a running sum
+    over these pieces joins those that go on past midnight.  A day holds at
+    most as many pieces as gaps fit into it, however many events it has.
+    ``bucket="hour"`` cuts by
     clock hour instead, for keys that pile many events onto single days.
     """
     if bucket not in ("day", "hour"):
         raise ValueError("bucket must be 'day' or 'hour'")
     cut = F.to_date(time) if bucket == "day" else hour_start(time)
-    ev = events.select(F.col(key).alias("_key"), F.col(time).alias("_t"), cut.alias("_day"))
+    ev = events.where(F.col(key).isNotNull() & F.col(time).isNotNull()).select(
+        F.col(key).alias("_key"), F.col(time).alias("_t"), cut.alias("_day"))
     in_day = Window.partitionBy("_key", "_day").orderBy("_t")
     starts = F.lag("_t").over(in_day)
     ev = ev.withColumn("_new", F.when(starts.isNull() | _gap_exceeds(starts, F.col("_t"),
@@ -45,35 +45,11 @@ def sessionize(events: DataFrame, key: str, time: str, gap_seconds: int = 1800,
         F.min("_t").alias("_start"), F.max("_t").alias("_end"),
         F.count(F.lit(1)).alias("_items"))
 
-    days = local.groupBy("_key", "_day").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_start").alias("_first_start"),
-        F.max("_end").alias("_last_end"))
-    by_day = Window.partitionBy("_key").orderBy("_day")
-    prev_end, prev_n, prev_day = (F.lag("_last_end").over(by_day), F.lag("_n").over(by_day),
-                                  F.lag("_day").over(by_day))
-    days = days.select(
-        "_key", "_day", "_n",
-        (prev_end.isNotNull() & ~_gap_exceeds(prev_end, F.col("_first_start"), gap_seconds))
-        .alias("_merges"),
-        prev_n.alias("_prev_n"), prev_day.alias("_prev_day"))
-    # A day's first session opens a fresh chain unless it continues the previous day's
-    # last session; it then inherits that session's label, which is the previous day's
-    # own label when the previous day held a single session.
-    restart = ~F.col("_merges") | (F.col("_prev_n") > 1)
-    head_day = F.when(F.col("_merges"), F.col("_prev_day")).otherwise(F.col("_day"))
-    head_local = F.when(F.col("_merges"), F.col("_prev_n")).otherwise(F.lit(1))
-    days = days.withColumn("_run", F.sum(F.when(restart, 1).otherwise(0)).over(
-        by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    days = days.withColumn("_head", F.when(restart, F.struct(head_day.alias("d"),
-                                                             head_local.cast("long").alias("l"))))
-    run = Window.partitionBy("_key", "_run").orderBy("_day").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    days = days.withColumn("_label", F.first("_head", ignorenulls=True).over(run))
-
-    labelled = local.join(days.select("_key", "_day", "_label"), ["_key", "_day"]).withColumn(
-        "_session", F.when(F.col("_local") == 1, F.col("_label")).otherwise(
-            F.struct(F.col("_day").alias("d"), F.col("_local").cast("long").alias("l"))))
-    merged = labelled.groupBy("_key", "_session").agg(
+    in_key = Window.partitionBy("_key").orderBy("_start")
+    previous = F.lag("_end").over(in_key)
+    pieces = local.withColumn("_new", F.when(previous.isNull() | _gap_exceeds(previous, F.col("_start"), gap_seconds),
+                                             1).otherwise(0))
+    merged = pieces.withColumn("_session", F.sum("_new").over(in_key)).groupBy("_key", "_session").agg(
         F.min("_start").alias("session_start"), F.max("_end").alias("session_end"),
         F.sum("_items").cast("bigint").alias("items"))
     return merged.select(F.col("_key").alias(key), "session_start", "session_end", "items")

@@ -42,6 +42,10 @@ def test_trips_are_shuffled_once_for_work_by_order(spark, sf001):
     assert plan_text(trips.groupBy("order_id").count()).count("Exchange hashpartitioning") == 1
 
 
+def test_sessions_are_stitched_without_a_join(spark, sf001):
+    assert "Join" not in plan_text(JOBS["stream_order_sessions"](spark, sf001))
+
+
 def test_projection_is_pruned_at_the_scan(spark, sf001):
     text = plan_text(JOBS["weekly_signups"](spark, sf001))
     assert "ReadSchema: struct<registration_date:date>" in text
