@@ -13,7 +13,7 @@ from plateflow.functions.calendar import month_start, months_between_starts, wee
 from plateflow.functions.numbers import mean_of, ratio
 from plateflow.functions.text import id_array
 from plateflow.operators.delivery import (clean_lines, clean_trips, is_modified,
-                                          order_facts, picked_up_raw, trip_facts,
+                                          orders_with_trips, picked_up_raw,
                                           trips_with_exact_distance)
 from plateflow.plans import feeds_sql as q
 
@@ -209,16 +209,10 @@ FROM order_lines GROUP BY day_of_week, hour_of_day
 """
 
 
-def _orders_with_trips(order_lines: DataFrame, courier_trips: DataFrame) -> DataFrame:
-    """Per-order facts left-joined to per-order trip facts (NULL facts: no trip)."""
-    return order_facts(order_lines).join(trip_facts(clean_trips(courier_trips)),
-                                         "order_id", "left")
-
-
 def daily_delivery_summary(order_lines: DataFrame, courier_trips: DataFrame) -> DataFrame:
     """Per order day: orders, pizzas, deliveries, cancellations, orders with no trip,
     and mean trip duration."""
-    orders = _orders_with_trips(order_lines, courier_trips)
+    orders = orders_with_trips(order_lines, clean_trips(courier_trips))
     return orders.groupBy(F.to_date("first_time").alias("order_day")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("pizzas").cast("bigint").alias("items"),
@@ -242,7 +236,7 @@ FROM o LEFT JOIN t ON o.order_id = t.order_id GROUP BY order_day
 
 def order_size_distribution(order_lines: DataFrame, courier_trips: DataFrame) -> DataFrame:
     """For each order size (lines per order), orders delivered, cancelled and never dispatched."""
-    orders = _orders_with_trips(order_lines, courier_trips)
+    orders = orders_with_trips(order_lines, clean_trips(courier_trips))
     out = orders.groupBy(F.col("line_count").alias("order_size")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_if(F.col("delivered")).alias("delivered"),

@@ -42,6 +42,11 @@ def test_trips_are_shuffled_once_for_work_by_order(spark, sf001):
     assert plan_text(trips.groupBy("order_id").count()).count("Exchange hashpartitioning") == 1
 
 
+@pytest.mark.parametrize("name", ["daily_delivery_summary"])
+def test_order_facts_need_no_join(spark, sf001, name):
+    assert "Join" not in plan_text(JOBS[name](spark, sf001))
+
+
 def test_sessions_are_stitched_without_a_join(spark, sf001):
     assert "Join" not in plan_text(JOBS["stream_order_sessions"](spark, sf001))
 
