@@ -98,9 +98,12 @@ SELECT MAX(n) AS max_items FROM (SELECT order_id, COUNT(pizza_id) AS n FROM orde
 def largest_delivered_order(order_lines: DataFrame, courier_trips: DataFrame,
                             k: int = 1) -> DataFrame:
     """The ``k`` picked-up orders with most pizzas; ties go to the smaller order id."""
-    picked = picked_up_raw(courier_trips).select("order_id")
-    sizes = (picked.join(order_lines.select("order_id", "pizza_id"), "order_id")
-             .groupBy("order_id").agg(F.count("pizza_id").alias("item_count")))
+    # Each trip of an order counts its pizzas, so one sum by order takes the place of a join.
+    picked = picked_up_raw(courier_trips).select("order_id", F.lit(1).alias("trip"))
+    lines = order_lines.select("order_id", F.col("pizza_id").isNotNull().cast("int").alias("pizza"))
+    sizes = (lines.unionByName(picked, allowMissingColumns=True).where(F.col("order_id").isNotNull())
+             .groupBy("order_id").agg((F.sum("trip") * F.sum("pizza")).alias("item_count"))
+             .where(F.col("item_count").isNotNull()))
     return sizes.orderBy(F.desc("item_count"), F.asc("order_id")).limit(k)
 
 

@@ -42,7 +42,7 @@ def test_trips_are_shuffled_once_for_work_by_order(spark, sf001):
     assert plan_text(trips.groupBy("order_id").count()).count("Exchange hashpartitioning") == 1
 
 
-@pytest.mark.parametrize("name", ["daily_delivery_summary", "order_size_distribution"])
+@pytest.mark.parametrize("name", ["daily_delivery_summary", "order_size_distribution", "largest_delivered_order"])
 def test_order_facts_need_no_join(spark, sf001, name):
     assert "Join" not in plan_text(JOBS[name](spark, sf001))
 
