@@ -51,6 +51,13 @@ def test_sessions_are_stitched_without_a_join(spark, sf001):
     assert "Join" not in plan_text(JOBS["stream_order_sessions"](spark, sf001))
 
 
+def test_cancellation_features_read_the_feeds_once(spark, sf001):
+    from plateflow.plans.models import cancellation_features
+    from plateflow.sources import Sources
+    s = Sources(spark, sf001)
+    assert "parquet" not in plan_text(cancellation_features(s.courier_trips(), s.order_lines()))
+
+
 def test_projection_is_pruned_at_the_scan(spark, sf001):
     text = plan_text(JOBS["weekly_signups"](spark, sf001))
     assert "ReadSchema: struct<registration_date:date>" in text
