@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from plateflow.functions.calendar import month_start, months_between_starts, weekday_name
 from plateflow.functions.numbers import mean_of, ratio
 from plateflow.functions.text import id_array
-from plateflow.operators.delivery import (clean_lines, clean_trips, is_modified,
+from plateflow.operators.delivery import (clean_lines, is_modified,
                                           orders_with_trips, picked_up_raw,
                                           trips_with_exact_distance)
 from plateflow.plans import feeds_sql as q
@@ -215,7 +215,7 @@ FROM order_lines GROUP BY day_of_week, hour_of_day
 def daily_delivery_summary(order_lines: DataFrame, courier_trips: DataFrame) -> DataFrame:
     """Per order day: orders, pizzas, deliveries, cancellations, orders with no trip,
     and mean trip duration."""
-    orders = orders_with_trips(order_lines, clean_trips(courier_trips))
+    orders = orders_with_trips(order_lines, courier_trips)
     return orders.groupBy(F.to_date("first_time").alias("order_day")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("pizzas").cast("bigint").alias("items"),
@@ -239,7 +239,7 @@ FROM o LEFT JOIN t ON o.order_id = t.order_id GROUP BY order_day
 
 def order_size_distribution(order_lines: DataFrame, courier_trips: DataFrame) -> DataFrame:
     """For each order size (lines per order), orders delivered, cancelled and never dispatched."""
-    orders = orders_with_trips(order_lines, clean_trips(courier_trips))
+    orders = orders_with_trips(order_lines, courier_trips)
     out = orders.groupBy(F.col("line_count").alias("order_size")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_if(F.col("delivered")).alias("delivered"),

@@ -47,6 +47,18 @@ def test_order_facts_need_no_join(spark, sf001, name):
     assert "Join" not in plan_text(JOBS[name](spark, sf001))
 
 
+def test_tasks_by_order_grow_in_number_with_the_feeds(spark, sf001, monkeypatch):
+    from plateflow.operators import delivery
+    from plateflow.sources import Sources
+    s = Sources(spark, sf001)
+    monkeypatch.setattr(delivery, "ROWS_PER_TASK", 1000, raising=False)
+    trips, lines = s.courier_trips().count(), s.order_lines().count()
+    text = plan_text(delivery.orders_with_trips(s.order_lines(), s.courier_trips()))
+    assert text.count("Exchange") == 2
+    for rows in (trips, trips + lines):
+        assert f", {-(-rows // 1000)}), REPARTITION_BY_NUM" in text
+
+
 def test_sessions_are_stitched_without_a_join(spark, sf001):
     assert "Join" not in plan_text(JOBS["stream_order_sessions"](spark, sf001))
 
