@@ -31,8 +31,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
     """
     network = languages.train_network(docs.where(~held_out(F.col("doc_id")))
                                       .select(F.col("doc_id").alias("id"), "text", "lang"), reject_foreign=True)
-    whole = docs.select(F.struct("*").alias("row"), "text")
-    found = languages.identify_languages(whole, network, id_col="row")
+    whole = docs.select(F.struct("*").alias("row"))
+    found = languages.identify_languages(whole, network, id_col="row", text_col="row.text")
     unsure = (F.col("score") > 0) & (F.col("score") < SURELY_FOREIGN)
     return found.where((F.col("lang_pred") != languages.UNDETERMINED) | unsure).select("id.*")
 

@@ -15,6 +15,7 @@ from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -171,12 +172,19 @@ def identify_languages(docs: DataFrame, network: ByteNetwork, id_col: str = "doc
 
     The log probabilities of all windows of a text are averaged.  NULL texts
     and texts without a letter are ``und`` with score 0, as is every text when
-    the network knows no language.  Repeated rows give repeated results.
+    the network knows no language.  Repeated rows give repeated results.  The
+    text may be a field of the id (``row`` and ``row.text``), which then
+    reaches the Python workers once.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    field = text_col.removeprefix(f"{id_col}.") if text_col.startswith(f"{id_col}.") else None
+    rows = docs.select(F.col(id_col).alias("id"), *([] if field else [F.col(text_col).alias("text")]))
+
+    def with_text(batch: pa.RecordBatch) -> pa.RecordBatch:
+        row = batch.column(0)
+        return pa.RecordBatch.from_arrays([row, pc.struct_field(row, field)], ["id", "text"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, size=1 << 21):
+        for batch in small_batches(map(with_text, batches) if field else batches, size=1 << 21):
             windows, first = windows_of(*text_bytes(batch.column(1)), network.settings.window)
             known = len(network.languages) > 0 and len(windows) > 0
             logs = np.log(network.probabilities(windows) + 1e-9) if known else None

@@ -78,9 +78,22 @@ def least_matches(settings: Settings) -> dict[int, int]:
     return needed
 
 
-def _shingled(docs: DataFrame, settings: Settings, sketch: bool) -> DataFrame:
-    """Fingerprint of every document, with its MinHash sketch or its shingle set."""
+def _slot(bits: int) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(bits))
+
+
+def _shingled(docs: DataFrame, settings: Settings, marks: np.ndarray | None = None) -> DataFrame:
+    """Fingerprint of every document with its MinHash sketch, or of the marked ones with their shingle sets.
+
+    Unmarked documents are left out by the same Python worker that reads the
+    marked ones; a step of its own would double the workers that a task needs.
+    """
     width, bands, rows = settings.width, settings.bands, settings.rows
+    sketch = marks is None
+
+    def marked(batch: pa.RecordBatch) -> pa.RecordBatch:
+        slots = batch.column(2).to_numpy()
+        return batch.filter(pa.array((marks[slots >> 6] >> (slots & 63) & 1).astype(bool)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from hashlib import blake2b
@@ -89,7 +102,7 @@ def _shingled(docs: DataFrame, settings: Settings, sketch: bool) -> DataFrame:
         rng = np.random.default_rng(7)
         factors = rng.integers(1, 1 << 63, bands * rows, dtype=np.uint64) | np.uint64(1)
         shifts = rng.integers(0, 1 << 63, bands * rows, dtype=np.uint64)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches if sketch else map(marked, batches)):
             words, at = hasher(batch.column(1))
             ids = batch.column(0)
             fingerprints, sizes, second, third = [], [], [], []
@@ -125,7 +138,8 @@ def _shingled(docs: DataFrame, settings: Settings, sketch: bool) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, names)
 
     added = "sketch binary, bands array<long>" if sketch else "shingles array<long>"
-    return docs.mapInArrow(run, with_id(docs, f"fingerprint binary, n_shingles long, {added}"))
+    read = docs if sketch else docs.select("id", "text", _slot(64 * len(marks)).alias("slot"))
+    return read.mapInArrow(run, with_id(docs, f"fingerprint binary, n_shingles long, {added}"))
 
 
 def _bucket_members(prints: DataFrame) -> DataFrame:
@@ -182,30 +196,23 @@ def _plausible(pairs: DataFrame, prints: DataFrame, settings: Settings) -> DataF
     return both.mapInArrow(run, "a binary, b binary")
 
 
-def _marked(docs: DataFrame, wanted: DataFrame, bits: int = 1 << 26) -> DataFrame:
-    """The documents whose ids are in ``wanted``, and few others, without shuffling any text.
+def _marks(wanted: DataFrame, bits: int = 1 << 26) -> np.ndarray:
+    """A bitmap of fixed size with a bit set for the hash of every id in ``wanted``.
 
-    Each task gets a bitmap of fixed size with a bit set for the hash of every
-    wanted id.  The more ids there are, the more other documents share a bit.
+    It lets tasks pick these documents, and few others, without shuffling any
+    text.  The more ids there are, the more other documents share a bit.
     """
-    slot = F.pmod(F.xxhash64("id"), F.lit(bits))
-    words = (wanted.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at"))
+    words = (wanted.select(_slot(bits).alias("slot")).groupBy(F.shiftright("slot", 6).alias("at"))
              .agg(F.expr("bit_or(shiftleft(1L, CAST(slot & 63 AS INT)))").alias("word")).toArrow())
     bitmap = np.zeros(bits // 64, np.int64)
     bitmap[words["at"].to_numpy()] = words["word"].to_numpy()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            slots = batch.column(2).to_numpy()
-            yield batch.select([0, 1]).filter(pa.array((bitmap[slots >> 6] >> (slots & 63) & 1).astype(bool)))
-
-    return docs.select("id", "text", slot.alias("slot")).mapInArrow(run, with_id(docs, "text string"))
+    return bitmap
 
 
 def _full_sets(needed: DataFrame, docs: DataFrame, prints: DataFrame, settings: Settings) -> DataFrame:
     """(fingerprint, shingles) of the needed fingerprints, from one document of each."""
-    found = _marked(docs, prints.join(needed, "fingerprint", "left_semi").select("id"))
-    sets = (_shingled(found, settings, sketch=False).join(needed, "fingerprint", "left_semi")
+    marks = _marks(prints.join(needed, "fingerprint", "left_semi").select("id"))
+    sets = (_shingled(docs, settings, marks).join(needed, "fingerprint", "left_semi")
             .groupBy("fingerprint").agg(F.first("shingles").alias("shingles")))
     return deal_evenly(sets)
 
@@ -309,7 +316,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     than the two named are not read.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    shingled = _shingled(docs, settings, sketch=True).checkpoint()
+    shingled = _shingled(docs, settings).checkpoint()
     prints = (shingled.groupBy("fingerprint")
               .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"),
                    F.first("sketch").alias("sketch"), F.first("bands").alias("bands")).checkpoint())

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 
@@ -33,7 +34,11 @@ def byte_pair_encoder(ranks: dict[bytes, int], special: dict[str, int] | None =
     import tiktoken
 
     words = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special or {})
-    spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+
+    @cache
+    def spaces() -> tiktoken.Encoding:
+        # Few workers ever meet a long run, so the others do not hold a second copy of the ranks.
+        return tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
 
     def encode(text: str) -> np.ndarray:
         parts, at = [], 0
@@ -41,7 +46,7 @@ def byte_pair_encoder(ranks: dict[bytes, int], special: dict[str, int] | None =
             # The last white-space character belongs to what follows.
             end = run.end() - (run.end() < len(text))
             parts += [words.encode_to_numpy(text[at:run.start()], allowed_special="all"),
-                      spaces.encode_to_numpy(text[run.start():end])]
+                      spaces().encode_to_numpy(text[run.start():end])]
             at = end
         parts.append(words.encode_to_numpy(text[at:], allowed_special="all"))
         return np.concatenate(parts) if len(parts) > 1 else parts[0]

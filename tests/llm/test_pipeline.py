@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import corpus_pipeline
+from plateflow.llm import languages, near_duplicates
+from tests.test_plans import plan_text
 
 
 def test_stages_on_the_small_corpus(spark, sf001, tmp_path):
@@ -50,3 +54,20 @@ def test_only_texts_in_unknown_languages_are_dropped(spark, sf001):
     kept = corpus_pipeline.keep_known_languages(spark, docs.union(added), sf001)
     assert kept.where("doc_id < 0").count() == 0
     assert kept.count() == docs.where("text rlike '[A-Za-z]'").count()
+
+
+def test_documents_are_read_by_one_python_step_for_their_full_sets(spark):
+    docs = spark.createDataFrame([(i, f"a b c d e f {i % 2}") for i in range(4)], "id long, text string")
+    prints = near_duplicates._shingled(docs, near_duplicates.Settings()).checkpoint()
+    needed = prints.where("id = 1").select("fingerprint")
+    sets = near_duplicates._full_sets(needed, docs, prints, near_duplicates.Settings())
+    assert plan_text(sets).count("MapInArrow") == 1
+    assert [len(row.shingles) for row in sets.collect()] == [3]
+
+
+def test_texts_inside_rows_reach_python_once(spark):
+    docs = spark.createDataFrame([(1, "one text"), (2, None)], "doc_id long, text string").selectExpr("struct(*) AS row")
+    network = languages.ByteNetwork(["en"], languages.NetworkSettings())
+    found = languages.identify_languages(docs, network, id_col="row", text_col="row.text")
+    assert re.search(r"MapInArrow run\(id#\d+\)", plan_text(found))
+    assert {row.id.doc_id: row.lang_pred for row in found.collect()} == {1: "en", 2: "und"}
