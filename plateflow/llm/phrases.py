@@ -1,18 +1,17 @@
 """Collocations by the stripes pattern: phrases whose words occur together more than apart.
 
 A stripe belongs to a prefix of a phrase and counts the words that follow it.
-Tasks fill stripes from their texts and send them on as (prefix, next word,
-count); summing equal elements merges the stripes, and a prefix that very many
-words follow is never gathered in one place.  The merged stripes hold all that
-is needed: their elements are the counts of extended phrases, the stripe of the
-empty prefix adds up to the number of words, and the largest element around a
-phrase says whether a longer phrase covers it.
-
-A phrase is frequent only if all phrases inside it are.  So a first pass counts
-hashes of words and pairs, and a bitmap of fixed size tells each task which of
-them are frequent.  The second pass fills stripes only where all neighbours form
-frequent pairs.  Where two hashes share a bit, some rare phrases are counted in
-vain and dropped after merging.
+A first pass counts words, the stripe of the empty prefix.  In the second, every
+frequent word that a frequent word follows sends one row with the words after
+it.  Rows that begin with the same two words meet in one partition.  Sorted,
+they hold the stripes of all longer prefixes side by side: a run of rows with
+equal first words is one element, and its length is the count.
+
+So tasks send at most one row per word of the text, however many phrases are
+frequent, and rare phrases are dropped where they are counted.  The merged
+stripes hold all that is needed: their elements are the counts of extended
+phrases, the stripe of the empty prefix adds up to the number of words, and the
+largest element around a phrase says whether a longer phrase covers it.
 """
 
 from __future__ import annotations
@@ -22,10 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plateflow.llm.hashing import mix, small_batches
+from plateflow.llm.hashing import small_batches
 from plateflow.llm.words import word_blocks
 
 # Punctuation and line ends separate pieces, so no word can be a full stop, which stands for them all.
@@ -44,17 +44,6 @@ def _numbered(texts: list[str]) -> tuple[list[bytes], np.ndarray]:
     return list(numbers), np.concatenate(parts)
 
 
-def _hashes(lang: str, words: list[bytes]) -> np.ndarray:
-    from xxhash import xxh64_intdigest
-
-    seed = xxh64_intdigest(lang.encode())
-    return np.array([xxh64_intdigest(word, seed) for word in words], np.uint64)
-
-
-def _pair_hashes(hashes: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mix(hashes[first] * np.uint64(0xD6E8FEB86659FD93) + hashes[second])
-
-
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
     """For every language in a batch, its distinct words and all its words as numbers."""
     for batch in small_batches(batches, size=1 << 23):
@@ -65,63 +54,69 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes],
             yield lang, *_numbered(own)
 
 
-def _frequent_bits(docs: DataFrame, least: int, bits: int) -> np.ndarray:
-    """A bit for the hash of every word and pair of neighbours that occurs ``least`` times, in 64-bit words."""
+def _count_words(docs: DataFrame, least: int) -> DataFrame:
+    """(lang, word, count) for words that occur ``least`` times; the others are counted together, with a NULL ``word``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words, ids in _read(batches):
-            hashes = _hashes(lang, words)
-            at = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
-            pairs, counts = np.unique(_pair_hashes(hashes, ids[at], ids[at + 1]), return_counts=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([hashes[1:], pairs]).view(np.int64)),
-                 pa.array(np.concatenate([np.bincount(ids, minlength=len(words))[1:], counts]))], ["hash", "count"])
+                [pa.repeat(lang, len(words) - 1), pa.array(words[1:], pa.binary()).cast(pa.string()),
+                 pa.array(np.bincount(ids, minlength=len(words))[1:])], ["lang", "word", "count"])
 
-    slot = F.pmod("hash", F.lit(bits))
-    words = (docs.mapInArrow(run, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count"))
-             .where(F.col("count") >= least).select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at"))
-             .agg(F.expr("bit_or(shiftleft(1L, CAST(slot & 63 AS INT)))").alias("word")).toArrow())
-    bitmap = np.zeros(bits // 64, np.int64)
-    bitmap[words["at"].to_numpy()] = words["word"].to_numpy()
-    return bitmap.view(np.uint64)
+    return (docs.mapInArrow(run, "lang string, word string, count long")
+            .groupBy("lang", "word").agg(F.sum("count").alias("count"))
+            .groupBy("lang", F.when(F.col("count") >= least, F.col("word")).alias("word")).agg(F.sum("count").alias("count")))
 
 
-def _stripes(docs: DataFrame, longest: int, bitmap: np.ndarray) -> DataFrame:
-    """(lang, prefix, next, count) for phrases whose words and neighbouring pairs are frequent by ``bitmap``.
+def _stripes(docs: DataFrame, vocabulary: pa.Table, least: int, longest: int) -> DataFrame:
+    """(lang, prefix, next, count) for phrases of 2 to ``longest`` words that occur ``least`` times.
 
-    The empty prefix has all words; the rare ones are counted together, with a NULL ``next``.
+    ``vocabulary`` has the frequent words (lang, word), ordered by language.  A
+    word's number is its place there, from 1; 0 stands for no or a rare word.
     """
-    def frequent(hashes: np.ndarray) -> np.ndarray:
-        slots = hashes % np.uint64(64 * len(bitmap))
-        return bitmap[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1) > 0
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    columns = [f"words{i}" for i in range(0, longest, 2)]  # two numbers in each
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, first = {}, 1
+        for lang, size in zip(*vocabulary["lang"].value_counts().flatten()):
+            own = vocabulary["word"].slice(first - 1, size.as_py()).combine_chunks()
+            frequent[lang.as_py()] = first, own.cast(pa.binary())
+            first += len(own)
         for lang, words, ids in _read(batches):
-            hashes = _hashes(lang, words)
-            known = frequent(hashes)
-            known[0] = False
-            link = known[ids[:-1]] & known[ids[1:]]
-            at = np.flatnonzero(link)
-            link[at] = frequent(_pair_hashes(hashes, ids[at], ids[at + 1]))
-            at = np.flatnonzero(known[ids])
-            code = ids[at]
-            rare = np.count_nonzero(ids) - len(at)
-            yield pa.RecordBatch.from_pylist([{"lang": lang, "prefix": "", "next": None, "count": rare}], stripe)
-            for size in range(longest):
-                if size:
-                    at, code = at[link[at + size - 1]], code[link[at + size - 1]]
-                    code = code * len(words) + ids[at + size]
-                _, first, code, counts = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
-                places = at[first]
+            if lang not in frequent:
+                continue
+            first, own = frequent[lang]
+            places = pc.index_in(pa.array(words, pa.binary()), own)
+            numbers = pc.fill_null(pc.add(places.cast(pa.int64()), first), 0).to_numpy()
+            text = np.concatenate([numbers[ids], np.zeros(longest, np.int64)])
+            at = np.flatnonzero((text[:-1] > 0) & (text[1:] > 0))
+            row = [text[at], text[at + 1]]
+            for k in range(2, 2 * len(columns)):
+                row.append(np.where(row[-1] > 0, text[at + k], 0) if k < longest else np.zeros_like(at))
+            yield pa.RecordBatch.from_arrays([pa.array(a << 32 | b) for a, b in zip(row[::2], row[1::2])], columns)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        langs, words = vocabulary["lang"].combine_chunks(), vocabulary["word"].combine_chunks()
+        for batch in batches:
+            row = [half for column in batch.columns for half in (column.to_numpy() >> 32, column.to_numpy() & 0xFFFFFFFF)]
+            new = np.arange(len(batch)) == 0
+            new[1:] |= row[0][1:] != row[0][:-1]
+            for k in range(1, longest):
+                new[1:] |= row[k][1:] != row[k][:-1]
+                start = np.flatnonzero(new)
+                counts = np.diff(start, append=len(batch))
+                # The first and last run may go on in the batches around this one.
+                kept = counts >= least
+                kept[:1] = kept[-1:] = True
+                kept &= row[k][start] > 0
+                phrase = [pc.take(words, pa.array(number[start[kept]] - 1)) for number in row[:k + 1]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(places), pa.string()),
-                     pa.array([b" ".join([words[i] for i in ids[k:k + size].tolist()]) for k in places.tolist()],
-                              pa.binary()).cast(pa.string()),
-                     pa.array([words[i] for i in ids[places + size].tolist()], pa.binary()).cast(pa.string()),
-                     pa.array(counts, pa.int64())], schema=stripe)
+                    [pc.take(langs, pa.array(row[0][start[kept]] - 1)), pc.binary_join_element_wise(*phrase[:-1], " "),
+                     phrase[-1], pa.array(counts[kept])], ["lang", "prefix", "next", "count"])
 
-    stripe = pa.schema({"lang": pa.string(), "prefix": pa.string(), "next": pa.string(), "count": pa.int64()})
-    return (docs.mapInArrow(run, "lang string, prefix string, next string, count long")
-            .groupBy("lang", "prefix", "next").agg(F.sum("count").alias("count")))
+    return (docs.mapInArrow(follow, ", ".join(f"{name} long" for name in columns))
+            .repartition(columns[0]).sortWithinPartitions(*columns)
+            .mapInArrow(merge, "lang string, prefix string, next string, count long")
+            .groupBy("lang", "prefix", "next").agg(F.sum("count").alias("count")).where(F.col("count") >= least))
 
 
 def _share_of_chance(phrases: DataFrame, counts: DataFrame, totals: DataFrame) -> DataFrame:
@@ -153,23 +148,23 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     the more frequent phrase, then to the smaller one.
 
     A NULL language is ``und``; NULL, empty and blank texts add nothing.  Repeated
-    rows count each time; other columns are not read.  ``filter_bits`` is the
-    size of the bitmap that every task gets; it affects speed, not the result.
+    rows count each time; other columns are not read.  ``filter_bits`` is kept for
+    existing callers and has no effect.
     """
     docs = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    frequent = (F.col("count") >= least) & F.col("next").isNotNull()
-    stripes = (_stripes(docs, longest, _frequent_bits(docs, least, filter_bits))
-               .where(frequent | (F.col("prefix") == "")).checkpoint())
-    totals = stripes.where("prefix = ''").groupBy("lang").agg(F.sum("count").alias("n"))
-    counted = stripes.where(frequent).select("lang", "prefix", F.ltrim(F.concat_ws(" ", "prefix", "next")).alias("phrase"),
-                                             F.col("count").alias("a"))
-    found = counted.where("prefix <> ''")
+    words = _count_words(docs, least).checkpoint()
+    totals = words.groupBy("lang").agg(F.sum("count").alias("n"))
+    frequent = words.where("word IS NOT NULL")
+    stripes = _stripes(docs, frequent.select("lang", "word").toArrow().sort_by("lang"), least, longest)
+    found = stripes.select("lang", "prefix", F.concat_ws(" ", "prefix", "next").alias("phrase"),
+                           F.col("count").alias("a")).checkpoint()
+    counted = found.select("lang", "phrase", "a").union(frequent)
     rest = F.expr("substring(phrase, instr(phrase, ' ') + 1)")
     around = (found.select("lang", F.explode(F.array("prefix", rest)).alias("phrase"), "a")
               .groupBy("lang", "phrase").agg(F.max("a").alias("longer")))
     free = (found.select("lang", "phrase", "a").join(around, ["lang", "phrase"], "left")
             .where(F.coalesce(100 * F.col("longer") < covered_percent * F.col("a"), F.lit(True))).drop("longer"))
-    scored = _share_of_chance(free, counted.select("lang", "phrase", "a"), totals)
+    scored = _share_of_chance(free, counted, totals)
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))

@@ -58,3 +58,24 @@ def test_query_counts_within_languages(spark, tmp_path):
     spark.createDataFrame(rows, "lang string, text string").write.parquet(str(tmp_path / "documents.parquet"))
     found = queries.common_phrases(spark, str(tmp_path)).collect()
     assert sorted(map(tuple, found)) == expected(rows, 100, 5, 2000)
+
+
+def test_tasks_send_at_most_one_row_per_word(spark, monkeypatch):
+    text = " ".join(f"w{i}" for i in range(1000))
+    docs = spark.createDataFrame(spark.sparkContext.parallelize([("en", text)] * 10, 10), "lang string, text string")
+    sent, map_batches = [], type(docs).mapInArrow
+
+    def watch(self, *args):
+        sent.append(map_batches(self, *args))
+        return sent[-1]
+
+    monkeypatch.setattr(type(docs), "mapInArrow", watch)
+    found = mine_phrases(docs, least=10)
+    assert sorted(map(tuple, found.collect())) == expected([("en", text)] * 10, 10, 5, 2000)
+    assert max(rows.count() for rows in sent) <= 10 * 1000
+
+
+def test_a_pair_followed_by_many_words_is_counted_across_batches(spark):
+    rows = [("en", f"out of w{i % 700}, of w{i % 700} out") for i in range(30000)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    assert sorted(map(tuple, mine_phrases(docs, least=40).collect())) == expected(rows, 40, 5, 2000)
